@@ -15,9 +15,10 @@ from keyflow.functions.text import split_single_space, strip_controls
 
 # A decimal number: optional sign, digits with an optional point (or a point and digits),
 # optional exponent; or NaN / Infinity with an optional sign.
-DECIMAL_NUMBER = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
-# A decimal integer: optional sign, digits only.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+# A decimal integer: optional sign, digits only. "\\z" is the very end: "$" would also match
+# before a final line terminator, letting a trailing carriage return through.
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 # Largest whole second a microsecond timestamp can hold.
 _MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 

@@ -5,33 +5,35 @@ with a third of a 100 TB input would be sorted by a single task. Instead each op
 in two passes over a *bucket*: a coarsening of the order (``seq div width``, or ``(path,
 line_no div width)``) that is non-decreasing along it.
 
-1. Within ``(key, bucket)`` a window computes the local running value. Buckets bound the size of
+1. Within ``(key, bucket)`` a window computes the local running values. Buckets bound the size of
    every window partition, so a hot key is spread over many tasks.
 2. The per-bucket totals (one row per key and bucket, tiny next to the input) get an exclusive
    prefix over buckets, which is joined back on ``(key, bucket)``.
 
 The totals are computed from the window's output, which is already hash-partitioned by
-``(key, bucket)``, so the input is shuffled exactly once. Null keys form their own group: keys are
-packed into a struct, which compares nulls as equal in the join.
+``(key, bucket)``, so the input is shuffled once; scans chained on a prepared frame (see
+:func:`prepare`) reuse that partitioning. Null keys form their own group: keys are packed into a
+struct, which compares nulls as equal in the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_K = "__key"
-_B = "__bucket"
+KEY = "__key"
+BUCKET = "__bucket"
 DEFAULT_ROWS_PER_BUCKET = 1 << 18
 
 
 def seq_bucket_width(df: DataFrame, seq: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
     """Width in ``seq`` units that puts about ``rows_per_bucket`` rows in each bucket.
 
-    Runs one small aggregate (min, max, count of one column). Sequence numbers may be sparse,
+    Runs one small aggregate (min, max and count of one column). Sequence numbers may be sparse,
     so the width is scaled by their density.
     """
     row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
@@ -52,81 +54,109 @@ def line_bucket(path: str = "path", line_no: str = "line_no", lines_per_bucket:
                     F.floor(F.col(line_no) / F.lit(lines_per_bucket)).cast("bigint").alias("c"))
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    return df.withColumn(_K, key).withColumn(_B, bucket)
+@dataclass(frozen=True)
+class Spec:
+    """One running value: ``kind`` is count, sum, max or previous; ``out`` names the result.
 
-
-def _bucket_prefix(totals: DataFrame, combine: str) -> DataFrame:
-    """Exclusive prefix of ``__total`` over earlier buckets of the same key."""
-    w = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    fn = {"sum": F.sum, "max": F.max}[combine]
-    return totals.withColumn("__before", fn("__total").over(w)).drop("__total")
+    ``count`` counts rows. ``sum`` and ``max`` skip nulls; a sum with no value so far is 0 and such
+    a max is null. ``exclusive`` leaves the current row out. ``previous`` is the value on the row
+    just before, with ``has_out`` telling a first row (false) from an earlier null (true).
+    """
+    kind: str
+    out: str
+    value: str | Column | None = None
+    exclusive: bool = False
+    has_out: str | None = None
+
+
+def prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Add the key struct and bucket that :func:`scan` partitions on."""
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
+    return df.withColumn(KEY, key).withColumn(BUCKET, bucket)
+
+
+def finish(df: DataFrame) -> DataFrame:
+    """Drop the helper columns added by :func:`prepare`."""
+    return df.drop(KEY, BUCKET)
+
+
+def _val(v: str | Column) -> Column:
+    return F.col(v) if isinstance(v, str) else v
+
+
+def scan(prepared: DataFrame, order: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
+    """Compute every spec in one windowed pass plus one join of per-bucket carries."""
+    w_in = Window.partitionBy(KEY, BUCKET).orderBy(*order)
+    d = prepared
+    locals_, totals, carries = [], [], []
+    for i, s in enumerate(specs):
+        loc, tot = f"__l{i}", f"__t{i}"
+        if s.kind == "previous":
+            d = (d.withColumn(loc, F.lag(_val(s.value)).over(w_in))
+                 .withColumn(f"__rn{i}", F.row_number().over(w_in)))
+            ordering = F.struct(*[F.col(c) for c in order])
+            totals.append(F.max_by(_val(s.value), ordering).alias(tot))
+        else:
+            frame = (Window.unboundedPreceding, -1 if s.exclusive else 0)
+            w = w_in.rowsBetween(*frame)
+            if s.kind == "count":
+                d = d.withColumn(loc, F.count(F.lit(1)).over(w))
+                totals.append(F.count(F.lit(1)).alias(tot))
+            elif s.kind == "sum":
+                d = d.withColumn(loc, F.sum(_val(s.value)).over(w))
+                totals.append(F.sum(_val(s.value)).alias(tot))
+            elif s.kind == "max":
+                d = d.withColumn(loc, F.max(_val(s.value)).over(w))
+                totals.append(F.max(_val(s.value)).alias(tot))
+            else:
+                raise ValueError(f"unknown running value {s.kind!r}")
+        locals_.append(loc)
+    per_bucket = d.groupBy(KEY, BUCKET).agg(*totals)
+    w_b = Window.partitionBy(KEY).orderBy(BUCKET)
+    w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
+    for i, s in enumerate(specs):
+        tot, car = f"__t{i}", f"__c{i}"
+        if s.kind == "previous":
+            per_bucket = (per_bucket.withColumn(car, F.lag(tot).over(w_b))
+                          .withColumn(f"__h{i}", F.lag(F.lit(True)).over(w_b)))
+        elif s.kind in ("count", "sum"):
+            per_bucket = per_bucket.withColumn(car, F.sum(tot).over(w_before))
+        else:
+            per_bucket = per_bucket.withColumn(car, F.max(tot).over(w_before))
+        carries.append(car)
+    per_bucket = per_bucket.drop(*[f"__t{i}" for i in range(len(specs))])
+    j = d.join(per_bucket, [KEY, BUCKET], "inner")
+    zero = F.lit(0).cast("bigint")
+    for i, s in enumerate(specs):
+        loc, car = F.col(f"__l{i}"), F.col(f"__c{i}")
+        if s.kind == "previous":
+            first = F.col(f"__rn{i}") == 1
+            j = (j.withColumn(s.out, F.when(first, car).otherwise(loc))
+                 .withColumn(s.has_out or f"__has{i}",
+                             F.when(first, F.coalesce(F.col(f"__h{i}"), F.lit(False)))
+                             .otherwise(F.lit(True)))
+                 .drop(f"__rn{i}", f"__h{i}"))
+        elif s.kind in ("count", "sum"):
+            j = j.withColumn(s.out, F.coalesce(car, zero) + F.coalesce(loc, zero))
+        else:
+            j = j.withColumn(s.out, F.greatest(car, loc))
+        j = j.drop(f"__l{i}", f"__c{i}")
+    return j
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, *,
-            how: str, value: str | None = None, out: str = "running",
+            how: str, value: str | Column | None = None, out: str = "running",
             exclusive: bool = False) -> DataFrame:
-    """Running ``count``, ``sum`` or ``max`` per key in ``order``, as a new column ``out``.
-
-    ``count`` counts rows (``value`` ignored); ``sum`` and ``max`` skip nulls, and a sum with no
-    non-null value so far is 0 while such a max is null. With ``exclusive`` the current row is left
-    out. ``keys`` may be empty for one global order.
-    """
-    d = _prepare(df, keys, bucket)
-    frame = (Window.unboundedPreceding, -1) if exclusive else (Window.unboundedPreceding, 0)
-    w = Window.partitionBy(_K, _B).orderBy(*order).rowsBetween(*frame)
-    if how == "count":
-        local = F.count(F.lit(1)).over(w)
-        total = F.count(F.lit(1))
-        combine = "sum"
-    elif how == "sum":
-        local = F.sum(value).over(w)
-        total = F.sum(value)
-        combine = "sum"
-    elif how == "max":
-        local = F.max(value).over(w)
-        total = F.max(value)
-        combine = "max"
-    else:
-        raise ValueError(f"unknown running aggregate {how!r}")
-    d = d.withColumn("__local", local)
-    if how == "count" and not exclusive:
-        totals = d.groupBy(_K, _B).agg(F.max("__local").alias("__total"))
-    else:
-        totals = d.groupBy(_K, _B).agg(total.alias("__total"))
-    joined = d.join(_bucket_prefix(totals, combine), [_K, _B], "inner")
-    if combine == "sum":
-        zero = F.lit(0).cast("bigint")
-        result = F.coalesce(F.col("__before"), zero) + F.coalesce(F.col("__local"), zero)
-    else:
-        result = F.greatest(F.col("__before"), F.col("__local"))
-    return joined.withColumn(out, result).drop(_K, _B, "__local", "__before")
+    """Running ``count``, ``sum`` or ``max`` per key in ``order``, as a new column ``out``."""
+    spec = Spec(how, out, value, exclusive)
+    return finish(scan(prepare(df, keys, bucket), order, [spec]))
 
 
 def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, *,
              value: str, out: str = "previous", has_out: str = "has_previous") -> DataFrame:
-    """The key's ``value`` on the row just before each row in ``order``.
-
-    ``has_out`` tells a first row (false) from an earlier row whose value was null (true).
-    """
-    d = _prepare(df, keys, bucket)
-    w = Window.partitionBy(_K, _B).orderBy(*order)
-    ordering = F.struct(*[F.col(c) for c in order])
-    d = (d.withColumn("__rn", F.row_number().over(w))
-         .withColumn("__lag", F.lag(value).over(w)))
-    last = (d.groupBy(_K, _B)
-            .agg(F.max_by(F.col(value), ordering).alias("__last")))
-    wb = Window.partitionBy(_K).orderBy(_B)
-    carried = (last.withColumn("__carry", F.lag("__last").over(wb))
-               .withColumn("__carry_has", F.lag(F.lit(True)).over(wb))
-               .drop("__last"))
-    j = d.join(carried, [_K, _B], "inner")
-    first_in_bucket = F.col("__rn") == 1
-    return (j.withColumn(out, F.when(first_in_bucket, F.col("__carry")).otherwise(F.col("__lag")))
-            .withColumn(has_out, F.when(first_in_bucket, F.coalesce(F.col("__carry_has"), F.lit(False)))
-                        .otherwise(F.lit(True)))
-            .drop(_K, _B, "__rn", "__lag", "__carry", "__carry_has"))
+    """The key's ``value`` on the row just before each row in ``order``."""
+    spec = Spec("previous", out, value, has_out=has_out)
+    return finish(scan(prepare(df, keys, bucket), order, [spec]))
 
 
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
