@@ -45,9 +45,14 @@ def odd_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
+def _utf8_lossy(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
 def duck(root_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("utf8_lossy", _utf8_lossy, ["BLOB"], "VARCHAR", null_handling="special")
     for t in TABLES:
         path = os.path.join(root_dir, f"{t}.parquet")
         if os.path.exists(path):
