@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, lines, ordered
+from keyflow.session import prepare
 from keyflow.sources.tables import read_table
 
 RISE_INTERVAL_MS = 5_000
@@ -20,6 +21,7 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, root: str):
+    prepare(spark)
     raw = _raw(spark, root)
     bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
     return lines.sensor_readings(raw), bucket
