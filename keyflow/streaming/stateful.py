@@ -184,20 +184,13 @@ def keyed_state_map(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
     # Tables: cluster each key's rows together in order and stream through them with the state
     # carried across Arrow batches, so no key is ever held in memory as a whole.
-    keys = list(key)
+    from keyflow.operators.user_functions import arrow_schema, fold_clustered
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
-        for pdf in batches:
-            rows: list[dict] = []
-            for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
-                if k != current:
-                    current, state = k, None
-                emitted, state = fn(rec, state)
-                rows.extend(emitted)
-            if rows:
-                yield pd.DataFrame(rows, columns=out_cols)
+    struct, arrow = arrow_schema(df, output_schema)
+
+    def step(rec: dict, state: Any):
+        emitted, state = fn(rec, state)
+        return list(emitted), state
 
-    ordered_rows = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered_rows.mapInPandas(run, output_schema)
+    ordered_rows = df.repartition(*key).sortWithinPartitions(*key, *order)
+    return ordered_rows.mapInArrow(fold_clustered(list(key), step, arrow), struct)
