@@ -5,7 +5,7 @@ All of these are built-in Spark expressions, so they stay inside whole-stage cod
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six ASCII whitespace characters: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -44,3 +44,15 @@ def strip_controls(c: str | Column) -> Column:
 def decode_utf8(c: str | Column) -> Column:
     """Decode UTF-8 bytes to text; invalid byte sequences become U+FFFD."""
     return F.make_valid_utf8(_col(c).cast("string"))
+
+
+def bind(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns it tests and inlines
+    their definitions, so an expensive expression used by a filter and by later columns would run
+    several times. Producing the columns with a one-row generator stops that: filters on them
+    stay above it.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

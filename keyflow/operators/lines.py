@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import split_single_space, strip_controls
+from keyflow.functions.text import bind, split_single_space, strip_controls
 
 # A decimal number: optional sign, digits with an optional point (or a point and digits),
 # optional exponent; or NaN / Infinity with an optional sign.
@@ -30,19 +30,19 @@ def parse_sensor(df: DataFrame, line: str = "line") -> DataFrame:
     be a bare 64-bit integer. Extra fields are ignored. Invalid lines get ``valid = false`` and
     null parsed fields.
     """
-    fields = split_single_space(F.col(line))
+    d = bind(df, __f=split_single_space(F.col(line)))
+    d = bind(d, __n=F.size("__f"), __id=F.get(F.col("__f"), 0),
+             __t=strip_controls(F.get(F.col("__f"), 1)), __s=F.get(F.col("__f"), 2))
     seconds = F.expr("try_cast(`__s` as bigint)")
-    out = (df.withColumn("__f", fields)
-           .withColumn("__t", strip_controls(F.get(F.col("__f"), 1)))
-           .withColumn("__s", F.get(F.col("__f"), 2))
-           .withColumn("valid", (F.size("__f") >= 3)
-                       & F.coalesce(F.col("__t").rlike(DECIMAL_NUMBER), F.lit(False))
-                       & F.coalesce(F.col("__s").rlike(DECIMAL_INTEGER), F.lit(False))
-                       & seconds.isNotNull()))
-    return (out.withColumn("id", F.when(F.col("valid"), F.get(F.col("__f"), 0)))
+    valid = ((F.col("__n") >= 3)
+             & F.coalesce(F.col("__t").rlike(DECIMAL_NUMBER), F.lit(False))
+             & F.coalesce(F.col("__s").rlike(DECIMAL_INTEGER), F.lit(False))
+             & seconds.isNotNull())
+    return (d.withColumn("valid", valid)
+            .withColumn("id", F.when(F.col("valid"), F.col("__id")))
             .withColumn("temperature", F.when(F.col("valid"), F.expr("try_cast(`__t` as double)")))
             .withColumn("seconds", F.when(F.col("valid"), seconds))
-            .drop("__f", "__t", "__s"))
+            .drop("__f", "__n", "__id", "__t", "__s"))
 
 
 def parse_visit(df: DataFrame, line: str = "line") -> DataFrame:
@@ -51,22 +51,23 @@ def parse_visit(df: DataFrame, line: str = "line") -> DataFrame:
     Count and seconds are trimmed of control characters; count must fit 32 bits and seconds times
     1000 must fit 64 bits. The id is the first field exactly, possibly empty.
     """
-    out = (df.withColumn("__f", split_single_space(F.col(line)))
-           .withColumn("__c", strip_controls(F.get(F.col("__f"), 1)))
-           .withColumn("__s", strip_controls(F.get(F.col("__f"), 2)))
-           .withColumn("__ci", F.expr("try_cast(`__c` as int)"))
-           .withColumn("__si", F.expr("try_cast(`__s` as bigint)"))
-           .withColumn("valid", (F.size("__f") >= 3)
-                       & F.coalesce(F.col("__c").rlike(DECIMAL_INTEGER), F.lit(False))
-                       & F.coalesce(F.col("__s").rlike(DECIMAL_INTEGER), F.lit(False))
-                       & F.col("__ci").isNotNull()
-                       & F.expr("try_multiply(`__si`, 1000L)").isNotNull()))
+    d = bind(df, __f=split_single_space(F.col(line)))
+    d = bind(d, __n=F.size("__f"), __id=F.get(F.col("__f"), 0),
+             __c=strip_controls(F.get(F.col("__f"), 1)),
+             __s=strip_controls(F.get(F.col("__f"), 2)))
+    d = bind(d, __ci=F.expr("try_cast(`__c` as int)"), __si=F.expr("try_cast(`__s` as bigint)"))
+    valid = ((F.col("__n") >= 3)
+             & F.coalesce(F.col("__c").rlike(DECIMAL_INTEGER), F.lit(False))
+             & F.coalesce(F.col("__s").rlike(DECIMAL_INTEGER), F.lit(False))
+             & F.col("__ci").isNotNull()
+             & F.expr("try_multiply(`__si`, 1000L)").isNotNull())
     event_time = F.when(F.abs(F.col("__si")) <= _MAX_TIMESTAMP_SECONDS,
                         F.timestamp_seconds(F.col("__si")))
-    return (out.withColumn("id", F.when(F.col("valid"), F.get(F.col("__f"), 0)))
+    return (d.withColumn("valid", valid)
+            .withColumn("id", F.when(F.col("valid"), F.col("__id")))
             .withColumn("count", F.when(F.col("valid"), F.col("__ci")))
             .withColumn("event_time", F.when(F.col("valid"), event_time))
-            .drop("__f", "__c", "__s", "__ci", "__si"))
+            .drop("__f", "__n", "__id", "__c", "__s", "__ci", "__si"))
 
 
 def sensor_readings(sensor_lines: DataFrame) -> DataFrame:

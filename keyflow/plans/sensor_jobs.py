@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, lines, ordered
 from keyflow.session import prepare
-from keyflow.sources.tables import read_table
+from keyflow.sources.tables import read_table, spread
 
 RISE_INTERVAL_MS = 5_000
 
@@ -24,17 +24,17 @@ def _readings(spark: SparkSession, root: str):
     prepare(spark)
     raw = _raw(spark, root)
     bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
-    return lines.sensor_readings(raw), bucket
+    return lines.sensor_readings(spread(raw)), bucket
 
 
 def parse_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings ``seq, received_at, id, temperature, seconds`` of the lines that parse."""
-    return lines.sensor_readings(_raw(spark, root))
+    return lines.sensor_readings(spread(_raw(spark, root)))
 
 
 def sensor_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The lines that do not parse, unchanged: ``seq, received_at, line``."""
-    return lines.sensor_quarantine(_raw(spark, root))
+    return lines.sensor_quarantine(spread(_raw(spark, root)))
 
 
 def keyed_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def sensor_last_state(spark: SparkSession, root: str) -> DataFrame:
 
     One grouped aggregate; partial aggregation collapses a hot sensor before the shuffle.
     """
-    readings = lines.sensor_readings(_raw(spark, root))
+    readings = lines.sensor_readings(spread(_raw(spark, root)))
     return readings.groupBy("id").agg(F.max("seq").alias("last_seq"),
                                       F.max_by("temperature", "seq").alias("temperature"),
                                       F.count(F.lit(1)).alias("readings"))

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import ordered, tokens
-from keyflow.sources.tables import read_table
+from keyflow.sources.tables import read_table, spread
 
 LINE_KEYS = ("path", "line_no")
 TOKEN_ORDER = ("path", "line_no", "pos")
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "text_lines")
+    return spread(read_table(spark, root, "text_lines"))
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:

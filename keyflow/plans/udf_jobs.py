@@ -11,7 +11,7 @@ from keyflow.operators import lines, ordered, user_functions
 from keyflow.plans.visit_jobs import SLIDE_US, WINDOW_US
 from keyflow.session import prepare, run_folder
 from keyflow.sinks.user_sink import JsonLinesWriter, write_table
-from keyflow.sources.tables import read_table, table_path
+from keyflow.sources.tables import read_table, spread, table_path
 from keyflow.sources.user_source import ParquetSlicesSource
 from keyflow.streaming.stateful import keyed_state_map
 
@@ -34,7 +34,7 @@ def split_words(row: dict):
 def user_row_functions(spark: SparkSession, root: str) -> DataFrame:
     """Lines that mention ``hello``, split into words by the caller's functions."""
     prepare(spark)
-    text = read_table(spark, root, "text_lines")
+    text = spread(read_table(spark, root, "text_lines"))
     return user_functions.apply(text, predicate=mentions_hello, flat_mapper=split_words,
                                 flat_schema=TOKEN_SCHEMA)
 
@@ -53,7 +53,7 @@ def user_reduce(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     raw = read_table(spark, root, "visit_lines")
     width = ordered.seq_bucket_width(raw, "seq")
-    rows = ew.assign_windows(lines.visit_rows(raw), WINDOW_US, SLIDE_US)
+    rows = ew.assign_windows(lines.visit_rows(spread(raw)), WINDOW_US, SLIDE_US)
     folded = user_functions.reduce_by_key(
         rows.select("id", "window_start", "window_end", "seq", "count"),
         ["id", "window_start", "window_end"], ["seq"], keep_larger_count,
@@ -73,7 +73,7 @@ def count_and_previous(row: dict, state):
 def keyed_stateful_map(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor reading with its number and the previous temperature, from keyed state."""
     prepare(spark)
-    readings = lines.sensor_readings(read_table(spark, root, "sensor_lines"))
+    readings = lines.sensor_readings(spread(read_table(spark, root, "sensor_lines")))
     return keyed_state_map(readings, ["id"], ["seq"], count_and_previous,
                            "seq bigint, id string, temperature double, n bigint, previous double")
 

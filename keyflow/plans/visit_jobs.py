@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import event_windows as ew
 from keyflow.operators import lines, ordered, tokens
-from keyflow.sources.tables import read_table
+from keyflow.sources.tables import read_table, spread
 
 WINDOW_US = 15 * ew.SECOND_US
 SLIDE_US = 5 * ew.SECOND_US
@@ -27,17 +27,17 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 def _rows(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
     raw = _raw(spark, root)
     bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
-    return lines.visit_rows(raw), bucket
+    return lines.visit_rows(spread(raw)), bucket
 
 
 def parse_visit_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed visits ``seq, received_at, id, count, event_time`` of the lines that parse."""
-    return lines.visit_rows(_raw(spark, root))
+    return lines.visit_rows(spread(_raw(spark, root)))
 
 
 def visit_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The lines that do not parse, unchanged: ``seq, received_at, line``."""
-    return lines.visit_quarantine(_raw(spark, root))
+    return lines.visit_quarantine(spread(_raw(spark, root)))
 
 
 def _windowed_max(rows: DataFrame, size_us: int, slide_us: int,
@@ -61,7 +61,7 @@ def sliding_visit_max(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_visit_max_all(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor, the largest count in 15 s windows sliding by 5 s, counting every row."""
-    rows = lines.visit_rows(_raw(spark, root))
+    rows = lines.visit_rows(spread(_raw(spark, root)))
     return _windowed_max(rows, WINDOW_US, SLIDE_US, drop_late=False)
 
 

@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before heavy per-row work when the scan is under-parallel.
+
+    A table stored as a few large row groups is read by a few tasks; then one round-robin
+    shuffle lets every core parse. A large table already has many input splits and is left as
+    it is, so at scale this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def stream_table(spark: SparkSession, root: str, name: str, *,
                  max_files_per_trigger: int | None = None, folder: str | None = None) -> DataFrame:
     """Streaming read of one table.
