@@ -10,9 +10,9 @@ line_no div width)``) that is non-decreasing along it.
 2. The per-bucket totals (one row per key and bucket, tiny next to the input) get an exclusive
    prefix over buckets, which is joined back on ``(key, bucket)``.
 
-The totals are computed from the window's output, which is already hash-partitioned by
-``(key, bucket)``, so the input is shuffled once; scans chained on a prepared frame (see
-:func:`prepare`) reuse that partitioning. Null keys form their own group: keys are packed into a
+The totals are aggregated from the input with map-side combining, so the input itself is
+shuffled once, for the window; scans chained on a prepared frame (see :func:`prepare`) reuse
+that partitioning. Null keys form their own group: keys are packed into a
 struct, which compares nulls as equal in the join.
 """
 
@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 KEY = "__key"
@@ -70,8 +71,15 @@ class Spec:
 
 
 def prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    """Add the key struct and bucket that :func:`scan` partitions on."""
+    """Add the key struct and bucket that :func:`scan` partitions on.
+
+    Both are non-nullable (a struct, and a bucket with nulls mapped to a sentinel), so the join
+    of per-bucket carries infers no extra filter on one side only, and the two reads of the
+    input stay identical for Spark to share any exchange below them.
+    """
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
+    if not isinstance(df.select(bucket.alias("b")).schema["b"].dataType, StructType):
+        bucket = F.coalesce(bucket, F.lit(-(1 << 62)))
     return df.withColumn(KEY, key).withColumn(BUCKET, bucket)
 
 
@@ -87,13 +95,14 @@ def _val(v: str | Column) -> Column:
 def scan(prepared: DataFrame, order: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
     """Compute every spec in one windowed pass plus one join of per-bucket carries."""
     w_in = Window.partitionBy(KEY, BUCKET).orderBy(*order)
-    d = prepared
+    d = prepared.withColumn("__pos", F.row_number().over(w_in))
     locals_, totals, carries = [], [], []
+    # Bucket totals are aggregated from the input itself, combined map-side, so only one row
+    # per (key, bucket) and task is shuffled for them; the input is shuffled once, for the window.
     for i, s in enumerate(specs):
         loc, tot = f"__l{i}", f"__t{i}"
         if s.kind == "previous":
-            d = (d.withColumn(loc, F.lag(_val(s.value)).over(w_in))
-                 .withColumn(f"__rn{i}", F.row_number().over(w_in)))
+            d = d.withColumn(loc, F.lag(_val(s.value)).over(w_in))
             ordering = F.struct(*[F.col(c) for c in order])
             totals.append(F.max_by(_val(s.value), ordering).alias(tot))
         else:
@@ -111,7 +120,7 @@ def scan(prepared: DataFrame, order: Sequence[str], specs: Sequence[Spec]) -> Da
             else:
                 raise ValueError(f"unknown running value {s.kind!r}")
         locals_.append(loc)
-    per_bucket = d.groupBy(KEY, BUCKET).agg(*totals)
+    per_bucket = prepared.groupBy(KEY, BUCKET).agg(*totals)
     w_b = Window.partitionBy(KEY).orderBy(BUCKET)
     w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     for i, s in enumerate(specs):
@@ -130,18 +139,18 @@ def scan(prepared: DataFrame, order: Sequence[str], specs: Sequence[Spec]) -> Da
     for i, s in enumerate(specs):
         loc, car = F.col(f"__l{i}"), F.col(f"__c{i}")
         if s.kind == "previous":
-            first = F.col(f"__rn{i}") == 1
+            first = F.col("__pos") == 1
             j = (j.withColumn(s.out, F.when(first, car).otherwise(loc))
                  .withColumn(s.has_out or f"__has{i}",
                              F.when(first, F.coalesce(F.col(f"__h{i}"), F.lit(False)))
                              .otherwise(F.lit(True)))
-                 .drop(f"__rn{i}", f"__h{i}"))
+                 .drop(f"__h{i}"))
         elif s.kind in ("count", "sum"):
             j = j.withColumn(s.out, F.coalesce(car, zero) + F.coalesce(loc, zero))
         else:
             j = j.withColumn(s.out, F.greatest(car, loc))
         j = j.drop(f"__l{i}", f"__c{i}")
-    return j
+    return j.drop("__pos")
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, *,

@@ -26,7 +26,7 @@ def spread(df: DataFrame) -> DataFrame:
     it is, so at scale this adds no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    if df.rdd.getNumPartitions() * 4 <= target:
         return df.repartition(target)
     return df
 
