@@ -92,7 +92,7 @@ def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
     land_in_order(lines_.filter(F.col("path") == first), inbox, ["path", "line_no"], 1)
     for condition in [None, F.col("path") > first]:
         if condition is not None:
-            land_in_order(lines_.filter(condition), inbox, ["path", "line_no"], 4)
+            land_in_order(lines_.filter(condition), inbox, ["path", "line_no"], 2)
         schema = lines_.schema
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
                   .parquet(inbox))
@@ -214,14 +214,13 @@ def streaming_sliding_visit_max(spark: SparkSession, root: str, *,
                         F.col("window.end").alias("window_end"), "max_count"))
 
     runner.finish(runner.to_files(build(), out, ck))
-    # End of input: a marker far in the future moves the watermark past every window. A stream
-    # applies a batch's watermark from the next batch on, so a second marker drives that batch.
+    # End of input: a marker far in the future moves the watermark past every window; the
+    # no-data batch that follows it emits the windows still open.
     far = ew.SECOND_US * 86_400 * 365 * 1000
-    for step in range(2):
-        (spark.createDataFrame([(None, 0)], "id string, count int")
-         .select("id", "count", F.timestamp_micros(F.lit(far + step)).alias("event_time"))
-         .write.mode("append").parquet(marks))
-        runner.finish(runner.to_files(build(), out, ck))
+    (spark.createDataFrame([(None, 0)], "id string, count int")
+     .select("id", "count", F.timestamp_micros(F.lit(far)).alias("event_time"))
+     .write.mode("append").parquet(marks))
+    runner.finish(runner.to_files(build(), out, ck))
     return spark.read.parquet(out)
 
 

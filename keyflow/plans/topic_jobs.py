@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
-from keyflow.operators import ordered, tokens
+from keyflow.operators import tokens
 from keyflow.sources import topics
 from keyflow.sources.tables import read_table
 

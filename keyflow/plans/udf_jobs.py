@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import event_windows as ew
-from keyflow.operators import lines, ordered, user_functions
+from keyflow.operators import lines, user_functions
 from keyflow.plans.visit_jobs import SLIDE_US, WINDOW_US
 from keyflow.session import prepare, run_folder
 from keyflow.sinks.user_sink import JsonLinesWriter, write_table
@@ -47,18 +47,17 @@ def keep_larger_count(acc: dict, row: dict) -> dict:
 def user_reduce(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor and 15 s window sliding by 5 s, the caller's reduce over rows in arrival order.
 
-    The reduce keeps the row with the largest count, so ``max_count`` is each window's maximum;
-    it is associative, so each key is folded in parallel over seq buckets.
+    The reduce keeps the row with the largest count, so ``max_count`` is each window's maximum.
+    A key is a visitor and a window, so even the busiest visitor spreads over many keys and one
+    fold per key suffices.
     """
     prepare(spark)
     raw = read_table(spark, root, "visit_lines")
-    width = ordered.seq_bucket_width(raw, "seq")
     rows = ew.assign_windows(lines.visit_rows(spread(raw)), WINDOW_US, SLIDE_US)
     folded = user_functions.reduce_by_key(
         rows.select("id", "window_start", "window_end", "seq", "count"),
         ["id", "window_start", "window_end"], ["seq"], keep_larger_count,
-        "id string, window_start timestamp, window_end timestamp, seq bigint, count int",
-        bucket=ordered.seq_bucket("seq", width))
+        "id string, window_start timestamp, window_end timestamp, seq bigint, count int")
     return folded.select("id", "window_start", "window_end", F.col("count").alias("max_count"))
 
 
