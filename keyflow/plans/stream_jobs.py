@@ -56,6 +56,25 @@ def streaming_word_count(spark: SparkSession, root: str, *,
     return log.read(spark).select("path", "line_no", "pos", "word", "n")
 
 
+def word_totals_stream(spark: SparkSession, root: str, *,
+                       max_files_per_trigger: int | None = None,
+                       folder: str | None = None) -> DataFrame:
+    """Word totals kept by a streaming aggregation in update mode: ``word, n``.
+
+    Each micro-batch emits the words whose totals changed, with their new totals, to a batch
+    log; the latest row per word is the word count of all input so far. Spark's aggregation
+    state holds one row per word and combines each batch map-side before its shuffle.
+    """
+    prepare(spark)
+    run = run_folder(spark, "word_totals_stream")
+    stream = stream_table(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger,
+                          folder=folder)
+    totals = _text_tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    log = BatchLog(f"{run}/out")
+    runner.finish(runner.to_batches(totals, log, f"{run}/checkpoint", output_mode="update"))
+    return log.latest(spark, ["word"])
+
+
 def land_in_order(df: DataFrame, folder: str, order: list[str], parts: int) -> None:
     """Land a table as ``parts`` files of consecutive ranges of ``order``, oldest range first.
 

@@ -33,6 +33,12 @@ def test_streaming_word_count_in_several_batches(spark, root):
     same(got, text_jobs.running_word_count(spark, root))
 
 
+def test_word_totals_stream_equals_word_count(spark, root):
+    folder = parts(spark, root, "text_lines", ["path", "line_no"], 3)
+    got = stream_jobs.word_totals_stream(spark, root, folder=folder, max_files_per_trigger=1)
+    same(got, text_jobs.word_count(spark, root))
+
+
 def test_resumable_word_count_continues_counts(spark, root):
     same(stream_jobs.resumable_word_count(spark, root), text_jobs.running_word_count(spark, root))
 
