@@ -93,8 +93,8 @@ def _fold_step(keys: Sequence[str], fn: Callable[[Row, Row], Row], cols: list[st
     def step(r: Row, acc):
         if acc is None:
             return [], {c: r[c] for c in cols}
-        merged = fn(acc, r)
-        return [], {**{c: merged[c] for c in cols}, **{c: r[c] for c in keys}}
+        merged = {**r, **fn(acc, r), **{c: r[c] for c in keys}}
+        return [], {c: merged[c] for c in cols}
     return step
 
 

@@ -23,12 +23,13 @@ class TransactionalAppendWriter:
     driver for the commit. ``position`` names the columns that identify a source message.
     ``placeholder`` is the driver's parameter marker (``?`` or ``%s``). With
     ``insert_time_column`` the commit also stamps each row with the database's current time.
+    Identifiers are quoted with ``quote`` (a backtick for MySQL).
     """
 
     def __init__(self, connect: Callable[[], Any], table: str, columns: Sequence[str],
                  position: Sequence[str], *, query_id: str = "default",
                  ledger: str = "keyflow_batches", placeholder: str = "?",
-                 insert_time_column: str | None = None):
+                 insert_time_column: str | None = None, quote: str = '"'):
         self.connect = connect
         self.table = table
         self.columns = list(columns)
@@ -38,11 +39,16 @@ class TransactionalAppendWriter:
         self.staging = f"{table}_staging"
         self.ph = placeholder
         self.insert_time_column = insert_time_column
+        self.quote = quote
+
+    def _q(self, name: str) -> str:
+        """A quoted identifier, so column names such as ``offset`` are safe in SQL."""
+        return f"{self.quote}{name}{self.quote}"
 
     def _stage(self, batch: DataFrame, batch_id: int) -> None:
         connect, staging, ph = self.connect, self.staging, self.ph
         cols = self.position + self.columns
-        sql = (f"INSERT INTO {staging} (batch_id, {', '.join(cols)}) "
+        sql = (f"INSERT INTO {staging} (batch_id, {', '.join(self._q(c) for c in cols)}) "
                f"VALUES ({', '.join([ph] * (len(cols) + 1))})")
 
         def send(rows: Iterable) -> None:
@@ -73,11 +79,11 @@ class TransactionalAppendWriter:
             if cur.fetchone():
                 conn.rollback()
                 return False
-            pos = ", ".join(self.position)
-            cols = ", ".join(self.columns)
+            pos = ", ".join(self._q(c) for c in self.position)
+            cols = ", ".join(self._q(c) for c in self.columns)
             target_cols, select_cols = cols, cols
             if self.insert_time_column:
-                target_cols += f", {self.insert_time_column}"
+                target_cols += f", {self._q(self.insert_time_column)}"
                 select_cols += ", CURRENT_TIMESTAMP"
             # Retried tasks stage identical copies of a message; DISTINCT over position and
             # payload removes them, while equal payloads at other positions stay.
