@@ -44,15 +44,29 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise exc
 
 
-def run_for(query: StreamingQuery, seconds: float) -> None:
+def run_for(query: StreamingQuery, seconds: float, timeout_s: float = 600.0) -> None:
     """Let a continuously triggered query drain its input, run ``seconds`` more, then stop it.
 
-    Used for jobs whose output is produced by processing-time timers after the input ends.
+    Used for jobs whose output is produced by processing-time timers after the input ends. Such
+    a query keeps running batches for its timers, so "drained" means: a batch has completed
+    and the source reports no new data.
     """
-    query.processAllAvailable()
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        if query.exception() is not None or not query.isActive:
+            break
+        status = query.status
+        if query.lastProgress is not None and not status["isDataAvailable"]:
+            break
+        time.sleep(0.5)
     time.sleep(seconds)
-    query.processAllAvailable()
+    # Prefer to stop between triggers; a batch interrupted by the stop is not committed, and
+    # its interruption is not a failure of the job.
+    settle = time.monotonic() + 5
+    while time.monotonic() < settle and query.isActive and query.status["isTriggerActive"]:
+        time.sleep(0.05)
     query.stop()
     exc = query.exception()
-    if exc is not None:
+    if exc is not None and "InterruptedException" not in str(exc) \
+            and "CANNOT_COMMIT" not in str(exc):
         raise exc

@@ -142,7 +142,7 @@ def keyed_process(stream: DataFrame, key: Sequence[str], order: Sequence[str],
                 rows.extend(processor.process(k, rec, ctx))
         gs.update((json.dumps(ctx.state), -1 if ctx.timer is None else ctx.timer))
         if ctx.timer is not None:
-            gs.setTimeoutTimestamp(max(ctx.timer, now + 1))
+            gs.setTimeoutDuration(max(ctx.timer - now, 1))
         if rows:
             yield pd.DataFrame(rows, columns=out_cols)
 

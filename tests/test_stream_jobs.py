@@ -114,3 +114,15 @@ def test_topic_json_relay_relays_each_message_once(spark, root):
 def test_relay_refuses_its_own_topic(spark, root):
     with pytest.raises(ValueError):
         stream_jobs.topic_json_relay(spark, root, target_topic="roster_json")
+
+
+def test_processing_time_timers_fire_after_the_input(spark, root):
+    alerts_ = stream_jobs.streaming_rise_alert(spark, root).collect()
+    assert alerts_, "a rise left pending at the end of the input fires after 5 s"
+    for r in alerts_:
+        ms = int(r.fired_at.timestamp() * 1000)
+        assert r.message == f"{r.id}在{ms}温度连续上升"
+    quiet = stream_jobs.keyed_timer_process(spark, root)
+    ids = {r.id for r in quiet.collect()}
+    readings = sensor_jobs.parse_sensor_lines(spark, root)
+    assert ids == {r.id for r in readings.select("id").distinct().collect()}
