@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import ordered
 from keyflow.operators.ordered import Spec
+from keyflow.session import ensure_checkpoint_dir
 
 # Alert messages of the original jobs: the zero-seeded jump alert, the state-seeded jump alert,
 # and the two parts around the firing time of the rise alert.
@@ -111,8 +112,8 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     a pending deadline fires at the first reading whose clock reaches it, and deadlines still
     pending at the end fire.
 
-    Plan: one bucketed scan gives the clock and previous reading; a second, on the same
-    partitioning, numbers the segments that falls start. Only the rises are then folded, per
+    Plan: one bucketed scan gives the clock and previous reading; its result is checkpointed,
+    and a second scan on the same partitioning numbers the segments that falls start. Only the rises are then folded, per
     (key, segment), so hot keys spread over many tasks. A segment's last deadline survives only
     if it is due no later than the clock of the next segment's first reading.
     """
@@ -122,6 +123,10 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     rise = F.col("__has") & greater(F.col(value), F.col("__prev"))
     fall = ~F.col("__has") | less(F.col(value), F.col("__prev"))
     p = p.withColumn("__rise", rise).withColumn("__fall", fall)
+    # The second scan reads the first one's result twice (rows and bucket totals); a reliable
+    # checkpoint in the shared folder computes it once and keeps its (key, bucket) partitioning.
+    ensure_checkpoint_dir(p.sparkSession)
+    p = p.checkpoint(eager=True)
     p = ordered.scan(p, order, [Spec("sum", "__seg", F.col("__fall").cast("bigint"))])
     p = ordered.finish(p)
     key_type = readings.schema[key].dataType.simpleString()

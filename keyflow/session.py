@@ -60,6 +60,7 @@ def ship_package(spark: SparkSession) -> None:
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the operators rely on, and ship the package to Python workers."""
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != DEFAULT_CONF[
             "spark.sql.streaming.stateStore.providerClass"]:
@@ -86,6 +87,13 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared folder if the context has none yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_folder(spark)}/keyflow/checkpoints")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/keyflow/{job}-{uuid.uuid4().hex[:12]}"
