@@ -92,3 +92,16 @@ def check_relay_topics(source_topic: str, target_topic: str) -> None:
     """Refuse to publish into the topic being read: each output would come back as input."""
     if source_topic == target_topic:
         raise ValueError(f"output topic {target_topic!r} equals the input topic")
+
+
+def publish_to_topic(records: DataFrame, brokers: str, topic: str, checkpoint: str,
+                     trigger: dict | None = None):
+    """Publish a stream of ``key, value`` records to a topic (Spark's Kafka connector).
+
+    Delivery is at least once: a replayed batch is published again. Readers that must see each
+    source message once deduplicate on a source position carried in the record.
+    """
+    writer = (records.writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", brokers).option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

@@ -7,7 +7,7 @@ deduplicate, because equal payloads at different offsets are different messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import decode_utf8
@@ -34,3 +34,21 @@ def decoded(messages: DataFrame, *, key: bool = False) -> DataFrame:
     if key:
         out = out.withColumn("key", decode_utf8("key"))
     return out
+
+
+def read_topic(spark: SparkSession, brokers: str, topic: str, *, starting: str = "earliest",
+               committed_only: bool = True, options: dict[str, str] | None = None) -> DataFrame:
+    """Stream a topic's messages: ``key, value, topic, partition, offset, timestamp, ...``.
+
+    ``committed_only`` reads only messages of committed producer transactions. New partitions
+    are discovered while the stream runs. Needs Spark's Kafka connector on the classpath.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", brokers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting))
+    if committed_only:
+        reader = reader.option("kafka.isolation.level", "read_committed")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

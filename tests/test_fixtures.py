@@ -286,3 +286,20 @@ def test_json_round_trip_and_time_text(spark):
     t = spark.range(1).select(F.date_format(F.timestamp_seconds(F.lit(0)),
                                             "yyyy-MM-dd HH:mm:ss").alias("t")).first().t
     assert t == "1970-01-01 00:00:00"
+
+
+def test_line_stream_reads_text_files_once(spark):
+    import tempfile
+
+    from keyflow.sources.streams import line_stream
+    from keyflow.streaming import runner
+    folder = tempfile.mkdtemp(prefix="kf-lines-")
+    # Made-up log lines for the test.
+    with open(f"{folder}/a.log", "w", encoding="utf-8") as f:
+        f.write("hello world hello\n\nhello flink\n")
+    out = tempfile.mkdtemp(prefix="kf-lines-out-")
+    stream = line_stream(spark, folder).select(
+        "line", render.labelled("stream", F.col("line")).alias("rendered"))
+    runner.finish(runner.to_files(stream, f"{out}/rows", f"{out}/ck"))
+    got = sorted(r.rendered for r in spark.read.parquet(f"{out}/rows").collect())
+    assert got == ["stream> ", "stream> hello flink", "stream> hello world hello"]
