@@ -17,6 +17,7 @@ RISE_INTERVAL_MS = 5_000
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
     return read_table(spark, root, "sensor_lines")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import render
 from keyflow.operators import ordered, records
+from keyflow.session import prepare
 from keyflow.sources.tables import read_table
 
 FIELDS = render.STUDENT_FIELDS
@@ -21,6 +22,7 @@ STUDENT_JSON_SCHEMA = "id string, name string, age int, gender string"
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
     return read_table(spark, root, "student_changes")
 
 

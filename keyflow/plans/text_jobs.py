@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import ordered, tokens
+from keyflow.session import prepare
 from keyflow.sources.tables import read_table, spread
 
 LINE_KEYS = ("path", "line_no")
@@ -16,6 +17,7 @@ TOKEN_ORDER = ("path", "line_no", "pos")
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
     return spread(read_table(spark, root, "text_lines"))
 
 

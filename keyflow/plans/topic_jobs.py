@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import json as js
 from keyflow.operators import tokens
 from keyflow.sources import topics
+from keyflow.session import prepare
 from keyflow.sources.tables import read_table
 
 CHATTER = "chatter"
@@ -23,6 +24,7 @@ OFFSETS_PER_BUCKET = 1 << 16
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
     return read_table(spark, root, "topic_messages")
 
 

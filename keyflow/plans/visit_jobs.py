@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import event_windows as ew
 from keyflow.operators import lines, ordered, tokens
+from keyflow.session import prepare
 from keyflow.sources.tables import read_table, spread
 
 WINDOW_US = 15 * ew.SECOND_US
@@ -21,6 +22,7 @@ WINDOW_COLUMNS = ("id", "window_start", "window_end", "max_count")
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
     return read_table(spark, root, "visit_lines")
 
 

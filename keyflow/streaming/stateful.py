@@ -14,12 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.operators.alerts import JUMP_MESSAGE, JUMP_MESSAGE_ZERO_SEEDED
 
 
 def _sorted(pdfs: Iterable[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
@@ -30,60 +28,6 @@ def _sorted(pdfs: Iterable[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
 
 
-def running_count(stream: DataFrame, key: str, order: Sequence[str], out: str = "n") -> DataFrame:
-    """Per row, the number of rows of its key so far (this one included), across batches."""
-    columns = list(stream.columns)
-    schema = stream.select(*columns).schema.simpleString()[len("struct<"):-1].replace(":", " ")
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(pdfs, order)
-        if pdf.empty:
-            return
-        base = state.get[0] if state.exists else 0
-        n = base + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(n[-1]),))
-        yield pdf[columns].assign(**{out: n})
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, f"{schema}, {out} bigint", "count bigint", "append", GroupStateTimeout.NoTimeout)
-
-
-def jump_alerts(stream: DataFrame, *, key: str = "id", value: str = "temperature",
-                order: Sequence[str] = ("seq",), threshold: float = 10.0,
-                initial: float | None = None) -> DataFrame:
-    """Jump alerts with the key's previous reading kept in state: ``seq, id, message, temperature,
-    previous``. With ``initial`` None the first reading only sets the state."""
-    message = JUMP_MESSAGE if initial is None else JUMP_MESSAGE_ZERO_SEEDED
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(pdfs, order)
-        if pdf.empty:
-            return
-        vals = pdf[value].to_numpy(dtype=np.float64)
-        prev = np.empty_like(vals)
-        prev[1:] = vals[:-1]
-        has = np.ones(len(vals), dtype=bool)
-        if state.exists:
-            prev[0] = state.get[0]
-        elif initial is not None:
-            prev[0] = initial
-        else:
-            prev[0] = np.nan
-            has[0] = False
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(vals - prev)
-            hit = has & ~np.isnan(diff) & (diff > threshold)
-        state.update((float(vals[-1]),))
-        if hit.any():
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy()[hit], "id": pdf[key].to_numpy()[hit],
-                                "message": message, "temperature": vals[hit],
-                                "previous": prev[hit]})
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, "seq bigint, id string, message string, temperature double, previous double",
-        "previous double", "append", GroupStateTimeout.NoTimeout)
-
-
 class KeyedProcessor:
     """A caller's per-key processing with one value state and at most one timer per key.
 
