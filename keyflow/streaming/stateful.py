@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-
 def _sorted(pdfs: Iterable[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     frames = [p for p in pdfs if len(p)]
     if not frames:
