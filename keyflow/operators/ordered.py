@@ -49,8 +49,13 @@ def seq_bucket(seq: str, width: int) -> Column:
     return F.floor(F.col(seq) / F.lit(width)).cast("bigint")
 
 
-def line_bucket(path: str = "path", line_no: str = "line_no", lines_per_bucket: int = 4096) -> Column:
-    """Bucket for text ordered by ``(path, line_no, ...)``: the path and a run of its lines."""
+def line_bucket(path: str = "path", line_no: str = "line_no",
+                lines_per_bucket: int = 1 << 16) -> Column:
+    """Bucket for text ordered by ``(path, line_no, ...)``: the path and a run of its lines.
+
+    Runs are long so that even the commonest word has few buckets per file: the bucket prefix
+    of one word is computed by one task over one row per bucket.
+    """
     return F.struct(F.col(path).alias("p"),
                     F.floor(F.col(line_no) / F.lit(lines_per_bucket)).cast("bigint").alias("c"))
 
