@@ -35,7 +35,7 @@ def _text_tokens(stream: DataFrame) -> DataFrame:
 
 def _run_text_counts(stream: DataFrame, run: str) -> BatchLog:
     """Run the streaming word count into a batch log under ``run``; return the log."""
-    log = BatchLog(f"{run}/out")
+    log = BatchLog(f"{run}/out", "path string, line_no bigint, pos int, word string, n bigint")
     state = VersionedState(f"{run}/state", "word string, total bigint")
     handler = batch_state.running_count_handler(
         log, state, key="word", order=("path", "line_no", "pos"), bucket_of=ordered.line_bucket,
@@ -70,7 +70,7 @@ def word_totals_stream(spark: SparkSession, root: str, *,
     stream = stream_table(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger,
                           folder=folder)
     totals = _text_tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    log = BatchLog(f"{run}/out")
+    log = BatchLog(f"{run}/out", "word string, n bigint")
     runner.finish(runner.to_batches(totals, log, f"{run}/checkpoint", output_mode="update"))
     return log.latest(spark, ["word"])
 
@@ -155,7 +155,8 @@ def _stream_jumps(spark: SparkSession, root: str, initial: float | None, job: st
     raw = read_table(spark, root, "sensor_lines")
     width = ordered.seq_bucket_width(raw, "seq")
     readings = _sensor_stream(spark, root, max_files_per_trigger, folder)
-    log = BatchLog(f"{run}/out")
+    log = BatchLog(f"{run}/out", "seq bigint, id string, message string, temperature double, "
+                                 "previous double")
     state = VersionedState(f"{run}/state", "id string, last double")
     handler = batch_state.jump_alert_handler(log, state, width=width, initial=initial)
     runner.finish(runner.to_batches(readings, handler, f"{run}/checkpoint"))
@@ -340,7 +341,8 @@ def topic_append_once(spark: SparkSession, root: str, *, folder: str | None = No
     msgs = topics.decoded(_topic_stream(spark, root, "ledger_in", folder))
     rows = msgs.select("partition", "offset", "value",
                        F.current_timestamp().alias("insert_time"))
-    log = BatchLog(f"{run}/table")
+    log = BatchLog(f"{run}/table", "partition int, offset bigint, value string, "
+                                   "insert_time timestamp")
     runner.finish(runner.to_batches(rows, log, f"{run}/checkpoint"))
     return log.read(spark).select("value", "insert_time")
 

@@ -8,15 +8,20 @@ target is the newest row per key across batches; readers compute it with one gro
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 class BatchLog:
-    """Append-only log of micro-batch outputs under ``folder``."""
+    """Append-only log of micro-batch outputs under ``folder``.
 
-    def __init__(self, folder: str):
+    ``schema`` (DDL text) is what an empty log reads as, when no batch has been written yet.
+    """
+
+    def __init__(self, folder: str, schema: str | None = None):
         self.folder = folder.rstrip("/")
+        self.schema = schema
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
@@ -25,7 +30,12 @@ class BatchLog:
         self.write(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.folder).parquet(f"{self.folder}/batch_id=*")
+        try:
+            return spark.read.option("basePath", self.folder).parquet(f"{self.folder}/batch_id=*")
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            return spark.createDataFrame([], f"{self.schema}, batch_id int")
 
     def latest(self, spark: SparkSession, key: list[str], order: str = "batch_id") -> DataFrame:
         """The newest row per key (by ``order``, then batch id)."""
