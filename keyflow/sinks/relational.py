@@ -105,3 +105,52 @@ class TransactionalAppendWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._stage(batch, batch_id)
         self._publish(batch_id)
+
+
+class TransactionalUpsertWriter(TransactionalAppendWriter):
+    """``foreachBatch`` writer merging a batch into ``table`` by ``key``, once per batch.
+
+    Existing keys take only the ``update`` columns; new keys are inserted with every column.
+    The batch must hold one row per key (an aggregated update stream does). The merge is two
+    portable statements, an UPDATE of matched keys and an INSERT of unmatched ones, run in the
+    same transaction as the ledger entry, so a replayed batch is skipped.
+    """
+
+    def __init__(self, connect: Callable[[], Any], table: str, key: str,
+                 columns: Sequence[str], update: Sequence[str], **options):
+        super().__init__(connect, table, list(columns), [key], **options)
+        self.key = key
+        self.update = list(update)
+
+    def _publish(self, batch_id: int) -> bool:
+        conn = self.connect()
+        ph, q = self.ph, self._q
+        k = q(self.key)
+        try:
+            cur = conn.cursor()
+            cur.execute(f"SELECT 1 FROM {self.ledger} WHERE query_id = {ph} AND batch_id = {ph}",
+                        (self.query_id, batch_id))
+            if cur.fetchone():
+                conn.rollback()
+                return False
+            staged = (f"(SELECT DISTINCT {k}, {', '.join(q(c) for c in self.columns)} "
+                      f"FROM {self.staging} WHERE batch_id = {ph})")
+            sets = ", ".join(f"{q(c)} = (SELECT s.{q(c)} FROM {staged} s WHERE s.{k} = "
+                             f"{self.table}.{k})" for c in self.update)
+            cur.execute(f"UPDATE {self.table} SET {sets} WHERE {k} IN "
+                        f"(SELECT {k} FROM {self.staging} WHERE batch_id = {ph})",
+                        (batch_id,) * len(self.update) + (batch_id,))
+            cols = ", ".join(q(c) for c in [self.key] + self.columns)
+            cur.execute(f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staged} s "
+                        f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.{k} = s.{k})",
+                        (batch_id,))
+            cur.execute(f"INSERT INTO {self.ledger} (query_id, batch_id) VALUES ({ph}, {ph})",
+                        (self.query_id, batch_id))
+            cur.execute(f"DELETE FROM {self.staging} WHERE batch_id = {ph}", (batch_id,))
+            conn.commit()
+            return True
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            conn.close()

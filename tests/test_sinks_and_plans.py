@@ -130,3 +130,36 @@ def test_running_scans_read_the_input_once_per_shuffle(spark, root):
         .executedPlan().toString()
     # The input is shuffled for the window; bucket totals travel as a partial aggregate.
     assert "partial_count" in plan
+
+
+def test_relational_upsert_applies_student_changes(spark, root):
+    from keyflow.sinks.relational import TransactionalUpsertWriter
+    db = os.path.join(tempfile.mkdtemp(prefix="kf-db-"), "students.db")
+
+    def connect():
+        return sqlite3.connect(db, timeout=30)
+
+    table = spark.read.parquet(os.path.join(root, "student_table.parquet")).collect()
+    with connect() as c:
+        c.execute("CREATE TABLE student (id TEXT PRIMARY KEY, name TEXT, age INTEGER, "
+                  "gender TEXT)")
+        c.executemany("INSERT INTO student VALUES (?, ?, ?, ?)", [tuple(r) for r in table])
+        c.execute("CREATE TABLE student_staging (batch_id INTEGER, id TEXT, name TEXT, "
+                  "age INTEGER, gender TEXT)")
+        c.execute("CREATE TABLE keyflow_batches (query_id TEXT, batch_id INTEGER, "
+                  "PRIMARY KEY (query_id, batch_id))")
+    changes = spark.read.parquet(os.path.join(root, "student_changes.parquet")) \
+        .filter(F.col("id").isNotNull())
+    per_id = changes.groupBy("id").agg(F.max_by("age", "seq").alias("age"),
+                                       F.min_by("name", "seq").alias("name"),
+                                       F.min_by("gender", "seq").alias("gender"))
+    writer = TransactionalUpsertWriter(connect, "student", "id", ["name", "age", "gender"],
+                                       ["age"])
+    writer(per_id, 0)
+    writer(per_id, 0)  # a replayed batch is skipped
+    with connect() as c:
+        got = sorted(c.execute("SELECT id, name, age, gender FROM student").fetchall(),
+                     key=lambda r: r[0])
+    want = sorted((tuple(r) for r in student_jobs.student_partial_upsert(spark, root).collect()),
+                  key=lambda r: r[0])
+    assert got == want
