@@ -14,7 +14,7 @@ from keyflow.operators import alerts, event_windows as ew, lines, ordered, recor
 from keyflow.plans.student_jobs import index_rows, kv_rows, latest_students
 from keyflow.sources import topics
 
-LOG = ["hello world hello", "hello flink", "hello spark", "hello flink"]
+LOG = ["hello world hello", "hello stream", "hello spark", "hello stream"]
 
 
 @pytest.fixture()
@@ -28,7 +28,7 @@ def _tokens(log_lines):
 
 def test_batch_word_count(spark, log_lines):
     got = {r.word: r.n for r in tokens.count_words(_tokens(log_lines)).collect()}
-    assert got == {"hello": 5, "flink": 2, "world": 1, "spark": 1}
+    assert got == {"hello": 5, "stream": 2, "world": 1, "spark": 1}
 
 
 def test_running_counts_in_token_order(spark, log_lines):
@@ -55,7 +55,7 @@ def test_keep_first_reduce_pairs(spark, log_lines):
 
 def test_stopword_filter(spark, log_lines):
     kept = tokens.drop_stopwords(_tokens(log_lines)).orderBy("seq", "pos")
-    assert [r.token for r in kept.collect()] == ["world", "flink", "spark", "flink"]
+    assert [r.token for r in kept.collect()] == ["world", "stream", "spark", "stream"]
     edge = spark.createDataFrame([("HeLLo",), ("\thello",), ("hello,",), ("",)], "token string")
     assert sorted(r.token for r in tokens.drop_stopwords(edge).collect()) == ["", "hello,"]
 
@@ -69,7 +69,7 @@ def test_prefix_relay(spark, log_lines):
 def test_count_windows(spark, log_lines):
     toks = _tokens(log_lines)
     two = tokens.count_windows(toks, ["token"], ["seq", "pos"], F.lit(0), 2).collect()
-    assert sorted((r.token, r.n) for r in two) == [("flink", 2), ("hello", 2), ("hello", 2)]
+    assert sorted((r.token, r.n) for r in two) == [("hello", 2), ("hello", 2), ("stream", 2)]
     four = tokens.count_windows(toks, ["token"], ["seq", "pos"], F.lit(0), 4).collect()
     assert [(r.token, r.n) for r in four] == [("hello", 4)]
 
@@ -296,10 +296,10 @@ def test_line_stream_reads_text_files_once(spark):
     folder = tempfile.mkdtemp(prefix="kf-lines-")
     # Made-up log lines for the test.
     with open(f"{folder}/a.log", "w", encoding="utf-8") as f:
-        f.write("hello world hello\n\nhello flink\n")
+        f.write("hello world hello\n\nhello stream\n")
     out = tempfile.mkdtemp(prefix="kf-lines-out-")
     stream = line_stream(spark, folder).select(
         "line", render.labelled("stream", F.col("line")).alias("rendered"))
     runner.finish(runner.to_files(stream, f"{out}/rows", f"{out}/ck"))
     got = sorted(r.rendered for r in spark.read.parquet(f"{out}/rows").collect())
-    assert got == ["stream> ", "stream> hello flink", "stream> hello world hello"]
+    assert got == ["stream> ", "stream> hello stream", "stream> hello world hello"]
