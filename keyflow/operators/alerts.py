@@ -113,9 +113,10 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     pending at the end fire.
 
     Plan: one bucketed scan gives the clock and previous reading; its result is checkpointed,
-    and a second scan on the same partitioning numbers the segments that falls start. Only the rises are then folded, per
-    (key, segment), so hot keys spread over many tasks. A segment's last deadline survives only
-    if it is due no later than the clock of the next segment's first reading.
+    and a second scan on the same partitioning numbers the segments that falls start. Only the
+    rises are then folded, per (key, segment), so hot keys spread over many tasks. A segment's
+    last deadline survives only if it is due no later than the clock of the next segment's
+    first reading.
     """
     p = ordered.prepare(readings.withColumn("__c", clock), [key], bucket)
     p = ordered.scan(p, order, [Spec("max", "__clock", "__c"),

@@ -11,9 +11,10 @@ line_no div width)``) that is non-decreasing along it.
    prefix over buckets, which is joined back on ``(key, bucket)``.
 
 The totals are aggregated from the input with map-side combining, so the input itself is
-shuffled once, for the window; scans chained on a prepared frame (see :func:`prepare`) reuse
-that partitioning. Null keys form their own group: keys are packed into a
-struct, which compares nulls as equal in the join.
+shuffled once, for the window. A scan reads its input twice (rows and totals), so a scan chained
+on another scan's result should follow a checkpoint of that result; the checkpoint keeps the
+``(key, bucket)`` partitioning, and the chained scan needs no new shuffle. Null keys form their
+own group: keys are packed into a struct, which compares nulls as equal in the join.
 """
 
 from __future__ import annotations
