@@ -179,3 +179,12 @@ SENSOR_RISE_ALERT_EVENT_CLOCK_SQL = _rise_sql(
     "seconds * 1000", RISE_INTERVAL_MS,
     "SELECT id, fired AS fired_ms, id || '在' || fired::VARCHAR || '温度连续上升' AS message "
     "FROM fired")
+
+
+def write_parsed_sensor_lines(spark: SparkSession, root: str, path: str) -> None:
+    """Parse every line once and write readings and rejected lines side by side in one pass:
+    ``{path}/kind=readings`` holds the typed readings, ``{path}/kind=quarantine`` the lines that
+    do not parse, unchanged."""
+    parsed = lines.parse_sensor(spread(_raw(spark, root)))
+    kind = F.when(F.col("valid"), F.lit("readings")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("kind", kind).drop("valid").write.partitionBy("kind").parquet(path)

@@ -186,3 +186,18 @@ o AS (SELECT id, count, (row_number() OVER (PARTITION BY id ORDER BY seq) - 1) /
 SELECT id, win::BIGINT AS win, sum(count)::BIGINT AS count_sum FROM o GROUP BY id, win
 HAVING count(*) = 4
 """
+
+
+def write_sliding_visit_max(spark: SparkSession, root: str, result_path: str,
+                            late_path: str) -> None:
+    """Run the sliding job with its side output: windows to ``result_path`` and the late
+    (row, window) pairs to ``late_path``. The windowed rows are checkpointed so both outputs
+    come from one computation."""
+    rows, bucket = _rows(spark, root)
+    rows = ew.with_watermark(rows, bucket, delay_us=BOUNDED_DELAY_US)
+    windowed = (ew.assign_windows(rows, WINDOW_US, SLIDE_US)
+                .withColumn("joined", ew.joins_window()).checkpoint(eager=True))
+    ew.window_max(windowed.filter("joined")).select(*WINDOW_COLUMNS).write.parquet(result_path)
+    (windowed.filter(~F.col("joined"))
+     .select("seq", "id", "count", "event_time", "watermark", "window_start")
+     .write.parquet(late_path))

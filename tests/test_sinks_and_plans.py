@@ -163,3 +163,18 @@ def test_relational_upsert_applies_student_changes(spark, root):
     want = sorted((tuple(r) for r in student_jobs.student_partial_upsert(spark, root).collect()),
                   key=lambda r: r[0])
     assert got == want
+
+
+def test_side_outputs_are_written_in_one_pass(spark, root):
+    from keyflow.session import run_folder
+    folder = run_folder(spark, "side-outputs")
+    visit_jobs.write_sliding_visit_max(spark, root, f"{folder}/windows", f"{folder}/late")
+    assert spark.read.parquet(f"{folder}/windows").count() == \
+        visit_jobs.sliding_visit_max(spark, root).count()
+    assert spark.read.parquet(f"{folder}/late").count() == \
+        visit_jobs.late_visit_rows(spark, root).count()
+    sensor_jobs.write_parsed_sensor_lines(spark, root, f"{folder}/sensors")
+    readings = spark.read.parquet(f"{folder}/sensors/kind=readings")
+    rejected = spark.read.parquet(f"{folder}/sensors/kind=quarantine")
+    assert readings.count() == sensor_jobs.parse_sensor_lines(spark, root).count()
+    assert rejected.count() == sensor_jobs.sensor_line_quarantine(spark, root).count()
