@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.class_model import class_scores
+from keyflow.llm.mixing import mix, with_topic
 from keyflow.llm.near_vectors import near_vectors
 from keyflow.llm.packing import pack_sequences
+from keyflow.llm.quality import quality_scores
+from keyflow.llm.repeats import remove_repeats
 from keyflow.llm.sharding import interleave_shards
 from keyflow.llm.simhash import near_copies
 from keyflow.llm.token_files import read_token_files, write_token_files
@@ -56,3 +60,26 @@ def mixed_shards(spark: SparkSession, root: str) -> DataFrame:
     """Documents in eight shards of equal row counts that all hold the same mixture of sources."""
     return interleave_shards(read_table(spark, root, "documents"), 8).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all documents by text and by metadata, and whether both accept them."""
+    return quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling probability and decision for each document, by source, language and topic."""
+    docs = with_topic(read_table(spark, root, "documents"), read_table(spark, root, "embeddings"))
+    return mix(docs, ["source", "lang", "topic"])
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each document by word classes and by word counts alone."""
+    return class_scores(read_table(spark, root, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur again."""
+    return remove_repeats(read_table(spark, root, "documents"), 400).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

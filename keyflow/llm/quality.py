@@ -16,18 +16,19 @@ from keyflow.llm.words import words
 from keyflow.session import ship_package
 
 _BUCKETS = 1 << 20
+_FACTS = 1 << 12  # the last buckets, for metadata
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
 def _bucket(feature: bytes) -> int:
-    return zlib.crc32(feature) % _BUCKETS
+    return zlib.crc32(feature) % (_BUCKETS - _FACTS)
 
 
 class TextView:
-    """What a text says: its different words without their punctuation, and that punctuation."""
+    """What a text says: its different words without their punctuation, how they start, and that punctuation."""
 
     def __init__(self, kept_words: int = 300_000):
-        self._known: dict[bytes, tuple[int, int]] = {}
+        self._known: dict[bytes, tuple[int, ...]] = {}
         self._kept = kept_words
 
     def features(self, text: str | None) -> np.ndarray:
@@ -36,7 +37,8 @@ class TextView:
             part = set(part)
             for word in part.difference(self._known):
                 bare = word.strip(_MARKS)
-                self._known[word] = _bucket(b"w" + bare), _bucket(b"p" + word[-2:].strip(b"abcdefghijklmnopqrstuvwxyz") if word != bare else b"p")
+                end = word[-2:].strip(b"abcdefghijklmnopqrstuvwxyz") if word != bare else b""
+                self._known[word] = tuple(map(_bucket, (b"w" + bare, b"4" + bare[:4], b"5" + bare[:5], b"p" + end)))
             for word in part:
                 found.update(self._known[word])
             if len(self._known) > self._kept:
@@ -45,32 +47,38 @@ class TextView:
 
 
 def metadata_features(source: str | None, lang: str | None, text: str | None) -> np.ndarray:
-    """What a page is: its source, language, length and layout, none of its words."""
+    """What a page is: its source, language, length, layout and variety, none of its words."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     size = max(len(data), 1)
     blank = int(((data == 32) | (data == 10)).sum())
     upper, marks = int(((data >= 65) & (data <= 90)).sum()), int(((data > 32) & (data < 48) & (data != 44) & (data != 46)).sum())
     lines = int((data == 10).sum()) + 1
+    pieces = (text or "").split()
+    variety = int(20 * len(set(pieces)) / (len(pieces) or 1))
     facts = [f"source {source}", f"lang {lang}", f"size {size.bit_length()}", f"line {(size // lines).bit_length()}",
-             f"word {min(int(2 * size / (blank + 1)), 40)}", f"upper {min(int(100 * upper / size), 30)}", f"marks {min(int(100 * marks / size), 30)}"]
-    return np.array([_bucket(fact.encode()) for fact in facts])
+             f"word {min(int(2 * size / (blank + 1)), 40)}", f"upper {min(int(100 * upper / size), 30)}", f"marks {min(int(100 * marks / size), 30)}",
+             f"variety {variety} {len(pieces).bit_length()}"]
+    return np.array([_BUCKETS - 1 - zlib.crc32(fact.encode()) % _FACTS for fact in facts])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 120, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression on the features that rows have; the last weight is the constant."""
-    sizes = np.array([len(row) for row in rows])
-    feature, at = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), sizes)
-    rare = np.bincount(at) < 3
+def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 60, decay: float = 1e-5) -> np.ndarray:
+    """Logistic regression on features; the last weight is the constant.
+
+    Words that fewer than three rows or over three tenths of them have are left out.
+    """
+    found = np.concatenate(rows)
+    number = np.bincount(found, minlength=_BUCKETS)[found]
+    common = (number >= 3) & (number <= 0.3 * len(rows)) | (found >= _BUCKETS - _FACTS)
+    row = np.repeat(np.arange(len(rows)), [len(row) for row in rows])[common]
+    feature, at = np.unique(found[common], return_inverse=True)
     weights, constant, seen, seen_constant = np.zeros(len(feature)), 0.0, np.full(len(feature), 1e-3), 1e-3
     for _ in range(steps):
         error = _sigmoid(np.bincount(row, weights[at], len(rows)) + constant) - labels
         slope = np.bincount(at, error[row], len(feature)) / len(rows) + decay * weights
-        slope[rare] = 0
         seen += slope ** 2
         seen_constant += error.mean() ** 2
         weights -= 0.5 * slope / np.sqrt(seen)
@@ -131,7 +139,7 @@ def co_train(labelled: tuple[list, list], labels: np.ndarray, pool: tuple[list,
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, *, good: str = "quality = 1 and toxic = 0", label_rows: int = 12_000,
+def quality_scores(docs: DataFrame, labels: DataFrame, *, good: str = "quality = 1 and toxic = 0", label_rows: int = 20_000,
                    pool_rows: int = 6_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", lang_col: str = "lang") -> DataFrame:
     """Score every document with a text classifier and a metadata classifier that were co-trained.
