@@ -70,21 +70,24 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 60, dec
 
     Words that fewer than three rows or over three tenths of them have are left out.
     """
-    found = np.concatenate(rows)
-    number = np.bincount(found, minlength=_BUCKETS)[found]
-    common = (number >= 3) & (number <= 0.3 * len(rows)) | (found >= _BUCKETS - _FACTS)
-    row = np.repeat(np.arange(len(rows)), [len(row) for row in rows])[common]
-    feature, at = np.unique(found[common], return_inverse=True)
-    weights, constant, seen, seen_constant = np.zeros(len(feature)), 0.0, np.full(len(feature), 1e-3), 1e-3
+    at = np.concatenate(rows)
+    number = np.bincount(at, minlength=_BUCKETS)
+    kept = (number >= 3) & (number <= 0.3 * len(rows))
+    kept[-_FACTS:] = number[-_FACTS:] > 0
+    features, place = np.flatnonzero(kept), (np.cumsum(kept) - 1).astype(np.int32)
+    kept = kept[at]
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])[kept]
+    at = place[at[kept]]
+    weights, constant, seen, seen_constant = np.zeros(len(features)), 0.0, np.full(len(features), 1e-3), 1e-3
     for _ in range(steps):
         error = _sigmoid(np.bincount(row, weights[at], len(rows)) + constant) - labels
-        slope = np.bincount(at, error[row], len(feature)) / len(rows) + decay * weights
+        slope = np.bincount(at, error[row], len(features)) / len(rows) + decay * weights
         seen += slope ** 2
         seen_constant += error.mean() ** 2
         weights -= 0.5 * slope / np.sqrt(seen)
         constant -= 0.5 * error.mean() / np.sqrt(seen_constant)
     out = np.zeros(_BUCKETS + 1)
-    out[feature], out[-1] = weights, constant
+    out[features], out[-1] = weights, constant
     return out
 
 
@@ -139,8 +142,8 @@ def co_train(labelled: tuple[list, list], labels: np.ndarray, pool: tuple[list,
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, *, good: str = "quality = 1 and toxic = 0", label_rows: int = 20_000,
-                   pool_rows: int = 6_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
+def quality_scores(docs: DataFrame, labels: DataFrame, *, good: str = "quality = 1 and toxic = 0", label_rows: int = 12_000,
+                   pool_rows: int = 3_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", lang_col: str = "lang") -> DataFrame:
     """Score every document with a text classifier and a metadata classifier that were co-trained.
 
