@@ -65,7 +65,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 60, decay: float = 1e-5) -> np.ndarray:
+def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 40, decay: float = 1e-5) -> np.ndarray:
     """Logistic regression on features; the last weight is the constant.
 
     Words that fewer than three rows or over three tenths of them have are left out.
