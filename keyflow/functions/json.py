@@ -11,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LAST = "last element of the list"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """The text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as a VARIANT, or null when it is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as an element of a list that has
+    to reach its own last element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text.cast("string"), F.lit(f',"{_LAST}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _LAST, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, lines, ordered
 from keyflow.session import prepare
-from keyflow.sources.tables import read_table, spread
+from keyflow.sources.tables import read_table
 
 RISE_INTERVAL_MS = 5_000
 
@@ -25,17 +25,17 @@ def _readings(spark: SparkSession, root: str):
     prepare(spark)
     raw = _raw(spark, root)
     bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
-    return lines.sensor_readings(spread(raw)), bucket
+    return lines.sensor_readings(raw), bucket
 
 
 def parse_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings ``seq, received_at, id, temperature, seconds`` of the lines that parse."""
-    return lines.sensor_readings(spread(_raw(spark, root)))
+    return lines.sensor_readings(_raw(spark, root))
 
 
 def sensor_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The lines that do not parse, unchanged: ``seq, received_at, line``."""
-    return lines.sensor_quarantine(spread(_raw(spark, root)))
+    return lines.sensor_quarantine(_raw(spark, root))
 
 
 def keyed_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def sensor_last_state(spark: SparkSession, root: str) -> DataFrame:
 
     One grouped aggregate; partial aggregation collapses a hot sensor before the shuffle.
     """
-    readings = lines.sensor_readings(spread(_raw(spark, root)))
+    readings = lines.sensor_readings(_raw(spark, root))
     return readings.groupBy("id").agg(F.max("seq").alias("last_seq"),
                                       F.max_by("temperature", "seq").alias("temperature"),
                                       F.count(F.lit(1)).alias("readings"))
@@ -84,8 +84,10 @@ def sensor_rise_alert(spark: SparkSession, root: str) -> DataFrame:
 def sensor_rise_alert_event_clock(spark: SparkSession, root: str) -> DataFrame:
     """Rise alerts replayed with event time (seconds, in ms) as the clock: ``id, fired_ms, message``."""
     readings, bucket = _readings(spark, root)
-    clock = F.col("seconds") * F.lit(1000)
-    fired = alerts.rise_alerts(readings, bucket, clock, RISE_INTERVAL_MS)
+    # Seconds that don't fit the clock in milliseconds name no time; such readings are left out.
+    clock = F.try_multiply(F.col("seconds"), F.lit(1000))
+    fits = F.try_add(clock, F.lit(RISE_INTERVAL_MS)).isNotNull()
+    fired = alerts.rise_alerts(readings.where(fits), bucket, clock, RISE_INTERVAL_MS)
     return fired.select("id", F.col("fired").alias("fired_ms"),
                         alerts.rise_message(F.col("id"), F.col("fired")).alias("message"))
 
@@ -185,6 +187,6 @@ def write_parsed_sensor_lines(spark: SparkSession, root: str, path: str) -> None
     """Parse every line once and write readings and rejected lines side by side in one pass:
     ``{path}/kind=readings`` holds the typed readings, ``{path}/kind=quarantine`` the lines that
     do not parse, unchanged."""
-    parsed = lines.parse_sensor(spread(_raw(spark, root)))
+    parsed = lines.parse_sensor(_raw(spark, root))
     kind = F.when(F.col("valid"), F.lit("readings")).otherwise(F.lit("quarantine"))
     parsed.withColumn("kind", kind).drop("valid").write.partitionBy("kind").parquet(path)

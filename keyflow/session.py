@@ -75,12 +75,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). The library never
-    invents a machine-local folder: on a cluster that would not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a session on a
+    single machine gets a temporary folder where neither is set; on a cluster that is an error, as
+    a machine's own folder would not survive its loss.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="keyflow-")  # one machine, so all tasks share it
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir or call sparkContext.setCheckpointDir()")

@@ -18,33 +18,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before heavy per-row work when the scan is under-parallel.
-
-    A table stored as a few large row groups is read by a few tasks; then one round-robin
-    shuffle lets every core parse. A large table already has many input splits and is left as
-    it is, so at scale this adds no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= target:
-        return df.repartition(target)
-    return df
-
-
 def stream_table(spark: SparkSession, root: str, name: str, *,
                  max_files_per_trigger: int | None = None, folder: str | None = None) -> DataFrame:
     """Streaming read of one table.
 
-    By default the file ``{root}/{name}.parquet`` is streamed through its folder with a file-name
-    filter, because a stream over a single file path cannot run with ``availableNow``. Pass
-    ``folder`` to stream every Parquet file of a folder instead (a table written in parts); with
-    ``max_files_per_trigger`` the parts arrive in several micro-batches, oldest first.
+    The table's own path is streamed, whether it is one file or a folder of part files; pass
+    ``folder`` to stream another folder of the same schema. With ``max_files_per_trigger`` the
+    files arrive in several micro-batches, oldest first.
     """
-    schema = read_table(spark, root, name).schema if folder is None else \
-        spark.read.parquet(folder).schema
-    reader = spark.readStream.schema(schema)
-    if folder is None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    path = folder or table_path(root, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder if folder is not None else root)
+    # A stream over the path of a single file can't stop at the end of its input; a pattern can.
+    return reader.parquet(path if folder else f"{path}*")

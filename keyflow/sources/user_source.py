@@ -43,16 +43,19 @@ def _plan(path: str, groups_per_slice: int) -> list[Slice]:
     return slices
 
 
-def _read(part: Slice, columns: list[str]) -> Iterator:
+def _read(part: Slice, schema: StructType) -> Iterator:
+    """The rows of a slice, in the types that the reader promised (files may hold others)."""
+    import pyarrow as pa
     import pyarrow.parquet as pq
-    pf = pq.ParquetFile(part.path)
-    for batch in pf.iter_batches(row_groups=part.row_groups, columns=columns):
-        yield batch
+    from pyspark.sql.pandas.types import to_arrow_schema
+    wanted = to_arrow_schema(schema)
+    for batch in pq.ParquetFile(part.path).iter_batches(row_groups=part.row_groups, columns=schema.fieldNames()):
+        yield from pa.Table.from_batches([batch]).select(schema.fieldNames()).cast(wanted, safe=False).to_batches()
 
 
 class _BatchReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
-        self.columns = schema.fieldNames()
+        self.schema = schema
         self.path = options["path"]
         self.groups = int(options.get("rowGroupsPerSlice", "1"))
 
@@ -60,17 +63,16 @@ class _BatchReader(DataSourceReader):
         return _plan(self.path, self.groups)
 
     def read(self, partition: Slice):
-        yield from _read(partition, self.columns)
+        yield from _read(partition, self.schema)
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Offsets count slices; each micro-batch reads up to ``slicesPerBatch`` new ones."""
+    """Offsets count slices; each micro-batch reads all new ones."""
 
     def __init__(self, schema: StructType, options: dict):
-        self.columns = schema.fieldNames()
+        self.schema = schema
         self.path = options["path"]
         self.groups = int(options.get("rowGroupsPerSlice", "1"))
-        self.per_batch = int(options.get("slicesPerBatch", "1000000"))
         self.stopped = False
 
     def initialOffset(self) -> dict:
@@ -80,11 +82,10 @@ class _StreamReader(DataSourceStreamReader):
         return {"slice": len(_plan(self.path, self.groups))}
 
     def partitions(self, start: dict, end: dict):
-        slices = _plan(self.path, self.groups)
-        return slices[start["slice"]:min(end["slice"], start["slice"] + self.per_batch)]
+        return _plan(self.path, self.groups)[start["slice"]:end["slice"]]
 
     def read(self, partition: Slice):
-        yield from _read(partition, self.columns)
+        yield from _read(partition, self.schema)
 
     def commit(self, end: dict) -> None:
         pass
@@ -94,7 +95,7 @@ class _StreamReader(DataSourceStreamReader):
 
 
 class ParquetSlicesSource(DataSource):
-    """Parquet files read slice by slice (options: path, rowGroupsPerSlice, slicesPerBatch)."""
+    """Parquet files read slice by slice (options: path, rowGroupsPerSlice)."""
 
     @classmethod
     def name(cls) -> str:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +28,13 @@ class VersionedState:
         self.schema = schema
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The state left by the latest batch before ``batch_id`` (empty before the first)."""
-        for previous in range(int(batch_id) - 1, -1, -1):
-            try:
-                return spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={previous}")
-            except AnalysisException:
-                continue
-        return spark.createDataFrame([], self.schema)
+        """The state left by the batch before ``batch_id``; empty before the first.
+
+        A missing version is an error: older state would give wrong results.
+        """
+        if int(batch_id) == 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={int(batch_id) - 1}")
 
     def write(self, state: DataFrame, batch_id: int) -> None:
         state.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,29 +45,30 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise exc
 
 
-def run_for(query: StreamingQuery, seconds: float, timeout_s: float = 600.0) -> None:
-    """Let a continuously triggered query drain its input, run ``seconds`` more, then stop it.
+def run_for(query: StreamingQuery, seconds: float) -> None:
+    """Let a continuously triggered query read all its input and fire its timers, then stop it.
 
-    Used for jobs whose output is produced by processing-time timers after the input ends. Such
-    a query keeps running batches for its timers, so "drained" means: a batch has completed
-    and the source reports no new data.
+    Used for jobs whose output is produced by processing-time timers, at most ``seconds`` after
+    the input ends. Such a query keeps running batches, so it is done when a batch that began that
+    long after the last input has ended. A query that fails or stops earlier is an error.
     """
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        if query.exception() is not None or not query.isActive:
-            break
-        status = query.status
-        if query.lastProgress is not None and not status["isDataAvailable"]:
-            break
-        time.sleep(0.5)
-    time.sleep(seconds)
-    # Prefer to stop between triggers; a batch interrupted by the stop is not committed, and
-    # its interruption is not a failure of the job.
-    settle = time.monotonic() + 5
-    while time.monotonic() < settle and query.isActive and query.status["isTriggerActive"]:
-        time.sleep(0.05)
+    def alive() -> None:
+        if query.exception() is not None:
+            raise query.exception()
+        if not query.isActive:
+            raise RuntimeError("The stream stopped before its input was read")
+        time.sleep(0.2)
+
+    while query.lastProgress is None or query.status["isDataAvailable"]:
+        alive()
+    due = datetime.now(timezone.utc) + timedelta(seconds=seconds)
+    while datetime.fromisoformat(query.lastProgress["timestamp"]) < due:
+        alive()
+    # Stop between triggers: a batch that the stop interrupts is not committed, and would be run
+    # again by the next start.
+    while query.status["isTriggerActive"]:
+        alive()
     query.stop()
-    exc = query.exception()
-    if exc is not None and "InterruptedException" not in str(exc) \
-            and "CANNOT_COMMIT" not in str(exc):
-        raise exc
+    failure = query.exception()
+    if failure is not None and "InterruptedException" not in str(failure) and "CANNOT_COMMIT" not in str(failure):
+        raise failure

@@ -14,7 +14,7 @@ from keyflow.operators import alerts, event_windows as ew, lines, ordered, recor
 from keyflow.plans.student_jobs import index_rows, kv_rows, latest_students
 from keyflow.sources import topics
 
-LOG = ["hello world hello", "hello stream", "hello spark", "hello stream"]
+LOG = ["hello rivers and hello hills", "rivers run", "hello hello", "run rivers run"]
 
 
 @pytest.fixture()
@@ -28,13 +28,13 @@ def _tokens(log_lines):
 
 def test_batch_word_count(spark, log_lines):
     got = {r.word: r.n for r in tokens.count_words(_tokens(log_lines)).collect()}
-    assert got == {"hello": 5, "stream": 2, "world": 1, "spark": 1}
+    assert got == {"hello": 4, "rivers": 3, "run": 3, "and": 1, "hills": 1}
 
 
 def test_running_counts_in_token_order(spark, log_lines):
     counted = tokens.running_word_count(_tokens(log_lines), ("seq", "pos"), F.lit(0))
     got = [r.n for r in counted.orderBy("seq", "pos").collect()]
-    assert got == [1, 1, 2, 3, 1, 4, 1, 5, 2]
+    assert got == [1, 1, 1, 2, 1, 2, 1, 3, 4, 2, 3, 3]
 
 
 def test_running_counts_across_many_buckets(spark):
@@ -50,12 +50,13 @@ def test_running_counts_across_many_buckets(spark):
 
 def test_keep_first_reduce_pairs(spark, log_lines):
     pairs = tokens.first_value_pairs(_tokens(log_lines)).collect()
-    assert len(pairs) == 9 and {r.n for r in pairs} == {1}
+    assert len(pairs) == 12 and {r.n for r in pairs} == {1}
 
 
 def test_stopword_filter(spark, log_lines):
     kept = tokens.drop_stopwords(_tokens(log_lines)).orderBy("seq", "pos")
-    assert [r.token for r in kept.collect()] == ["world", "stream", "spark", "stream"]
+    assert [r.token for r in kept.collect()] == ["rivers", "and", "hills", "rivers", "run", "run",
+                                                 "rivers", "run"]
     edge = spark.createDataFrame([("HeLLo",), ("\thello",), ("hello,",), ("",)], "token string")
     assert sorted(r.token for r in tokens.drop_stopwords(edge).collect()) == ["", "hello,"]
 
@@ -63,13 +64,14 @@ def test_stopword_filter(spark, log_lines):
 def test_prefix_relay(spark, log_lines):
     out = tokens.prefix_tokens(tokens.drop_empty(_tokens(log_lines))).orderBy("seq", "pos")
     values = [r.value for r in out.collect()]
-    assert len(values) == 9 and values[:2] == ["new: hello", "new: world"]
+    assert len(values) == 12 and values[:2] == ["new: hello", "new: rivers"]
 
 
 def test_count_windows(spark, log_lines):
     toks = _tokens(log_lines)
     two = tokens.count_windows(toks, ["token"], ["seq", "pos"], F.lit(0), 2).collect()
-    assert sorted((r.token, r.n) for r in two) == [("hello", 2), ("hello", 2), ("stream", 2)]
+    assert sorted((r.token, r.n) for r in two) == [("hello", 2), ("hello", 2), ("rivers", 2),
+                                                       ("run", 2)]
     four = tokens.count_windows(toks, ["token"], ["seq", "pos"], F.lit(0), 4).collect()
     assert [(r.token, r.n) for r in four] == [("hello", 4)]
 
@@ -80,9 +82,8 @@ def test_single_space_split_edges(spark):
     assert got == [["", "a", "", "b"], [""], [], ["a\tb\r"]]
 
 
-STUDENTS = [(1, "1001", "xiaoming", 13, "F"), (2, "1002", "xiaochen", 16, "F"),
-            (3, "1003", "xiaohuang", 13, "M"), (4, "1004", "xiaohong", 15, "M"),
-            (5, "1001", "xiaoming", 14, "M"), (6, "1002", "xiaochen", 17, "F")]
+STUDENTS = [(1, "7", "Odile", 31, "F"), (2, "8", "Bram", 24, "M"), (3, "9", "Ines", 45, "F"),
+            (4, "7", "Odile", 32, "M"), (5, "10", "Tove", 19, "F"), (6, "8", "Bram", 25, "M")]
 STUDENT_SCHEMA = "seq bigint, id string, name string, age int, gender string"
 
 
@@ -92,13 +93,13 @@ def test_three_sinks_disagree_on_first_student(spark):
     table = {r.id: r for r in records.partial_upsert(
         empty, changes, key="id", order="seq", update=["age"],
         insert_only=["name", "gender"]).collect()}
-    assert len(table) == 4 and table["1002"].age == 17
-    assert (table["1001"].name, table["1001"].age, table["1001"].gender) == ("xiaoming", 14, "F")
+    assert len(table) == 4 and table["8"].age == 25
+    assert (table["7"].name, table["7"].age, table["7"].gender) == ("Odile", 32, "F")
     latest = latest_students(changes)
     kv = {r.field: r.value for r in kv_rows(latest).collect()}
-    assert kv["1001"] == "Student(1001,xiaoming,14,M)"
+    assert kv["7"] == "Student(7,Odile,32,M)"
     docs = {r.doc_id: r.doc for r in index_rows(latest).collect()}
-    assert docs["1001"] == '{"id":"1001","name":"xiaoming","age":14,"gender":"M"}'
+    assert docs["7"] == '{"id":"7","name":"Odile","age":32,"gender":"M"}'
 
 
 def test_upsert_keeps_existing_names_and_nulls_age(spark):
@@ -115,18 +116,17 @@ def test_upsert_keeps_existing_names_and_nulls_age(spark):
 
 
 def test_gender_route_and_running_age(spark):
-    roster = [(1, "1001", "zhang san", 17, "F"), (2, "1002", "li si", 21, "M"),
-              (3, "1003", "wang wu", 16, "F"), (4, "1004", "zhao liu", 18, "M"),
-              (5, "1005", "chen qi", 22, "F"), (6, "1006", "sun ba", 20, "M"),
-              (7, "1007", "x", 5, "m"), (8, "1008", "y", 6, "X")]
+    roster = [(1, "a1", "Pia", 40, "M"), (2, "a2", "Rolf", 12, "F"), (3, "a3", "Ula", 33, "M"),
+              (4, "a4", "Sten", 27, "M"), (5, "a5", "Maj", 50, "F"), (6, "a6", "Lars", 8, "F"),
+              (7, "a7", "x", 5, "m"), (8, "a8", "y", 6, "X")]
     df = spark.createDataFrame(roster, STUDENT_SCHEMA)
     tags = {r.seq: r.tag for r in records.route_by_tag(df, records.gender_tag()).collect()}
-    assert [tags[i] for i in range(1, 9)] == ["女生", "男生", "女生", "男生", "女生", "男生",
+    assert [tags[i] for i in range(1, 9)] == ["男生", "女生", "男生", "男生", "女生", "女生",
                                               "女生", "女生"]
     sums = ordered.running(df, ["gender"], ["seq"], ordered.seq_bucket("seq", 2), how="sum",
                            value=F.col("age").cast("bigint"), out="s")
     got = {r.seq: r.s for r in sums.collect()}
-    assert [got[i] for i in range(1, 7)] == [17, 21, 33, 39, 55, 59]
+    assert [got[i] for i in range(1, 7)] == [40, 12, 73, 100, 62, 70]
 
 
 def _sensor(spark, rows):
@@ -277,12 +277,12 @@ def test_numbered_messages_each_once(spark):
 
 
 def test_json_round_trip_and_time_text(spark):
-    df = spark.createDataFrame([("1001", "xiaoming", 25)], "id string, name string, age int")
+    df = spark.createDataFrame([("44", "Greta", 61)], "id string, name string, age int")
     text = df.select(render.json_object(["id", "name", "age"]).alias("j")).first().j
-    assert text == '{"id":"1001","name":"xiaoming","age":25}'
+    assert text == '{"id":"44","name":"Greta","age":61}'
     back = df.select(render.json_object(["id", "name", "age"]).alias("j")).select(
         F.from_json("j", "id string, name string, age int").alias("r")).first().r
-    assert tuple(back) == ("1001", "xiaoming", 25)
+    assert tuple(back) == ("44", "Greta", 61)
     t = spark.range(1).select(F.date_format(F.timestamp_seconds(F.lit(0)),
                                             "yyyy-MM-dd HH:mm:ss").alias("t")).first().t
     assert t == "1970-01-01 00:00:00"
@@ -296,10 +296,10 @@ def test_line_stream_reads_text_files_once(spark):
     folder = tempfile.mkdtemp(prefix="kf-lines-")
     # Made-up log lines for the test.
     with open(f"{folder}/a.log", "w", encoding="utf-8") as f:
-        f.write("hello world hello\n\nhello stream\n")
+        f.write("rivers run\n\nhello hills\n")
     out = tempfile.mkdtemp(prefix="kf-lines-out-")
     stream = line_stream(spark, folder).select(
         "line", render.labelled("stream", F.col("line")).alias("rendered"))
     runner.finish(runner.to_files(stream, f"{out}/rows", f"{out}/ck"))
     got = sorted(r.rendered for r in spark.read.parquet(f"{out}/rows").collect())
-    assert got == ["stream> ", "stream> hello stream", "stream> hello world hello"]
+    assert got == ["stream> ", "stream> hello hills", "stream> rivers run"]

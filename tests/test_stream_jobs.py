@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.functions import json as js
 from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
 from keyflow.session import run_folder
 from keyflow.sources.tables import read_table
@@ -126,3 +127,21 @@ def test_processing_time_timers_fire_after_the_input(spark, root):
     ids = {r.id for r in quiet.collect()}
     readings = sensor_jobs.parse_sensor_lines(spark, root)
     assert ids == {r.id for r in readings.select("id").distinct().collect()}
+
+
+@pytest.mark.parametrize("name, job, batch", [
+    ("text_lines", stream_jobs.word_totals_stream, text_jobs.word_count),
+    ("sensor_lines", stream_jobs.streaming_jump_alert, sensor_jobs.sensor_jump_alert),
+    ("student_changes", stream_jobs.streaming_kv_upsert, student_jobs.student_kv_upsert)])
+def test_streams_read_tables_in_parts(spark, root, tmp_path, name, job, batch):
+    spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    want = batch(spark, root)
+    got = job(spark, str(tmp_path)).select(*want.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_trailing_text_is_no_json_object(spark):
+    rows = spark.createDataFrame([('{"value":"1"}',), ('{"value":"1"} more',), ('{"value":"1"}{}',), ("[1]",), ("",)], "t string")
+    got = [r.o for r in rows.select(js.is_object(js.parse(F.col("t"))).alias("o")).collect()]
+    assert got == [True, False, False, False, False]
