@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.staging import stage
-from keyflow.llm.token_ids import Encoder
+from keyflow.llm.token_ids import shared_encoder
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -68,7 +68,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
     names = ["doc_id", "piece", "start", "length", "ids", "part", "rank"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, ranks, rows = TaskContext.get().partitionId(), [0] * (capacity + 1), []
 
         def out() -> pa.RecordBatch:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.staging import stage
-from keyflow.llm.token_ids import Encoder
+from keyflow.llm.token_ids import shared_encoder
 from keyflow.session import ship_package
 
 # Bytes taken by each of the four numbers that a control byte describes, two bits each.
@@ -39,7 +39,7 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _encoded(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, place, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for at in range(0, len(batch), 500):

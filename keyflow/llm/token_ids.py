@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -12,6 +13,8 @@ import numpy as np
 # space to the tokenizer, though Python counts them as such.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _PIECES = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
+# The tokenizer parts letters from marks after them (but for apostrophes) before it merges anything.
+_WORD = re.compile(r"( ?[A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -34,9 +37,11 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._tokenize = self._tokenizer.model.tokenize
         vocabulary = self._tokenizer.get_vocab()
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each id's token
         self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._raw = [np.array([at], "<u4").tobytes() for at in range(len(self._bytes))]
         self._ids: dict[str, bytes] = {}
         self._kept = kept_pieces
 
@@ -44,6 +49,11 @@ class Encoder:
         found, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
+    def _merge(self, word: str) -> bytes:
+        """The ids of a word or a run of marks that the tokenizer doesn't split before its merges."""
+        known = self._ids.get(word)
+        return known or b"".join([self._raw[token.id] for token in self._tokenize(word.replace(" ", "Ġ"))])
+
     def _learn(self, pieces: list[str]) -> None:
         """Encodes pieces that begin with white space as one text, and cuts it at their ends."""
         ids = self._encode("".join(pieces))
@@ -58,12 +68,24 @@ class Encoder:
         for text in texts:
             pieces = _PIECES.findall(text or "")
             new = set(pieces).difference(self._ids)
-            joined = [piece for piece in new if piece[0].isspace() and not piece[-1].isspace()]
+            joined = []
+            for piece in new:
+                if plain := _WORD.fullmatch(piece):
+                    word, marks = plain.groups()
+                    self._ids[piece] = self._merge(word) + self._merge(marks) if marks else self._merge(word)
+                elif piece[0].isspace() and not piece[-1].isspace():
+                    joined.append(piece)
+                else:
+                    self._ids[piece] = self._encode(piece).tobytes()
             if joined:
                 self._learn(joined)
-            for piece in new.difference(joined):
-                self._ids[piece] = self._encode(piece).tobytes()
             yield b"".join(map(self._ids.__getitem__, pieces))
             if len(self._ids) > self._kept:
                 for piece in new:
                     del self._ids[piece]
+
+
+@functools.cache
+def shared_encoder(path: str) -> Encoder:
+    """This process's encoder for a tokenizer file: later tasks of a worker know the words of earlier ones."""
+    return Encoder(path)
