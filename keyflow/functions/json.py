@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LAST = "last element of the list"
+# Strings and other text up to a number, then the number. Every match starts outside strings.
+_NUMBER = r'((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -52,8 +54,11 @@ def int_field(doc: Column, name: str) -> Column:
 def field_text(text: Column, doc: Column, name: str) -> Column:
     """The field as text: a string's content, other values as their JSON text; null for JSON null.
 
-    ``doc`` is the parsed form of ``text``; the field is only read from complete objects.
+    ``doc`` is the parsed form of ``text``; the field is only read from complete objects. A number
+    stays as it is written (``1.10``): it is read from the text with its numbers in quotes.
     """
-    t = _type(doc, name)
+    t, path = _type(doc, name), f"$.{name}"
+    number = t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
     return F.when(is_object(doc) & t.isNotNull() & (t != "VOID"),
-                  F.get_json_object(text, f"$.{name}"))
+                  F.when(number, F.get_json_object(F.regexp_replace(text, _NUMBER, '$1"$2"'), path))
+                  .otherwise(F.get_json_object(text, path)))

@@ -1,14 +1,14 @@
 """Streaming jobs: each reads its table as a stream, runs to the end of the available input
 with checkpoints in the shared folder, and returns what its sink received, as a table.
 
-Every run gets a fresh folder under ``spark.checkpoint.dir`` for its checkpoint and sink.
+A job keeps its checkpoint, state and output in the folder ``run``. Given the folder of an earlier
+run, it goes on where that one ended, stopped or failed; without one it gets a fresh folder under
+``spark.checkpoint.dir``. ``trigger`` (say ``{"processingTime": "5 seconds"}``) keeps a job running
+on new input until it is stopped.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,32 +33,35 @@ def _text_tokens(stream: DataFrame) -> DataFrame:
     return toks.withColumnRenamed("token", "word")
 
 
-def _run_text_counts(stream: DataFrame, run: str) -> BatchLog:
+def _run_text_counts(stream: DataFrame, run: str, trigger: dict | None = None,
+                     kind: type[BatchLog] = BatchLog) -> BatchLog:
     """Run the streaming word count into a batch log under ``run``; return the log."""
-    log = BatchLog(f"{run}/out", "path string, line_no bigint, pos int, word string, n bigint")
+    log = kind(f"{run}/out", "path string, line_no bigint, pos int, word string, n bigint")
     state = VersionedState(f"{run}/state", "word string, total bigint")
     handler = batch_state.running_count_handler(
         log, state, key="word", order=("path", "line_no", "pos"), bucket_of=ordered.line_bucket,
         select=("path", "line_no", "pos", "word", "n"))
-    runner.finish(runner.to_batches(_text_tokens(stream), handler, f"{run}/checkpoint"))
+    runner.finish(runner.to_batches(_text_tokens(stream), handler, f"{run}/checkpoint", trigger=trigger))
     return log
 
 
 def streaming_word_count(spark: SparkSession, root: str, *,
                          max_files_per_trigger: int | None = None,
-                         folder: str | None = None) -> DataFrame:
+                         folder: str | None = None,
+                         run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Running count per word over text lines read as a stream: ``path, line_no, pos, word, n``."""
     prepare(spark)
-    run = run_folder(spark, "streaming_word_count")
+    run = run or run_folder(spark, "streaming_word_count")
     stream = stream_table(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger,
                           folder=folder)
-    log = _run_text_counts(stream, run)
+    log = _run_text_counts(stream, run, trigger)
     return log.read(spark).select("path", "line_no", "pos", "word", "n")
 
 
 def word_totals_stream(spark: SparkSession, root: str, *,
                        max_files_per_trigger: int | None = None,
-                       folder: str | None = None) -> DataFrame:
+                       folder: str | None = None,
+                       run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Word totals kept by a streaming aggregation in update mode: ``word, n``.
 
     Each micro-batch emits the words whose totals changed, with their new totals, to a batch
@@ -66,35 +69,16 @@ def word_totals_stream(spark: SparkSession, root: str, *,
     state holds one row per word and combines each batch map-side before its shuffle.
     """
     prepare(spark)
-    run = run_folder(spark, "word_totals_stream")
+    run = run or run_folder(spark, "word_totals_stream")
     stream = stream_table(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger,
                           folder=folder)
     totals = _text_tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     log = BatchLog(f"{run}/out", "word string, n bigint")
-    runner.finish(runner.to_batches(totals, log, f"{run}/checkpoint", output_mode="update"))
+    runner.finish(runner.to_batches(totals, log, f"{run}/checkpoint", output_mode="update",
+                                    trigger=trigger))
     return log.latest(spark, ["word"])
 
 
-def land_in_order(df: DataFrame, folder: str, order: list[str], parts: int) -> None:
-    """Land a table as ``parts`` files of consecutive ranges of ``order``, oldest range first.
-
-    A file stream picks up files by modification time, so the ranges are first split in one
-    job and then published one after another, each as its own file.
-    """
-    staging = f"{folder.rstrip('/')}_ranges_{uuid.uuid4().hex[:8]}"
-    (df.repartitionByRange(parts, *order)
-     .withColumn("__range", F.spark_partition_id())
-     .sortWithinPartitions(*order)
-     .write.partitionBy("__range").parquet(staging))
-    spark = df.sparkSession
-    for i in range(parts):
-        try:
-            chunk = spark.read.parquet(f"{staging}/__range={i}")
-        except AnalysisException:  # an empty range has no folder
-            continue
-        chunk.coalesce(1).sortWithinPartitions(*order).write.mode("append").parquet(folder)
-
-
 def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
     """The streaming word count stopped after part of its input and resumed from its checkpoint.
 
@@ -106,38 +90,41 @@ def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     run = run_folder(spark, "resumable_word_count")
     lines_ = read_table(spark, root, "text_lines")
-    first = lines_.agg(F.min("path")).first()[0]
-    inbox = f"{run}/inbox"
-    land_in_order(lines_.filter(F.col("path") == first), inbox, ["path", "line_no"], 1)
-    for condition in [None, F.col("path") > first]:
-        if condition is not None:
-            land_in_order(lines_.filter(condition), inbox, ["path", "line_no"], 2)
-        schema = lines_.schema
-        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-                  .parquet(inbox))
-        log = _run_text_counts(stream, run)
+    is_first = F.col("path").eqNullSafe(lines_.agg(F.min("path")).first()[0])
+    for landing in (is_first, ~is_first):
+        lines_.filter(landing).write.mode("append").parquet(f"{run}/inbox")
+        log = _run_text_counts(spark.readStream.schema(lines_.schema).parquet(f"{run}/inbox"), run)
     return log.read(spark).select("path", "line_no", "pos", "word", "n")
 
 
-def word_count_text_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Running word counts written as text lines ``(word,n)``; returns the lines read back."""
+class _CountLines(BatchLog):
+    """A batch log of text files with a line ``(word,n)`` for each count."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
+        batch.select(line.alias("line")).write.mode("overwrite").text(f"{self.folder}/batch_id={int(batch_id)}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.text(self.folder).select(F.col("value").alias("line"))
+
+
+def word_count_text_sink(spark: SparkSession, root: str, *, run: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Running word counts that the stream writes as text lines ``(word,n)``; returns the lines read back."""
     prepare(spark)
-    run = run_folder(spark, "word_count_text_sink")
-    log = _run_text_counts(stream_table(spark, root, "text_lines"), run)
-    rendered = log.read(spark).select(F.concat(F.lit("("), F.col("word"), F.lit(","),
-                                               F.col("n").cast("string"), F.lit(")")).alias("value"))
-    rendered.write.text(f"{run}/text")
-    return spark.read.text(f"{run}/text").withColumnRenamed("value", "line")
+    run = run or run_folder(spark, "word_count_text_sink")
+    return _run_text_counts(stream_table(spark, root, "text_lines"), run, trigger, _CountLines).read(spark)
 
 
-def text_file_print(spark: SparkSession, root: str) -> DataFrame:
+def text_file_print(spark: SparkSession, root: str, *, run: str | None = None,
+                    trigger: dict | None = None) -> DataFrame:
     """Each line read once as a stream with its print form ``stream> <line>``."""
     prepare(spark)
-    run = run_folder(spark, "text_file_print")
+    run = run or run_folder(spark, "text_file_print")
     stream = stream_table(spark, root, "text_lines")
     printed = stream.select("path", "line_no", "line",
                             render.labelled(TEXT_PRINT_LABEL, F.col("line")).alias("rendered"))
-    runner.finish(runner.to_files(printed, f"{run}/out", f"{run}/checkpoint"))
+    runner.finish(runner.to_files(printed, f"{run}/out", f"{run}/checkpoint", trigger=trigger))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -149,33 +136,35 @@ def _sensor_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 def _stream_jumps(spark: SparkSession, root: str, initial: float | None, job: str,
-                  max_files_per_trigger: int | None, folder: str | None) -> DataFrame:
+                  max_files_per_trigger: int | None, folder: str | None, run: str | None,
+                  trigger: dict | None) -> DataFrame:
     prepare(spark)
-    run = run_folder(spark, job)
-    raw = read_table(spark, root, "sensor_lines")
-    width = ordered.seq_bucket_width(raw, "seq")
+    run = run or run_folder(spark, job)
     readings = _sensor_stream(spark, root, max_files_per_trigger, folder)
     log = BatchLog(f"{run}/out", "seq bigint, id string, message string, temperature double, "
                                  "previous double")
     state = VersionedState(f"{run}/state", "id string, last double")
-    handler = batch_state.jump_alert_handler(log, state, width=width, initial=initial)
-    runner.finish(runner.to_batches(readings, handler, f"{run}/checkpoint"))
+    handler = batch_state.jump_alert_handler(log, state, initial=initial)
+    runner.finish(runner.to_batches(readings, handler, f"{run}/checkpoint", trigger=trigger))
     return log.read(spark).select("seq", "id", "message", "temperature", "previous")
 
 
 def streaming_jump_alert(spark: SparkSession, root: str, *,
                          max_files_per_trigger: int | None = None,
-                         folder: str | None = None) -> DataFrame:
+                         folder: str | None = None,
+                         run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Jump alerts on the sensor stream; a sensor's first reading only sets its state."""
-    return _stream_jumps(spark, root, None, "streaming_jump_alert", max_files_per_trigger, folder)
+    return _stream_jumps(spark, root, None, "streaming_jump_alert", max_files_per_trigger, folder,
+                         run, trigger)
 
 
 def streaming_jump_alert_zero(spark: SparkSession, root: str, *,
                               max_files_per_trigger: int | None = None,
-                              folder: str | None = None) -> DataFrame:
+                              folder: str | None = None,
+                              run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Jump alerts on the sensor stream with the first reading compared against 0.0."""
     return _stream_jumps(spark, root, 0.0, "streaming_jump_alert_zero", max_files_per_trigger,
-                         folder)
+                         folder, run, trigger)
 
 
 def _timer_job(spark: SparkSession, root: str, job: str, processor, schema: str,
@@ -203,19 +192,22 @@ def keyed_timer_process(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_sliding_visit_max(spark: SparkSession, root: str, *,
                                 max_files_per_trigger: int | None = None,
-                                folder: str | None = None) -> DataFrame:
+                                folder: str | None = None,
+                                run: str | None = None, trigger: dict | None = None,
+                                flush: bool = True) -> DataFrame:
     """Sliding visit maximum on the visit stream in append mode, open windows flushed at the end.
 
     Each window is emitted once, when the 1 s watermark passes its end. At the end of the input
     end-of-input markers, far in the future, land in a second source folder; the restarted
     query reads them, the watermark passes every window, and the remaining windows are emitted.
-    Markers have a null id and never reach the output.
+    Markers have a null id and never reach the output. A job that is to go on with later input
+    runs with ``flush=False``, which leaves its windows open.
     """
     prepare(spark)
-    run = run_folder(spark, "streaming_sliding_visit_max")
+    run = run or run_folder(spark, "streaming_sliding_visit_max")
     out, ck, marks = f"{run}/out", f"{run}/checkpoint", f"{run}/end_marks"
     mark_schema = "id string, count int, event_time timestamp"
-    spark.createDataFrame([], mark_schema).write.parquet(marks)
+    spark.createDataFrame([], mark_schema).write.mode("append").parquet(marks)
 
     def build() -> DataFrame:
         visits = lines.visit_rows(stream_table(spark, root, "visit_lines",
@@ -233,7 +225,9 @@ def streaming_sliding_visit_max(spark: SparkSession, root: str, *,
                 .select("id", F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "max_count"))
 
-    runner.finish(runner.to_files(build(), out, ck))
+    runner.finish(runner.to_files(build(), out, ck, trigger=trigger))
+    if not flush:
+        return spark.read.parquet(out)
     # End of input: a marker far in the future moves the watermark past every window; the
     # no-data batch that follows it emits the windows still open.
     far = ew.SECOND_US * 86_400 * 365 * 1000
@@ -258,17 +252,19 @@ def _latest_stream(changes: DataFrame) -> DataFrame:
             .select("seq", *[F.col(f"__l.{f}").alias(f) for f in FIELDS]))
 
 
-def _upsert_to_log(spark: SparkSession, job: str, updates: DataFrame, shape) -> DataFrame:
-    run = run_folder(spark, job)
+def _upsert_to_log(spark: SparkSession, job: str, updates: DataFrame, shape, run: str | None,
+                   trigger: dict | None) -> BatchLog:
+    run = run or run_folder(spark, job)
     log = BatchLog(f"{run}/store")
     runner.finish(runner.to_batches(updates, lambda b, i: log.write(shape(b), i),
-                                    f"{run}/checkpoint", output_mode="update"))
+                                    f"{run}/checkpoint", output_mode="update", trigger=trigger))
     return log
 
 
 def streaming_kv_upsert(spark: SparkSession, root: str, *,
                         max_files_per_trigger: int | None = None,
-                        folder: str | None = None) -> DataFrame:
+                        folder: str | None = None,
+                        run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Keeps hash ``student`` current from the change stream; the highest seq per id wins."""
     prepare(spark)
     updates = _latest_stream(_student_stream(spark, root, max_files_per_trigger, folder))
@@ -277,13 +273,14 @@ def streaming_kv_upsert(spark: SparkSession, root: str, *,
         return b.select(F.lit(KV_HASH).alias("hash"), F.col("id").alias("field"),
                         render.student_text().alias("value"), "seq")
 
-    log = _upsert_to_log(spark, "streaming_kv_upsert", updates, shape)
+    log = _upsert_to_log(spark, "streaming_kv_upsert", updates, shape, run, trigger)
     return log.latest(spark, ["hash", "field"], order="seq").drop("seq")
 
 
 def streaming_index_upsert(spark: SparkSession, root: str, *,
                            max_files_per_trigger: int | None = None,
-                           folder: str | None = None) -> DataFrame:
+                           folder: str | None = None,
+                           run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Keeps index ``student_test`` current from the change stream; the highest seq per id wins."""
     prepare(spark)
     updates = _latest_stream(_student_stream(spark, root, max_files_per_trigger, folder))
@@ -292,13 +289,14 @@ def streaming_index_upsert(spark: SparkSession, root: str, *,
         return b.select(F.lit(SEARCH_INDEX).alias("index"), F.col("id").alias("doc_id"),
                         render.json_object(FIELDS).alias("doc"), "seq")
 
-    log = _upsert_to_log(spark, "streaming_index_upsert", updates, shape)
+    log = _upsert_to_log(spark, "streaming_index_upsert", updates, shape, run, trigger)
     return log.latest(spark, ["index", "doc_id"], order="seq").drop("seq")
 
 
 def streaming_student_upsert(spark: SparkSession, root: str, *,
                              max_files_per_trigger: int | None = None,
-                             folder: str | None = None) -> DataFrame:
+                             folder: str | None = None,
+                             run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Applies the change stream to ``student_table`` with the partial upsert, batch by batch.
 
     Streaming state keeps, per id, the age of its highest-seq change and the name and gender of
@@ -311,7 +309,7 @@ def streaming_student_upsert(spark: SparkSession, root: str, *,
     updates = changes.groupBy("id").agg(
         F.max_by("age", "seq").alias("age"), F.min_by("name", "seq").alias("name"),
         F.min_by("gender", "seq").alias("gender"), F.max("seq").alias("seq"))
-    log = _upsert_to_log(spark, "streaming_student_upsert", updates, lambda b: b)
+    log = _upsert_to_log(spark, "streaming_student_upsert", updates, lambda b: b, run, trigger)
     newest = log.latest(spark, ["id"], order="seq").withColumn("__changed", F.lit(True))
     target = read_table(spark, root, "student_table").withColumn("__present", F.lit(True))
     j = target.alias("t").join(newest.alias("c"), "id", "full_outer")
@@ -330,25 +328,27 @@ def _topic_stream(spark: SparkSession, root: str, topic: str, folder: str | None
     return msgs.dropDuplicates(list(topics.POSITION))
 
 
-def topic_append_once(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
+def topic_append_once(spark: SparkSession, root: str, *, folder: str | None = None,
+                      run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Ledger payloads delivered to a table once each, with an insert time: ``value, insert_time``.
 
     Replayed deliveries are removed by source position in streaming state; each micro-batch is
     published as one batch of the target, and a replayed batch replaces its own attempt.
     """
     prepare(spark)
-    run = run_folder(spark, "topic_append_once")
+    run = run or run_folder(spark, "topic_append_once")
     msgs = topics.decoded(_topic_stream(spark, root, "ledger_in", folder))
     rows = msgs.select("partition", "offset", "value",
                        F.current_timestamp().alias("insert_time"))
     log = BatchLog(f"{run}/table", "partition int, offset bigint, value string, "
                                    "insert_time timestamp")
-    runner.finish(runner.to_batches(rows, log, f"{run}/checkpoint"))
+    runner.finish(runner.to_batches(rows, log, f"{run}/checkpoint", trigger=trigger))
     return log.read(spark).select("value", "insert_time")
 
 
 def topic_json_relay(spark: SparkSession, root: str, *, folder: str | None = None,
-                     target_topic: str = "roster_json_relay") -> DataFrame:
+                     target_topic: str = "roster_json_relay", run: str | None = None,
+                     trigger: dict | None = None) -> DataFrame:
     """Roster messages relayed once each to another topic: ``partition, offset, key, value``.
 
     The relay keeps the source position with every record; the output topic here is a folder of
@@ -357,9 +357,9 @@ def topic_json_relay(spark: SparkSession, root: str, *, folder: str | None = Non
     from keyflow.sinks.stores import check_relay_topics
     check_relay_topics("roster_json", target_topic)
     prepare(spark)
-    run = run_folder(spark, "topic_json_relay")
+    run = run or run_folder(spark, "topic_json_relay")
     msgs = topics.decoded(_topic_stream(spark, root, "roster_json", folder), key=True)
     out = msgs.select("partition", "offset", "key", "value", F.lit(target_topic).alias("topic"))
-    runner.finish(runner.to_files(out, f"{run}/{target_topic}", f"{run}/checkpoint"))
+    runner.finish(runner.to_files(out, f"{run}/{target_topic}", f"{run}/checkpoint", trigger=trigger))
     return spark.read.parquet(f"{run}/{target_topic}").select("partition", "offset", "key",
                                                               "value")

@@ -62,6 +62,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON allows repeated keys
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != DEFAULT_CONF[
             "spark.sql.streaming.stateStore.providerClass"]:
         try:

@@ -28,8 +28,9 @@ class Slice(InputPartition):
 
 
 def _files(path: str) -> list[str]:
+    """The files by age: a stream's offsets count slices, so new files have to come last."""
     if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "*.parquet")))
+        return sorted(glob.glob(os.path.join(path, "*.parquet")), key=lambda f: (os.stat(f).st_mtime_ns, f))
     return [path]
 
 

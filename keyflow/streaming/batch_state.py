@@ -69,8 +69,8 @@ def running_count_handler(out: BatchLog, state: VersionedState, *, key: str,
     return handle
 
 
-def jump_alert_handler(out: BatchLog, state: VersionedState, *, width: int,
-                       initial: float | None) -> Callable[[DataFrame, int], None]:
+def jump_alert_handler(out: BatchLog, state: VersionedState, *, initial: float | None
+                       ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler for jump alerts over sensor readings, seeded with each sensor's
     last temperature from earlier batches. ``state`` holds ``id, last``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -81,6 +81,7 @@ def jump_alert_handler(out: BatchLog, state: VersionedState, *, width: int,
         rows = (batch.select("seq", "id", "temperature", F.lit(False).alias("__seed"))
                 .unionByName(seeds)).persist()
         try:
+            width = ordered.seq_bucket_width(rows.filter(~F.col("__seed")), "seq")
             bucket = ordered.seq_bucket("seq", width)
             found = alerts.jump_alerts(rows, bucket, initial=initial).filter(~F.col("__seed"))
             out.write(found.select("seq", "id", "message", "temperature", "previous"), batch_id)

@@ -1,12 +1,15 @@
 """Streaming jobs against their batch forms, in one micro-batch and in several."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
 from keyflow.session import run_folder
 from keyflow.sources.tables import read_table
+from keyflow.streaming.batch_state import VersionedState
 from tests.conftest import rows_of_spark
 
 
@@ -19,8 +22,14 @@ def same(a, b):
 
 
 def parts(spark, root, table, order, n=4):
+    """A folder with n files of consecutive ranges of the table, the oldest range first."""
     folder = run_folder(spark, f"parts-{table}")
-    stream_jobs.land_in_order(read_table(spark, root, table), folder, order, n)
+    rows = read_table(spark, root, table)
+    part = F.ntile(n).over(Window.orderBy(*order))
+    ranges = rows.withColumn("part", part).persist()
+    for i in range(n):
+        ranges.filter(F.col("part") == i + 1).drop("part").coalesce(1).write.mode("append").parquet(folder)
+    ranges.unpersist()
     return folder
 
 
@@ -145,3 +154,41 @@ def test_trailing_text_is_no_json_object(spark):
     rows = spark.createDataFrame([('{"value":"1"}',), ('{"value":"1"} more',), ('{"value":"1"}{}',), ("[1]",), ("",)], "t string")
     got = [r.o for r in rows.select(js.is_object(js.parse(F.col("t"))).alias("o")).collect()]
     assert got == [True, False, False, False, False]
+
+
+@pytest.mark.parametrize("table, order, job, batch", [
+    ("text_lines", ["path", "line_no"], stream_jobs.streaming_word_count, text_jobs.running_word_count),
+    ("sensor_lines", ["seq"], stream_jobs.streaming_jump_alert, sensor_jobs.sensor_jump_alert)])
+def test_failed_job_resumes_without_loss_or_repeats(spark, root, monkeypatch, table, order, job, batch):
+    folder, run = parts(spark, root, table, order), run_folder(spark, "resumed")
+    write = VersionedState.write
+
+    def fail_in_third_batch(self, state, batch_id):
+        if batch_id == 2:
+            raise OSError("lost after the output was written, before the state was")
+        write(self, state, batch_id)
+
+    monkeypatch.setattr(VersionedState, "write", fail_in_third_batch)
+    with pytest.raises(StreamingQueryException):
+        job(spark, root, folder=folder, max_files_per_trigger=1, run=run)
+    monkeypatch.undo()
+    want = batch(spark, root)
+    same(job(spark, root, folder=folder, max_files_per_trigger=1, run=run), want)
+    same(job(spark, root, folder=folder, max_files_per_trigger=1, run=run), want)
+
+
+def test_upserts_go_on_with_later_changes(spark, root):
+    folder, run = run_folder(spark, "changes"), run_folder(spark, "resumed")
+    changes = read_table(spark, root, "student_changes")
+    for rest in (1, 0):  # higher seqs may come first
+        changes.filter(F.col("seq") % 2 == rest).write.mode("append").parquet(folder)
+        got = stream_jobs.streaming_student_upsert(spark, root, folder=folder, run=run)
+    same(got, student_jobs.student_partial_upsert(spark, root))
+
+
+def test_numbers_keep_their_text(spark):
+    texts = ['{"value":1.10}', '{"value": 1e3 }', '{"a":"x\\"value\\":2","b":{"value":7.0},"value":-0.50}', '{"value":"1.10"}',
+             '{"value":[1.5,"a"]}', '{"value":{"n":1}}', '{"value":null}', '{"value":true}', '{"value":12345678901234567890123}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in rows.orderBy("i").select(js.field_text(F.col("t"), js.parse(F.col("t")), "value").alias("v")).collect()]
+    assert got == ["1.10", "1e3", "-0.50", "1.10", '[1.5,"a"]', '{"n":1}', None, "true", "12345678901234567890123"]
