@@ -21,7 +21,7 @@ from keyflow.llm.repeats import remove_repeats
 from keyflow.llm.sharding import interleave_shards
 from keyflow.llm.simhash import near_copies
 from keyflow.llm.token_files import pack_numbers, read_token_files, unpack_numbers, write_token_files
-from keyflow.llm.token_ids import tokenizer_path
+from keyflow.llm.token_ids import Encoder, tokenizer_path
 from keyflow.llm.top_k import top_k
 from keyflow.session import run_folder
 
@@ -59,6 +59,18 @@ def test_numbers_round_trip():
         assert unpack_numbers(control, data, count).tolist() == numbers[:count].tolist()
 
 
+def test_encoder_gives_the_ids_of_whole_texts():
+    rng = random.Random(5)
+    parts = ["a", "The", "é", "²", "Ⅷ", "'", "'s", " ", "  ", "\n", "\x1c", "\x85", "\u2003", ".", "-", "_", "{", "~", "7", "漢", "\u0301",
+             "<|endoftext|>", "Ġ", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
+    plain = Tokenizer.from_file(tokenizer_path())
+    plain.encode_special_tokens = True
+    want = [np.array(found.ids, "<u4").tobytes() for found in plain.encode_batch(texts, add_special_tokens=False)]
+    for kept in (10, 500_000):
+        assert list(Encoder(tokenizer_path(), kept).encode(texts)) == want
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs):
     path = run_folder(spark, "test-token-files")
     write_token_files(docs, path, tokenizer_path(), block_tokens=500)
