@@ -72,7 +72,8 @@ def _chain_deadlines(key: str, interval: int):
     """Fold each (key, segment) run of rise clocks into the deadlines it arms, in one pass.
 
     Input is sorted by key, segment and order within each partition; a run may span Arrow
-    batches, so the pending deadline is carried across them. A rise arms ``clock + interval``
+    batches, so the pending deadline is carried across them. A row marked as armed holds a deadline
+    left by earlier readings. A rise arms ``clock + interval``
     when nothing is pending; a rise at or after the pending deadline first fires it. The last
     deadline of a run is flagged, since a later fall may cancel it.
     """
@@ -81,15 +82,16 @@ def _chain_deadlines(key: str, interval: int):
         due = None
         for pdf in batches:
             ks, ss, cs = pdf[key].tolist(), pdf["__seg"].tolist(), pdf["__clock"].tolist()
+            armed = pdf["__armed"].tolist()
             out_k, out_s, out_d, out_last = [], [], [], []
-            for k, s, c in zip(ks, ss, cs):
+            for k, s, c, a in zip(ks, ss, cs, armed):
                 if cur is None or cur[0] != k or cur[1] != s:
                     if due is not None:
                         out_k.append(cur[0]); out_s.append(cur[1])
                         out_d.append(due); out_last.append(True)
                     cur, due = (k, s), None
                 if due is None:
-                    due = c + interval
+                    due = c if a else c + interval
                 elif c >= due:
                     out_k.append(k); out_s.append(s); out_d.append(due); out_last.append(False)
                     due = c + interval
@@ -104,13 +106,14 @@ def _chain_deadlines(key: str, interval: int):
 
 def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: int, *,
                 key: str = "id", value: str = "temperature",
-                order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Deadlines fired by the rise timer, per key: ``key, fired`` in the units of ``clock``.
+                order: Sequence[str] = ("seq",), armed: Column | None = None) -> DataFrame:
+    """Deadlines fired by the rise timer, per key: ``key, fired, at_end`` in the units of ``clock``.
 
     Per key the clock is the running maximum of ``clock``. A rise (higher than the previous
     reading) arms ``clock + interval`` if nothing is pending; a first reading or a fall cancels;
     a pending deadline fires at the first reading whose clock reaches it, and deadlines still
-    pending at the end fire.
+    pending at the end fire, marked ``at_end``. To go on from earlier readings, put a row with each
+    key's last value and clock first, with the deadline then pending (or null) in ``armed``.
 
     Plan: one bucketed scan gives the clock and previous reading; its result is checkpointed,
     and a second scan on the same partitioning numbers the segments that falls start. Only the
@@ -118,7 +121,8 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     last deadline survives only if it is due no later than the clock of the next segment's
     first reading.
     """
-    p = ordered.prepare(readings.withColumn("__c", clock), [key], bucket)
+    p = ordered.prepare(readings.withColumns(
+        {"__c": clock, "__due": F.lit(None).cast("bigint") if armed is None else armed}), [key], bucket)
     p = ordered.scan(p, order, [Spec("max", "__clock", "__c"),
                                 Spec("previous", "__prev", value, has_out="__has")])
     rise = F.col("__has") & greater(F.col(value), F.col("__prev"))
@@ -131,7 +135,9 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     p = ordered.scan(p, order, [Spec("sum", "__seg", F.col("__fall").cast("bigint"))])
     p = ordered.finish(p)
     key_type = readings.schema[key].dataType.simpleString()
-    rises = (p.filter("__rise").select(key, "__seg", *order, "__clock")
+    rises = (p.filter("__rise OR __due IS NOT NULL")
+             .select(key, "__seg", *order, F.coalesce("__due", "__clock").alias("__clock"),
+                     F.col("__due").isNotNull().alias("__armed"))
              .repartition(key, "__seg")
              .sortWithinPartitions(key, "__seg", *order))
     deadlines = rises.mapInPandas(
@@ -142,7 +148,8 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     kept = (deadlines.join(starts, [key, "__seg"], "left")
             .filter(~F.col("__last") | F.col("__next").isNull()
                     | (F.col("__due") <= F.col("__next"))))
-    return kept.select(key, F.col("__due").alias("fired"))
+    return kept.select(key, F.col("__due").alias("fired"),
+                       (F.col("__last") & F.col("__next").isNull()).alias("at_end"))
 
 
 def rise_message(key: Column, fired_ms: Column) -> Column:

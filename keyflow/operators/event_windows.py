@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from keyflow.operators import ordered
 from keyflow.operators.ordered import Spec
@@ -26,19 +27,20 @@ MILLISECOND_US = 1_000
 def with_watermark(rows: DataFrame, bucket: Column, *, delay_us: int,
                    event_time: str = "event_time", order: Sequence[str] = ("seq",),
                    marker: Column | None = None, start_at_zero: bool = False,
-                   out: str = "watermark") -> DataFrame:
+                   seen_before_us: int | None = None, out: str = "watermark") -> DataFrame:
     """Add ``out``: the watermark in force when each row arrives, as a timestamp.
 
     The watermark is the largest event time among earlier rows minus ``delay_us``; it is null
     for the first row (nothing is late then). With ``marker`` only rows where it holds advance
     it. With ``start_at_zero`` the tracked maximum starts at the epoch, so the first row sees
-    ``epoch - delay``, as a periodic assigner whose maximum starts at 0 does.
+    ``epoch - delay``, as a periodic assigner whose maximum starts at 0 does. ``seen_before_us`` is
+    the largest event time of rows that came before all of ``rows``.
     """
     et = F.unix_micros(F.col(event_time))
     advancing = et if marker is None else F.when(marker, et)
     d = ordered.prepare(rows, [], bucket)
     d = ordered.finish(ordered.scan(d, order, [Spec("max", "__wm_max", advancing, exclusive=True)]))
-    seen = F.col("__wm_max")
+    seen = F.greatest(F.col("__wm_max"), F.lit(seen_before_us).cast("bigint"))
     if start_at_zero:
         seen = F.greatest(F.coalesce(seen, F.lit(0)), F.lit(0))
     return d.withColumn(out, F.timestamp_micros(seen - F.lit(delay_us))).drop("__wm_max")
@@ -73,3 +75,33 @@ def window_max(windowed: DataFrame, key: str = "id", value: str = "count",
     """Largest ``value`` per (key, window): one grouped aggregate, combined map-side."""
     return (windowed.groupBy(key, "window_start", "window_end")
             .agg(F.max(value).alias(out)))
+
+
+SESSION_FIELDS = ("session_start", "session_end", "visits", "total_count")
+
+
+def _join_near(parts: DataFrame, keys: Sequence[str], idle_us: int) -> DataFrame:
+    """Join parts of sessions that follow each other within ``idle_us``, separately per ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("session_start")
+    gap = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(w))
+    return (parts.withColumn("__opens", F.coalesce(gap > idle_us, F.lit(True)).cast("bigint"))
+            .withColumn("__session", F.sum("__opens").over(w))
+            .groupBy(*keys, "__session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("visits").alias("visits"), F.sum("total_count").alias("total_count")))
+
+
+def sessions(rows: DataFrame, idle_us: int, *, key: str = "id", event_time: str = "event_time",
+             value: str = "count", span_s: int = 1 << 18) -> DataFrame:
+    """Sessions per key that end after more than ``idle_us`` without a row: ``key`` and ``SESSION_FIELDS``.
+
+    Rows of one time are added up before the first shuffle. Sessions are then formed within spans
+    of ``span_s`` seconds, so that a busy key is spread over many tasks, and joined across spans.
+    One task sees all sessions of a key at most, which lie more than ``idle_us`` apart, never its rows.
+    """
+    parts = (rows.groupBy(key, F.col(event_time).alias("session_start"))
+             .agg(F.count(F.lit(1)).alias("visits"), F.sum(F.col(value).cast("bigint")).alias("total_count"))
+             .withColumn("session_end", F.col("session_start"))
+             .withColumn("__span", F.floor(F.unix_seconds("session_start") / span_s)))
+    within = _join_near(parts, [key, "__span"], idle_us)
+    return _join_near(within, [key], idle_us).select(key, *SESSION_FIELDS)

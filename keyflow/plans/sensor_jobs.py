@@ -81,17 +81,25 @@ def sensor_rise_alert(spark: SparkSession, root: str) -> DataFrame:
                         alerts.rise_message(F.col("id"), fired_ms).alias("message"))
 
 
-def sensor_rise_alert_event_clock(spark: SparkSession, root: str) -> DataFrame:
-    """Rise alerts replayed with event time (seconds, in ms) as the clock: ``id, fired_ms, message``."""
-    readings, bucket = _readings(spark, root)
-    # Seconds that don't fit the clock in milliseconds name no time; such readings are left out.
+def on_event_clock(readings: DataFrame) -> DataFrame:
+    """Readings with ``clock``, their seconds in ms; those that name no time on this clock are left out."""
     clock = F.try_multiply(F.col("seconds"), F.lit(1000))
     fits = F.try_add(clock, F.lit(RISE_INTERVAL_MS)).isNotNull()
-    fired = alerts.rise_alerts(readings.where(fits), bucket, clock, RISE_INTERVAL_MS)
+    return readings.where(fits).withColumn("clock", clock)
+
+
+def rise_rows(fired: DataFrame) -> DataFrame:
+    """Alert rows ``id, fired_ms, message`` of deadlines on a clock in ms."""
     return fired.select("id", F.col("fired").alias("fired_ms"),
                         alerts.rise_message(F.col("id"), F.col("fired")).alias("message"))
 
 
+def sensor_rise_alert_event_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Rise alerts replayed with event time (seconds, in ms) as the clock: ``id, fired_ms, message``."""
+    readings, bucket = _readings(spark, root)
+    return rise_rows(alerts.rise_alerts(on_event_clock(readings), bucket, F.col("clock"), RISE_INTERVAL_MS))
+
+
 # DuckDB statements over the same tables that state the results above.
 _SPLIT_SPACE = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
                 "ELSE string_split(rtrim(line, ' '), ' ') END")

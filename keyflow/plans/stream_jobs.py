@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import render
 from keyflow.operators import event_windows as ew
-from keyflow.operators import lines, ordered, tokens
+from keyflow.operators import lines, ordered, records, tokens
+from keyflow.plans import sensor_jobs, topic_jobs, visit_jobs
 from keyflow.plans.student_jobs import FIELDS, KV_HASH, SEARCH_INDEX
 from keyflow.session import prepare, run_folder
 from keyflow.sinks.batch_log import BatchLog
@@ -167,6 +168,27 @@ def streaming_jump_alert_zero(spark: SparkSession, root: str, *,
                          folder, run, trigger)
 
 
+def sensor_rise_alert_replay_stream(spark: SparkSession, root: str, *,
+                                    max_files_per_trigger: int | None = None,
+                                    folder: str | None = None,
+                                    run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Rise alerts on the sensor stream with event time as the clock: ``id, fired_ms, message``.
+
+    Each batch goes on from the last temperatures, clocks and pending deadlines that the one before
+    it left. The result ends with the deadlines still pending; later input may yet cancel those, so
+    they stay in the state and aren't written as fired.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "sensor_rise_alert_replay_stream")
+    readings = sensor_jobs.on_event_clock(_sensor_stream(spark, root, max_files_per_trigger, folder))
+    log = BatchLog(f"{run}/out", "id string, fired bigint")
+    state = VersionedState(f"{run}/state", "id string, last double, clock bigint, due bigint")
+    handler = batch_state.rise_alert_handler(log, state, sensor_jobs.RISE_INTERVAL_MS)
+    runner.finish(runner.to_batches(readings, handler, f"{run}/checkpoint", trigger=trigger))
+    pending = state.last(spark).filter("due IS NOT NULL").select("id", F.col("due").alias("fired"))
+    return sensor_jobs.rise_rows(log.read(spark).select("id", "fired").unionByName(pending))
+
+
 def _timer_job(spark: SparkSession, root: str, job: str, processor, schema: str,
                linger_s: float) -> DataFrame:
     prepare(spark)
@@ -238,6 +260,34 @@ def streaming_sliding_visit_max(spark: SparkSession, root: str, *,
     return spark.read.parquet(out)
 
 
+def late_visit_side_stream(spark: SparkSession, root: str, *,
+                           max_files_per_trigger: int | None = None,
+                           folder: str | None = None,
+                           run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The (row, window) pairs that the sliding maximum on the visit stream leaves out as late.
+
+    The stream writes them to a side table, ``late`` in the run's folder, and the maxima of the
+    same run to ``windows``, which :func:`visit_maxima` reads. Every pair is in one of the two.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "late_visit_side_stream")
+    visits = lines.visit_rows(stream_table(spark, root, "visit_lines", folder=folder,
+                                           max_files_per_trigger=max_files_per_trigger))
+    late = BatchLog(f"{run}/late", "seq bigint, id string, count int, event_time timestamp, "
+                                   "watermark timestamp, window_start timestamp")
+    handler = batch_state.sliding_max_handler(
+        BatchLog(f"{run}/windows"), late, VersionedState(f"{run}/state", "latest bigint"),
+        size_us=visit_jobs.WINDOW_US, slide_us=visit_jobs.SLIDE_US, delay_us=visit_jobs.BOUNDED_DELAY_US)
+    runner.finish(runner.to_batches(visits, handler, f"{run}/checkpoint", trigger=trigger))
+    return late.read(spark).drop("batch_id")
+
+
+def visit_maxima(spark: SparkSession, run: str) -> DataFrame:
+    """The window maxima so far of a run of :func:`late_visit_side_stream`."""
+    log = BatchLog(f"{run}/windows", "id string, window_start timestamp, window_end timestamp, max_count int")
+    return ew.window_max(log.read(spark), value="max_count")
+
+
 def _student_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None,
                     folder: str | None) -> DataFrame:
     return (stream_table(spark, root, "student_changes",
@@ -322,6 +372,34 @@ def streaming_student_upsert(spark: SparkSession, root: str, *,
         F.when(present, F.col("t.gender")).otherwise(F.col("c.gender")).alias("gender"))
 
 
+def roster_topic_upsert(spark: SparkSession, root: str, *,
+                        max_files_per_trigger: int | None = None,
+                        folder: str | None = None,
+                        run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """``student_table`` kept current from the roster topic: known ids take the age, new ids are inserted.
+
+    The stream sorts messages into ``roster/usable=true`` and, for those without an id or an age,
+    the quarantine ``roster/usable=false`` with the payload. The table is then merged from the
+    usable ones, first to last by offset, and written to ``student_table`` in the run's folder. A
+    message delivered again changes nothing, as its place among the others is the same.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "roster_topic_upsert")
+    msgs = (stream_table(spark, root, "topic_messages", max_files_per_trigger=max_files_per_trigger, folder=folder)
+            .filter((F.col("topic") == topic_jobs.ROSTER) & F.col("value").isNotNull()))
+    usable = F.col("valid") & F.col("id").isNotNull() & F.col("age").isNotNull()
+    sorted_ = topic_jobs.roster_records(msgs, keep=("value",)).withColumn("usable", usable)
+    schema = sorted_.schema
+    runner.finish(runner.to_files(sorted_.withColumn("value", F.when(~F.col("usable"), F.col("value"))),
+                                  f"{run}/roster", f"{run}/checkpoint", trigger=trigger, partition_by=["usable"]))
+    changes = (spark.read.schema(schema).parquet(f"{run}/roster").filter("usable")
+               .select("id", "name", "age", "gender", F.struct("offset", "partition").alias("place")))
+    merged = records.partial_upsert(read_table(spark, root, "student_table"), changes, key="id", order="place",
+                                    update=["age"], insert_only=["name", "gender"])
+    merged.write.mode("overwrite").parquet(f"{run}/student_table")
+    return spark.read.parquet(f"{run}/student_table")
+
+
 def _topic_stream(spark: SparkSession, root: str, topic: str, folder: str | None) -> DataFrame:
     msgs = stream_table(spark, root, "topic_messages", folder=folder)
     msgs = msgs.filter((F.col("topic") == topic) & F.col("value").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import ordered, tokens
 from keyflow.session import prepare
+from keyflow.sources.streams import text_lines
 from keyflow.sources.tables import read_table
 
 LINE_KEYS = ("path", "line_no")
@@ -33,6 +34,11 @@ def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     return tokens.count_words(toks)
 
 
+def count_words_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch word count of all text files below ``folder``: ``word, n``."""
+    return tokens.count_words(tokens.tokens_single_space(text_lines(spark, folder), "line"))
+
+
 def stopword_token_filter(spark: SparkSession, root: str) -> DataFrame:
     """Single-space tokens except those equal to ``hello`` after trimming, ignoring case."""
     toks = tokens.tokens_single_space(_lines(spark, root), "line", keep=LINE_KEYS)

@@ -70,11 +70,12 @@ def ledger_value_extract(spark: SparkSession, root: str) -> DataFrame:
                        js.field_text(F.col("value"), doc, "value").alias("extracted"))
 
 
-def roster_json_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Roster messages decoded into typed student rows, with a ``valid`` flag for the payload."""
-    msgs = topics.decoded(topics.distinct_messages(_messages(spark, root), ROSTER,
-                                                   require_value=True), key=True)
-    d = (msgs.withColumn("__k", js.parse(F.col("key")))
+def roster_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed student fields of roster messages, a table or a stream, with a ``valid`` flag for the payload.
+
+    ``keep`` names columns to keep besides, as decoded text.
+    """
+    d = (topics.decoded(messages, key=True).withColumn("__k", js.parse(F.col("key")))
          .withColumn("__v", js.parse(F.col("value"))))
     valid = js.is_object(F.col("__v"))
     key_id = F.when(js.is_object(F.col("__k")), js.string_field(F.col("__k"), "id"))
@@ -83,7 +84,12 @@ def roster_json_decode(spark: SparkSession, root: str) -> DataFrame:
                     F.when(valid, js.string_field(v, "id")).alias("id"),
                     F.when(valid, js.string_field(v, "name")).alias("name"),
                     F.when(valid, js.int_field(v, "age")).alias("age"),
-                    F.when(valid, js.string_field(v, "gender")).alias("gender"))
+                    F.when(valid, js.string_field(v, "gender")).alias("gender"), *keep)
+
+
+def roster_json_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Roster messages decoded into typed student rows, with a ``valid`` flag for the payload."""
+    return roster_records(topics.distinct_messages(_messages(spark, root), ROSTER, require_value=True))
 
 
 def stamp_ingest_time(spark: SparkSession, root: str) -> DataFrame:

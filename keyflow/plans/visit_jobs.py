@@ -17,6 +17,7 @@ WINDOW_US = 15 * ew.SECOND_US
 SLIDE_US = 5 * ew.SECOND_US
 BOUNDED_DELAY_US = 1 * ew.SECOND_US
 PERIODIC_DELAY_US = 60 * ew.SECOND_US
+SESSION_IDLE_US = 30 * 60 * ew.SECOND_US
 MARKER_ID = "1"
 WINDOW_COLUMNS = ("id", "window_start", "window_end", "max_count")
 
@@ -113,6 +114,11 @@ def visit_count_windows(spark: SparkSession, root: str) -> DataFrame:
     return wins.select("id", "win", "count_sum")
 
 
+def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's sessions, which end after 30 idle minutes: start, end, visits and their total count."""
+    return ew.sessions(lines.visit_rows(_raw(spark, root)), SESSION_IDLE_US)
+
+
 # DuckDB statements over the same tables that state the results above.
 _SPLIT_SPACE = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
                 "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -187,6 +193,16 @@ SELECT id, win::BIGINT AS win, sum(count)::BIGINT AS count_sum FROM o GROUP BY i
 HAVING count(*) = 4
 """
 
+VISIT_SESSIONS_SQL = _PARSED + """,
+gaps AS (SELECT *, coalesce(event_time - lag(event_time) OVER o > INTERVAL 30 MINUTE, true) AS opens
+         FROM rows WINDOW o AS (PARTITION BY id ORDER BY event_time, seq)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY event_time, seq ROWS UNBOUNDED PRECEDING) AS n
+             FROM gaps)
+SELECT id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS visits,
+       sum(count)::BIGINT AS total_count
+FROM numbered GROUP BY id, n
+"""
+
 
 def write_sliding_visit_max(spark: SparkSession, root: str, result_path: str,
                             late_path: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, ordered
+from keyflow.operators import event_windows as ew
 from keyflow.sinks.batch_log import BatchLog
 
 LONG_MIN = -(1 << 63)
@@ -36,6 +37,12 @@ class VersionedState:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={int(batch_id) - 1}")
 
+    def last(self, spark: SparkSession) -> DataFrame:
+        """The newest state; empty before the first batch."""
+        versions = BatchLog(self.folder, self.schema).read(spark)
+        newest = versions.agg(F.max("batch_id")).first()[0]
+        return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+
     def write(self, state: DataFrame, batch_id: int) -> None:
         state.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
 
@@ -91,3 +98,56 @@ def jump_alert_handler(out: BatchLog, state: VersionedState, *, initial: float |
             rows.unpersist()
 
     return handle
+
+
+def rise_alert_handler(out: BatchLog, state: VersionedState, interval: int) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler for rise alerts over readings ``seq, id, temperature, clock``.
+
+    ``state`` holds ``id, last, clock, due``: each sensor's last temperature, its clock, and the
+    deadline it has pending, or null.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        none = F.lit(None).cast("bigint")
+        seeds = state.before(batch.sparkSession, batch_id).select(
+            F.lit(LONG_MIN).cast("bigint").alias("seq"), "id", F.col("last").alias("temperature"), "clock", "due")
+        new = batch.select("seq", "id", "temperature", "clock", none.alias("due"))
+        rows = new.unionByName(seeds).persist()
+        try:
+            bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(rows.filter(F.col("seq") > LONG_MIN), "seq"))
+            fired = alerts.rise_alerts(rows, bucket, F.col("clock"), interval, armed=F.col("due")).persist()
+            out.write(fired.filter("NOT at_end").select("id", "fired"), batch_id)
+            last = rows.groupBy("id").agg(F.max_by("temperature", "seq").alias("last"), F.max("clock").alias("clock"))
+            due = fired.filter("at_end").select("id", F.col("fired").alias("due"))
+            state.write(last.join(due, "id", "left"), batch_id)
+            fired.unpersist()
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
+def sliding_max_handler(out: BatchLog, late: BatchLog, state: VersionedState, *, size_us: int, slide_us: int,
+                        delay_us: int) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that gives each (row, window) pair to the window's maximum or to ``late``.
+
+    A row's watermark follows from all rows before it; ``state`` holds ``latest``, the largest event
+    time of earlier batches in microseconds. ``out`` gets each batch's maxima: the maximum of a
+    window is the largest of its rows there.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = state.before(batch.sparkSession, batch_id).agg(F.max("latest")).first()[0]
+        batch = batch.persist()
+        try:
+            bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(batch, "seq"))
+            rows = ew.with_watermark(batch, bucket, delay_us=delay_us, seen_before_us=before)
+            windowed = ew.assign_windows(rows, size_us, slide_us).persist()
+            out.write(ew.window_max(windowed.filter(ew.joins_window())), batch_id)
+            late.write(windowed.filter(~ew.joins_window())
+                       .select("seq", "id", "count", "event_time", "watermark", "window_start"), batch_id)
+            state.write(batch.agg(F.greatest(F.max(F.unix_micros("event_time")),
+                                             F.lit(before).cast("bigint")).alias("latest")), batch_id)
+            windowed.unpersist()
+        finally:
+            batch.unpersist()
+
+    return handle

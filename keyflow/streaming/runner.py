@@ -8,7 +8,7 @@ continues where it left off. Live jobs pass their own trigger (e.g. every 5 seco
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,10 @@ def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter
 
 
 def to_files(stream: DataFrame, out: str, checkpoint: str, *, fmt: str = "parquet",
-             trigger: dict | None = None) -> StreamingQuery:
+             trigger: dict | None = None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append the stream to files; Spark's file sink commits each batch once via its log."""
     writer = (stream.writeStream.format(fmt).option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+              .option("checkpointLocation", checkpoint).outputMode("append").partitionBy(*partition_by))
     return _trigger(writer, trigger).start()
 
 

@@ -192,3 +192,59 @@ def test_numbers_keep_their_text(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r.v for r in rows.orderBy("i").select(js.field_text(F.col("t"), js.parse(F.col("t")), "value").alias("v")).collect()]
     assert got == ["1.10", "1e3", "-0.50", "1.10", '[1.5,"a"]', '{"n":1}', None, "true", "12345678901234567890123"]
+
+
+def test_rise_alert_stream_equals_batch(spark, root):
+    want = sensor_jobs.sensor_rise_alert_event_clock(spark, root)
+    same(stream_jobs.sensor_rise_alert_replay_stream(spark, root), want)
+    folder, run = parts(spark, root, "sensor_lines", ["seq"]), run_folder(spark, "resumed")
+    for _ in range(2):  # the second start finds nothing new
+        same(stream_jobs.sensor_rise_alert_replay_stream(spark, root, folder=folder, max_files_per_trigger=1, run=run), want)
+
+
+def test_rise_alert_deadline_survives_batches(spark):
+    """A deadline is set in the first batch and reached, replaced or cancelled in later ones."""
+    folder, run = run_folder(spark, "readings"), run_folder(spark, "resumed")
+    batches = [["a 1 0", "a 2 1", "b 1 0", "b 2 1", "c 1 0", "c 2 1"], ["a 3 9", "b 1 3", "c 2 4"], ["a 1 10", "c 1 6"]]
+    seq = 0
+    for batch in batches:
+        rows = []
+        for line in batch:
+            seq += 1
+            rows.append((seq, line))
+        (spark.createDataFrame(rows, "seq bigint, line string").selectExpr("seq", "timestamp_seconds(seq) AS received_at", "line")
+         .write.mode("append").parquet(folder))
+        got = stream_jobs.sensor_rise_alert_replay_stream(spark, "", folder=folder, run=run)
+        pending_or_fired = sorted((r.id, r.fired_ms) for r in got.collect())
+    assert pending_or_fired == [("a", 6000), ("c", 6000)]
+
+
+def test_late_rows_and_maxima_of_one_run(spark, root):
+    folder, run = parts(spark, root, "visit_lines", ["seq"]), run_folder(spark, "resumed")
+    for _ in range(2):
+        late = stream_jobs.late_visit_side_stream(spark, root, folder=folder, max_files_per_trigger=1, run=run)
+        same(late, visit_jobs.late_visit_rows(spark, root))
+        same(stream_jobs.visit_maxima(spark, run), visit_jobs.sliding_visit_max(spark, root))
+
+
+def test_roster_stream_merges_usable_messages_and_sets_others_aside(spark, root):
+    decoded = topic_jobs.roster_json_decode(spark, root)
+    table = {r.id: (r.name, r.age, r.gender) for r in read_table(spark, root, "student_table").collect()}
+    aside = set()
+    for r in sorted(decoded.collect(), key=lambda r: (r.offset, r.partition)):
+        if not r.valid or r.id is None or r.age is None:
+            aside.add((r.partition, r.offset))
+        elif r.id in table:
+            table[r.id] = (table[r.id][0], r.age, table[r.id][2])
+        else:
+            table[r.id] = (r.name, r.age, r.gender)
+    folder, run = run_folder(spark, "messages"), run_folder(spark, "resumed")
+    read_table(spark, root, "topic_messages").repartition(3).write.parquet(folder)
+    for _ in range(2):  # all messages are delivered a second time
+        got = stream_jobs.roster_topic_upsert(spark, root, folder=folder, max_files_per_trigger=1, run=run)
+        assert {r.id: (r.name, r.age, r.gender) for r in got.collect()} == table
+        assert got.count() == len(table)
+        read_table(spark, root, "topic_messages").write.mode("append").parquet(folder)
+    quarantine = spark.read.parquet(f"{run}/roster").filter("NOT usable")
+    assert {(r.partition, r.offset) for r in quarantine.collect()} == aside
+    assert quarantine.filter("value IS NULL").isEmpty()
