@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,22 +70,28 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 40, dec
 
     Words that fewer than three rows or over three tenths of them have are left out.
     """
-    at = np.concatenate(rows)
-    number = np.bincount(at, minlength=_BUCKETS)
+    blocks = [slice(start, start + 512) for start in range(0, len(rows), 512)]
+    number = np.zeros(_BUCKETS, np.int64)
+    for block in blocks:
+        np.add.at(number, np.concatenate(rows[block]), 1)
     kept = (number >= 3) & (number <= 0.3 * len(rows))
     kept[-_FACTS:] = number[-_FACTS:] > 0
     features, place = np.flatnonzero(kept), (np.cumsum(kept) - 1).astype(np.int32)
-    kept = kept[at]
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])[kept]
-    at = place[at[kept]]
+    own = [[place[row[kept[row]]] for row in rows[block]] for block in blocks]
+    parts = [(block, [len(row) for row in part], np.concatenate(part)) for block, part in zip(blocks, own)]
+    del own
     weights, constant, seen, seen_constant = np.zeros(len(features)), 0.0, np.full(len(features), 1e-3), 1e-3
     for _ in range(steps):
-        error = _sigmoid(np.bincount(row, weights[at], len(rows)) + constant) - labels
-        slope = np.bincount(at, error[row], len(features)) / len(rows) + decay * weights
+        slope, mean_error = decay * weights, 0.0
+        for block, sizes, at in parts:  # what numpy widens for its sums stays small
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            error = (_sigmoid(np.bincount(row, weights[at], len(sizes)) + constant) - labels[block]) / len(rows)
+            slope += np.bincount(at, error[row], len(features))
+            mean_error += error.sum()
         seen += slope ** 2
-        seen_constant += error.mean() ** 2
+        seen_constant += mean_error ** 2
         weights -= 0.5 * slope / np.sqrt(seen)
-        constant -= 0.5 * error.mean() / np.sqrt(seen_constant)
+        constant -= 0.5 * mean_error / np.sqrt(seen_constant)
     out = np.zeros(_BUCKETS + 1)
     out[features], out[-1] = weights, constant
     return out
@@ -179,16 +185,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame, *, good: str = "quality =
                      pa.array([good.as_py()], pa.float64())], ["doc_id", "words", "facts", "good"])
 
     found = sample.select("doc_id", "source", "lang", "text", "good").mapInArrow(
-        views, "doc_id long, words binary, facts binary, good double").toPandas().sort_values(["doc_id", "words"])
-    given = found["good"].notna()
+        views, "doc_id long, words binary, facts binary, good double").toArrow()
+    order = pc.sort_indices(found, [("doc_id", "ascending"), ("words", "ascending")]).to_pylist()
+    label = found["good"].to_numpy()
+    given = ~np.isnan(label)
 
-    def features(part: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        return tuple([np.frombuffer(x, "<i4") for x in part[column]] for column in ("words", "facts"))
+    def features(wanted: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        return tuple([np.frombuffer(found[column][i].as_buffer(), "<i4") for i in order if wanted[i]]
+                     for column in ("words", "facts"))
 
     if given.sum() < 8:
         return rows.select("doc_id", *[F.lit(1.0).alias(c) for c in ("text_score", "metadata_score", "score")],
                            F.lit(True).alias("accepted"))
-    model = co_train(features(found[given]), found["good"][given].to_numpy(), features(found[~given]), rounds)
+    model = co_train(features(given), np.array([label[i] for i in order if given[i]]), features(~given), rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         view = TextView()
