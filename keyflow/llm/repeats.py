@@ -71,7 +71,7 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[t
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """The order that sorts numbers below 2**32, equal ones as they stand, 16 bits at a time."""
-    order = np.argsort(keys.astype(np.uint16), kind="stable")
+    order = np.argsort(keys.astype(np.uint16), kind="stable").astype(np.uint32)
     if len(keys) and int(keys.max()) >> 16:
         order = order[np.argsort((keys >> 16).astype(np.uint16)[order], kind="stable")]
     return order
@@ -96,10 +96,14 @@ def repeated_windows(segments: list[bytes], length: int, shard_bytes: int = 1 <<
     hashes = np.concatenate([gram_hashes(data[at:at + _CHUNK + width - 1], width)
                              for at in range(0, len(data) - width + 1, _CHUNK)])
     ranks = np.zeros(len(data), np.uint32)  # 0: no whole letter is left
-    ranks[:len(hashes)] = np.unique(hashes, return_inverse=True)[1] + 1
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    ranks[order] = np.cumsum(np.r_[True, hashes[1:] != hashes[:-1]], dtype=np.uint32)
+    del order, hashes
     place = np.arange(len(data)) - np.repeat(starts, sizes + 1)
     ranks[place + width > np.repeat(sizes, sizes + 1)] = 0
-    before = np.where(place >= width, ranks[np.arange(len(data)) - width], 0)
+    before = np.where(place >= width, np.roll(ranks, width), np.uint32(0))
+    del place
 
     order, transform, source = [], [], []
     shard = starts // shard_bytes
@@ -110,15 +114,16 @@ def repeated_windows(segments: list[bytes], length: int, shard_bytes: int = 1 <<
             later = at + letter * width
             inside = later < np.repeat(ends, sizes + 1)[at]
             at = at[_stable_order(np.where(inside, ranks[np.minimum(later, len(data) - 1)], 0))]
-        order.append(at)
+        order.append(at.astype(np.uint32))
         transform.append(before[at])
         source.append(np.full(len(at), len(source), np.uint16))
     order, transform, interleave = (np.concatenate(x) for x in (order, transform, source))
+    del ranks, before, source
 
-    shared = np.full(len(data) + 1, letters)  # letters that a merged suffix shares with the one before it
+    shared = np.full(len(data) + 1, letters, np.int8)  # letters that a merged suffix shares with the one before it
     shared[[0, -1]] = 0
     for depth in range(letters):
-        block = np.cumsum(shared[:-1] < depth) if depth else np.zeros(len(data), np.int64)
+        block = np.cumsum(shared[:-1] < depth, dtype=np.uint32)
         read = np.empty_like(transform)
         read[np.argsort(interleave, kind="stable")] = transform
         dealt = _stable_order(read)
