@@ -15,8 +15,8 @@ from keyflow.llm.staging import stage
 from keyflow.llm.words import words
 from keyflow.session import ship_package
 
-# Words outside the clustered vocabulary have a class for their count: 1 (and unseen words), 2 to 3,
-# 4 to 7 and so on.
+# Until they have a learned class, words outside the clustered vocabulary have one for their count:
+# 1 (and unseen words), 2 to 3, 4 to 7 and so on.
 _BANDS = 24
 
 
@@ -100,20 +100,34 @@ def _numbered(block_bytes: int):
     return run
 
 
-def _arrays(lexicon: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Count and symbol of each word of a block, by its number there."""
-    count, symbol = np.zeros(len(lexicon), np.int64), np.zeros(len(lexicon), np.int64)
-    count[lexicon["number"]] = lexicon["count"]
-    symbol[lexicon["number"]] = lexicon["symbol"]
-    return count, symbol
+def _by_number(lexicon: pd.DataFrame, column: str) -> np.ndarray:
+    """A column of a block's words, by their number there."""
+    values = np.zeros(len(lexicon), np.int64)
+    values[lexicon["number"]] = lexicon[column]
+    return values
 
 
-def class_scores(docs: DataFrame, *, vocabulary: int = 500, classes: int = 40, id_col: str = "doc_id",
-                 text_col: str = "text", folds: int = 7, held_fold: int = 2, block_bytes: int = 16 << 20) -> DataFrame:
+def _class_gains(moves: np.ndarray, own: np.ndarray, classes: int) -> list[tuple[int, list[int]]]:
+    """What one neighbour adds to a word's log-likelihood in each of the first ``classes``.
+
+    Neighbours are numbered by symbol, first those after the word, then those before it. The gains are
+    millionths in whole numbers, so that their sums don't depend on the order of rows.
+    """
+    gains = []
+    for grid in (moves, moves.T):
+        share = (grid.sum(axis=0) + 1) / (grid.sum() + len(grid))
+        likely = np.log((grid + 10 * share) / (grid.sum(axis=1, keepdims=True) + 10))
+        gains.append(np.rint(1e6 * likely[:classes, own].T).astype(np.int64))
+    return list(enumerate(np.concatenate(gains).tolist()))
+
+
+def class_scores(docs: DataFrame, *, vocabulary: int = 500, classes: int = 40, min_count: int = 4,
+                 id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_fold: int = 2, block_bytes: int = 16 << 20) -> DataFrame:
     """Score whole texts with a class bigram model learned from all texts outside one fold.
 
-    The ``vocabulary`` most frequent words are clustered into ``classes``; other words have a class
-    for their count. A word's probability is that of its class after the class before it times its
+    The ``vocabulary`` most frequent words are clustered into ``classes``. Every other word that occurs
+    ``min_count`` times or more joins the class that makes its neighbours likeliest; rarer words, whose
+    neighbours tell too little, have a class for their count. A word's probability is that of its class after the class before it times its
     share of the class's tokens. Words never seen share the class of words seen once, with the
     weight that once-seen words had when they were new. The probabilities of all words, one
     unseen word and the end of a text sum to 1.
@@ -146,51 +160,100 @@ def class_scores(docs: DataFrame, *, vocabulary: int = 500, classes: int = 40, i
     size = len(frequent)
     end = size + _BANDS  # symbols: frequent words, bands of counts, the end of a text
     band = F.least(F.floor(F.log2(F.greatest("count", F.lit(1)))), F.lit(_BANDS - 1)).cast("int")
-    symbols = counted.join(F.broadcast(top), "word", "left").select(
-        "word", "count", F.coalesce("rank", band + size).alias("symbol"))  # top: at most ``vocabulary`` rows
-    lexicon = stage(entries.join(symbols, "word").select("block", "number", "count", "symbol"), "lexicon")
-
-    def pairs(texts: pd.DataFrame, lexicon: pd.DataFrame) -> pd.DataFrame:
-        _, symbol = _arrays(lexicon)
-        found = np.zeros((end + 1) ** 2, np.int64)
-        for ids in texts["ids"]:
-            line = np.r_[end, symbol[np.frombuffer(ids, "<i4")], end]
-            np.add.at(found, line[:-1] * (end + 1) + line[1:], 1)
-        seen = np.flatnonzero(found)
-        return pd.DataFrame({"pair": seen, "n": found[seen]})
+    # A staged table is read in the same order each time, so a word keeps its id.
+    symbols = counted.withColumn("id", F.monotonically_increasing_id()).join(F.broadcast(top), "word", "left").select(
+        "word", "count", F.coalesce("rank", band + size).alias("symbol"),
+        F.when(F.col("rank").isNull() & (F.col("count") >= min_count), F.col("id")).otherwise(-1).alias("id"))  # top: at most ``vocabulary`` rows
+    lexicon = stage(entries.join(symbols, "word").select("block", "number", "count", "symbol", "id"), "lexicon")
+
+    def neighbours(texts: pd.DataFrame, lexicon: pd.DataFrame) -> pd.DataFrame:
+        """Counts of pairs of symbols, with id -1, and of the symbols after and before each word with an id."""
+        symbol = np.r_[_by_number(lexicon, "symbol"), end]
+        word = np.r_[_by_number(lexicon, "id"), -1]
+        stop = np.array([len(lexicon)], "<i4")
+        line = np.concatenate([stop, *(part for ids in texts["ids"] for part in (np.frombuffer(ids, "<i4"), stop))])
+        about = symbol[line]
+        pairs = np.bincount(about[:-1] * (end + 1) + about[1:], minlength=1)
+        seen = np.flatnonzero(pairs)
+        at = np.flatnonzero(word[line] >= 0)
+        width = 2 * (end + 1)
+        own = line[at].astype(np.int64) * width
+        cells, n = np.unique(np.r_[own + about[at + 1], own + end + 1 + about[at - 1]], return_counts=True)
+        return pd.DataFrame({"id": np.r_[np.full(len(seen), -1), word[cells // width]], "cell": np.r_[seen, cells % width],
+                             "n": np.r_[pairs[seen], n]})
 
+    found = stage(texts.where("not held_out").groupBy("block").cogroup(lexicon.groupBy("block")).applyInPandas(
+        neighbours, "id long, cell int, n long"), "neighbours")
     # At most the square of the number of symbols, whatever the number of texts.
-    counts = texts.where("not held_out").groupBy("block").cogroup(lexicon.groupBy("block")).applyInPandas(
-        pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counts = found.where("id = -1").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     grid = np.zeros((end + 1) ** 2)
-    grid[counts["pair"].to_numpy(np.int64)] = counts["n"]
+    grid[counts["cell"].to_numpy(np.int64)] = counts["n"]
     grid = grid.reshape(end + 1, end + 1)
-    own = exchange_classes(grid, size, min(classes, size))
+    classes = min(classes, size)
+    own = exchange_classes(grid, size, classes)
     member = np.zeros((end + 1, own.max() + 1))
     member[np.arange(end + 1), own] = 1
-    moves = member.T @ grid @ member
-    held = moves.sum(axis=0)
-    share = (held + 1) / (held.sum() + len(held))
-    step = np.log10((moves + 10 * share) / (moves.sum(axis=1, keepdims=True) + 10))
+    kinds = lexicon.where("id = -1").select("block", "number", "count", F.lit(own.tolist())[F.col("symbol")].alias("kind"))
+    if classes:
+        gains = docs.sparkSession.createDataFrame(_class_gains(member.T @ grid @ member, own, classes), "cell int, gains array<long>")
+        # Dealt by word before the sums: a word has fewer neighbours than there are classes, mostly.
+        sums = found.where("id >= 0").repartition("id").join(F.broadcast(gains), "cell").groupBy("id").agg(
+            *[F.sum(F.col("n") * F.col("gains")[at]).alias(f"_{at}") for at in range(classes)])
+        each = F.array(*[f"_{at}" for at in range(classes)])
+        likeliest = sums.select("id", (F.array_position(each, F.array_max(each)) - 1).cast("int").alias("kind"))
+        kinds = kinds.union(lexicon.where("id >= 0").join(likeliest, "id").select("block", "number", "count", "kind"))
+    rare, stop = int(own[size]), int(own[end])
     unseen = (once + 1) / (once + 2 * twice + 2)
     base_total = np.log10(tokens + types + 1)
 
-    def score(texts: pd.DataFrame, lexicon: pd.DataFrame) -> pd.DataFrame:
-        count, symbol = _arrays(lexicon)
-        kind = own[symbol]
-        emitted = np.log10(np.maximum(count, 1)) - np.log10(np.maximum(held[kind], 1))
-        rare = symbol == size
-        emitted[rare] = np.where(count[rare] > 0, np.log10((1 - unseen) / max(once, 1)), np.log10(unseen))
+    def lines(texts: pd.DataFrame, lexicon: pd.DataFrame) -> pd.DataFrame:
+        """Texts as classes, with the parts of their scores that depend on the counts of words."""
+        count, kind = _by_number(lexicon, "count"), _by_number(lexicon, "kind").astype("<u2")
+        emitted = np.log10(np.maximum(count, 1))
+        once_seen = kind == rare
+        emitted[once_seen] = np.where(count[once_seen] > 0, np.log10((1 - unseen) / max(once, 1)), np.log10(unseen))
         base = np.log10(count + 1) - base_total
         out = []
         for doc_id, held_out, ids in zip(texts["doc_id"], texts["held_out"], texts["ids"]):
             ids = np.frombuffer(ids, "<i4")
-            line = np.r_[own[end], kind[ids], own[end]]
             out.append((doc_id, held_out, len(ids) + 1, int((count[ids] > 0).sum()) + (ends > 0), tokens,
-                        float(base[ids].sum() + np.log10(ends + 1) - base_total),
-                        float(emitted[ids].sum() + step[line[:-1], line[1:]].sum())))
-        return pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]) \
+                        float(base[ids].sum() + np.log10(ends + 1) - base_total), float(emitted[ids].sum()), kind[ids].tobytes()))
+        return pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "kinds"]) \
             .astype({"doc_id": "Int64"})
 
-    return texts.groupBy("block").cogroup(lexicon.groupBy("block")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    scored = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    classed = stage(texts.groupBy("block").cogroup(kinds.groupBy("block")).applyInPandas(lines, scored + ", kinds binary"), "classes")
+    width = len(member[0])
+
+    def steps(kinds: bytes) -> np.ndarray:
+        line = np.r_[stop, np.frombuffer(kinds, "<u2").astype(np.int64), stop]
+        return line[:-1] * width + line[1:]
+
+    def moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(width ** 2, np.int64)
+        for batch in batches:
+            for kinds in batch["kinds"]:
+                total += np.bincount(steps(kinds), minlength=width ** 2)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": seen, "n": total[seen]})
+
+    counts = classed.where("not held_out").select("kinds").mapInPandas(moves, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toPandas()
+    grid = np.zeros(width ** 2)
+    grid[counts["cell"].to_numpy(np.int64)] = counts["n"]
+    grid = grid.reshape(width, width)
+    held = grid.sum(axis=0)
+    used = held + 1
+    used[np.setdiff1d(np.flatnonzero(held == 0), [rare, stop])] = 0  # no word is left in these classes
+    share = used / used.sum()
+    step = np.log10(np.maximum(grid + 10 * share, 1e-300) / (grid.sum(axis=1, keepdims=True) + 10))
+    within = np.log10(np.maximum(held, 1))
+    within[[rare, stop]] = 0
+    step = (step - within).ravel()
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["score"] += [float(step[steps(kinds)].sum()) for kinds in batch["kinds"]]
+            yield batch.drop(columns="kinds").astype({"doc_id": "Int64"})
+
+    return classed.mapInPandas(score, scored)

@@ -192,6 +192,16 @@ def test_class_model_beats_counts_on_held_out_texts(spark):
     assert held.score.sum() > 0.8 * held.base_score.sum() and (got.score < 0).all()
 
 
+def test_words_outside_the_vocabulary_get_classes_by_their_neighbours(spark):
+    # Made-up grammar: colours and animals alternate; 30 of each are too rare for the vocabulary of four words.
+    colours, animals = (["red", "blue"] * 20 + [f"c{i}" for i in range(30)], ["fox", "owl"] * 20 + [f"a{i}" for i in range(30)])
+    rows = [(i, " ".join(RANDOM.choice(colours) + " " + RANDOM.choice(animals) for _ in range(30))) for i in range(100)]
+    rows += [(1000, "c1 a2 c3 a4 c5 a6 c7 a8"), (1001, "c1 c3 a2 a4 a6 a8 c5 c7")]
+    got = class_scores(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary=4, classes=2, block_bytes=5000)
+    score = {row.doc_id: row.score for row in got.collect()}
+    assert score[1000] > score[1001] + 1
+
+
 def test_raking_meets_all_targets():
     cells = np.random.default_rng(1).random((3, 4)) + 0.1
     fitted = rake(cells, [np.array([0.5, 0.3, 0.2]), np.full(4, 0.25)])
