@@ -9,38 +9,51 @@ from pyspark.sql import functions as F
 from keyflow.llm.staging import stage
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], sweeps: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Iterative proportional fitting: ``cells`` scaled until the sums along each axis meet its target.
+def rake(cells: np.ndarray, targets: list[np.ndarray], places: np.ndarray | None = None, sweeps: int = 200,
+         tolerance: float = 1e-9) -> np.ndarray:
+    """Iterative proportional fitting: ``cells`` scaled until their sums by each margin meet its target.
 
-    Target shares of empty sums go to the others of their axis.
+    ``places`` holds the value of each cell in each margin; without it, the margins are the axes of
+    ``cells``. Target shares of empty sums go to the others of their margin.
     """
+    places = np.indices(cells.shape) if places is None else places
     fitted = cells / max(cells.sum(), 1e-300)
     for _ in range(sweeps):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(cells.ndim) if i != axis)
-            sums = fitted.sum(axis=others)
+        for place, target in zip(places, targets):
+            sums = np.bincount(place.ravel(), fitted.ravel(), len(target))
             target = np.where(sums > 0, target, 0)
             factor = np.divide(target / max(target.sum(), 1e-300), sums, out=np.ones_like(sums), where=sums > 0)
-            worst = max(worst, float(np.abs(factor - 1).max()))
-            fitted = fitted * np.expand_dims(factor, others)
+            worst = max(worst, float(np.abs(factor - 1).max(initial=0)))
+            fitted = fitted * factor[place]
         if worst < tolerance:
             break
     return fitted
 
 
+def _goals(sums: np.ndarray, values: list[str | None], named: dict[str | None, float] | None, evenness: float) -> np.ndarray:
+    """Target share of each value: the named one, or its part of what the named ones leave."""
+    own = (sums / max(sums.sum(), 1)) ** evenness
+    if named is None:
+        return own
+    free = np.array([value not in named for value in values], bool)
+    left = max(0.0, 1 - sum(named.values())) / max(own[free].sum(), 1e-300)
+    return np.array([named.get(value, left * part) for value, part in zip(values, own)])
+
+
 def mix(docs: DataFrame, margins: list[str], *, targets: dict[str, dict[str | None, float]] | None = None,
-        evenness: float = 0.8, values: int = 50, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        evenness: float = 0.8, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Sample documents so that the tokens of each margin's values reach target shares.
 
     ``targets`` names shares by column and value; without them a value's share is its own to the
-    power of ``evenness``, which lifts small ones. Token counts of all documents, summed by the
+    power of ``evenness``, which lifts small ones. Values that ``targets`` leaves out of a column share
+    what the named ones leave in the same way. Token counts of all documents, summed by the
     values of all margins, are raked to the targets; a document's probability is what its cell gained,
     over what the cell that gained most did, so expected shares are exactly the raked ones.
     Returns ``doc_id``, the margins, ``tokens`` (words)``, probability`` and ``kept``, one row for each.
 
-    The ``values`` with most tokens of a margin count separately, the rest as one value, which bounds
-    what is raked. Null margins are a value of their own, null and empty texts have no tokens and
+    Every value counts separately. Spark's driver holds one number for each combination of values that
+    occurs, not for each that could. Null margins are a value of their own, null and empty texts have no tokens and
     follow their cell, repeated rows are kept or left together, other columns are ignored, and an
     empty table gives no rows.
     """
@@ -48,38 +61,23 @@ def mix(docs: DataFrame, margins: list[str], *, targets: dict[str, dict[str | No
     tokens = stage(docs.select(
         F.col(id_col).cast("long").alias("_id"), F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"\S+")), F.lit(0)).alias("_n"),
         *[F.col(column).cast("string").alias(f"_m{at}") for at, column in enumerate(margins)]), "token-counts")
-    places, shares = tokens, []
-    for at, column in enumerate(margins):
-        name = f"_m{at}"
-        top = tokens.groupBy(name).agg(F.sum("_n").alias("n")).orderBy(F.desc("n"), name).limit(values).collect()
-        known = spark.createDataFrame([(row[name], i) for i, row in enumerate(top)], f"_v{at} string, _p{at} int")
-        places = places.join(F.broadcast(known), F.col(name).eqNullSafe(F.col(f"_v{at}")), "left").withColumn(
-            f"_p{at}", F.coalesce(f"_p{at}", F.lit(values))).drop(f"_v{at}")
-        shares.append([(targets or {}).get(column, {}).get(row[name], 0.0) for row in top])
-    axes = [f"_p{at}" for at in range(len(margins))]
-    # At most (values + 1) for each margin, multiplied.
-    found = places.groupBy(*axes).agg(F.sum("_n").alias("n")).collect()
-    cells = np.zeros([values + 1] * len(margins))
-    for row in found:
-        cells[tuple(row[axis] for axis in axes)] = row.n
-    goals = []
-    for at, column in enumerate(margins):
-        own = cells.sum(axis=tuple(i for i in range(cells.ndim) if i != at))
-        named = np.zeros(values + 1)
-        named[:len(shares[at])] = shares[at]
-        if column in (targets or {}):
-            named[values] = max(0.0, 1 - named.sum())
-        goals.append(named if column in (targets or {}) else (own / max(own.sum(), 1)) ** evenness)
-    gained = np.divide(rake(cells, goals), cells, out=np.zeros_like(cells), where=cells > 0)
-    gained[cells == 0] = gained.max()
-    gained = gained / gained.max() if gained.max() > 0 else np.ones_like(cells)
+    names = [f"_m{at}" for at in range(len(margins))]
+    found = tokens.groupBy(*names).agg(F.sum("_n").alias("n")).orderBy(*names).collect()
+    values = [{} for _ in margins]
+    places = np.array([[own.setdefault(row[name], len(own)) for row in found] for name, own in zip(names, values)], np.int64)
+    cells = np.array([row.n for row in found], float)
+    goals = [_goals(np.bincount(place, cells, len(own)), list(own), (targets or {}).get(column), evenness)
+             for column, place, own in zip(margins, places, values)]
+    gained = np.divide(rake(cells, goals, places), cells, out=np.zeros_like(cells), where=cells > 0)
+    most = gained.max(initial=0)
+    chance = np.where(cells > 0, gained / most, 1.0) if most > 0 else np.ones_like(cells)
     chances = spark.createDataFrame(
-        [(*(row[axis] for axis in axes), float(gained[tuple(row[axis] for axis in axes)])) for row in found],
-        ", ".join([*(f"_c{at} int" for at in range(len(margins))), "probability double"]))
+        [(*(row[name] for name in names), float(own)) for row, own in zip(found, chance)],
+        ", ".join([*(f"_c{at} string" for at in range(len(margins))), "probability double"]))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id"), 11) / F.lit(2.0 ** 53)
-    same = [F.col(f"_p{at}") == F.col(f"_c{at}") for at in range(len(margins))]
-    return places.join(F.broadcast(chances), same).select(
-        F.col("_id").alias("doc_id"), *[F.col(f"_m{at}").alias(column) for at, column in enumerate(margins)],
+    same = [F.col(name).eqNullSafe(F.col(f"_c{at}")) for at, name in enumerate(names)]
+    return tokens.join(F.broadcast(chances), same).select(
+        F.col("_id").alias("doc_id"), *[F.col(name).alias(column) for name, column in zip(names, margins)],
         F.col("_n").cast("long").alias("tokens"), "probability", (drawn < F.col("probability")).alias("kept"))
 
 

@@ -215,6 +215,14 @@ def test_mixture_has_target_shares(docs):
     assert np.allclose(share / share.sum(), [0.1, 0.4, 0.3, 0.2])
 
 
+def test_mixture_reaches_the_shares_of_small_values_among_many(spark):
+    rows = [(i, "a b c d", f"s{i % 80}") for i in range(1600)] + [(1600, "a b", "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix(docs, ["source"], targets={"source": {"small": 0.01}}).toPandas()
+    share = (got.tokens * got.probability).groupby(got.source).sum()
+    assert np.isclose(share["small"] / share.sum(), 0.01) and np.allclose(share.drop("small") / share.sum(), 0.99 / 80)
+
+
 def test_quality_on_held_out_labels(spark):
     # Made-up junk: shouted words with marks.
     rows = [(i, prose(30).upper().replace(" ", "!! ") if i % 3 == 0 else prose(30), "en", "s") for i in range(600)]
