@@ -223,6 +223,16 @@ def test_mixture_reaches_the_shares_of_small_values_among_many(spark):
     assert np.isclose(share["small"] / share.sum(), 0.01) and np.allclose(share.drop("small") / share.sum(), 0.99 / 80)
 
 
+def test_rare_combinations_do_not_thin_out_the_rest(spark):
+    rows = [(i, "a b c d", f"s{i % 3}", f"l{i % 2}") for i in range(3000)]
+    rare = [(3000, "a b", "new", "l0"), (3001, "a", "s0", "l9")]
+    for extra in ([], rare):
+        docs = spark.createDataFrame(rows + extra, "doc_id long, text string, source string, lang string")
+        got = mix(docs, ["source", "lang"], keep=0.6).toPandas()
+        assert np.isclose((got.tokens * got.probability).sum() / got.tokens.sum(), 0.6)
+        assert (got.probability[got.doc_id >= 3000] == 1).all()
+
+
 def test_quality_on_held_out_labels(spark):
     # Made-up junk: shouted words with marks.
     rows = [(i, prose(30).upper().replace(" ", "!! ") if i % 3 == 0 else prose(30), "en", "s") for i in range(600)]
