@@ -250,3 +250,14 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, docs, root):
         got = apply(spark, docs.select(columns), root)
         assert name == "packing" or got.columns == columns
         assert got.count() > 0 and apply(spark, docs.select(columns).limit(0), root).count() == 0
+
+
+def test_pipeline_keeps_different_texts_under_one_id_or_none(spark, root):
+    shared = prose(150)
+    texts = [(None, prose(60)), (None, prose(70)), (7, prose(80)), (7, prose(90)), (None, "one " + shared), (7, "two " + shared)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in [*texts, texts[2]]],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    one = corpus_pipeline.keep_one_copy(spark, docs.where("not text like 'two %'"), root)
+    assert sorted(row.text for row in one.collect()) == sorted(text for _, text in texts[:5])
+    cut = corpus_pipeline.cut_repeats(spark, docs.dropDuplicates(["text"]), root)
+    assert {text for _, text in texts[:4]} < {row.text for row in cut.collect()}
