@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.class_model import class_scores
+from keyflow.llm.filter_audit import audit_filters, failure_cells
 from keyflow.llm.mixing import mix, with_topic
 from keyflow.llm.near_vectors import near_vectors
 from keyflow.llm.packing import pack_sequences
@@ -16,6 +17,7 @@ from keyflow.llm.simhash import near_copies
 from keyflow.llm.token_files import read_token_files, write_token_files
 from keyflow.llm.token_ids import tokenizer_path
 from keyflow.llm.top_k import top_k
+from keyflow.llm.toxicity import toxicity_scores
 from keyflow.session import run_folder
 from keyflow.sources.tables import read_table
 
@@ -83,3 +85,16 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(read_table(spark, root, "documents"), 400).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order in which they may run."""
+    return audit_filters(failure_cells(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents, learnt from three quarters of them; the rest is held out to measure it on."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scores = toxicity_scores(docs, read_table(spark, root, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
