@@ -81,12 +81,12 @@ def fit_scaled(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, d
     return np.r_[point[:-1] * ratios, point[-1]]
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label_rows: int = 40_000, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label_rows: int = 20_000, threshold: float = 0.3) -> DataFrame:
     """Score every document by its whole text: ``doc_id, score, predicted``.
 
-    ``labels`` has ``doc_id, toxic`` (1 or 0). All labelled texts count for the n-grams' ratios; the classifier is fitted
-    on a sample of about ``label_rows`` of them. ``score`` is the chance of label 1, and ``predicted``
-    is 1 from ``threshold`` on.
+    ``labels`` has ``doc_id, toxic`` (1 or 0). The n-grams' ratios and the classifier are fitted on a sample of
+    about ``label_rows`` labelled texts, whose ids are few enough to send to all tasks. ``score`` is the chance
+    of label 1, and ``predicted`` is 1 from ``threshold`` on.
 
     Null texts count as empty, and an empty text is scored by what is left: the constant. Repeated rows are each
     scored. Labels that are null, of documents that don't exist or without an id are left out; of several labels
@@ -95,7 +95,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label_rows: int = 40_
     ship_package(docs.sparkSession)
     told = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg(
         F.max("toxic").cast("int").alias("toxic"))
-    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(told, F.col("doc_id") == F.col("_id"))
+    chance = F.pmod(F.xxhash64(F.lit(13), "_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = F.broadcast(told.where(chance < label_rows / max(told.count(), 1)))
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
+        sample, F.col("doc_id") == F.col("_id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _BITS), np.int64)
@@ -125,12 +128,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label_rows: int = 40_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([own[kept[own]].astype("<i4").tobytes() for own in found], pa.binary()),
                                               batch.column(2)], ["doc_id", "grams", "toxic"])
 
-    chance = F.pmod(F.xxhash64(F.lit(13), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(chance < label_rows / float(texts.sum())).select("doc_id", "text", "toxic").mapInArrow(
-        pick, "doc_id long, grams binary, toxic int").orderBy("doc_id", "grams").toArrow()
+    found = known.select("doc_id", "text", "toxic").mapInArrow(pick, "doc_id long, grams binary, toxic int").orderBy(
+        "doc_id", "grams").toArrow()
     place = np.cumsum(kept) - 1
-    rows = [place[np.frombuffer(grams.as_buffer(), "<i4")] for grams in sample["grams"]]
-    fitted = fit_scaled(rows, sample["toxic"].to_numpy().astype(float), ratios[kept])
+    rows = [place[np.frombuffer(grams.as_buffer(), "<i4")] for grams in found["grams"]]
+    fitted = fit_scaled(rows, found["toxic"].to_numpy().astype(float), ratios[kept])
     weights = np.zeros(1 << _BITS, np.float32)
     weights[kept], constant = fitted[:-1], float(fitted[-1])
 
