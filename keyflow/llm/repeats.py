@@ -15,7 +15,7 @@ from keyflow.llm.staging import stage
 from keyflow.session import ship_package
 
 _CHUNK = 1 << 18
-_BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
+_BYTES, _OTHER_BYTES = np.random.default_rng(7).integers(0, 1 << 64, (2, 256), np.uint64)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -25,9 +25,9 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each place on, built from halves."""
-    power, size, out, done = _BYTES[data], 1, None, 0
+def gram_hashes(data: np.ndarray, length: int, of_byte: np.ndarray = _BYTES) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each place on, built from halves; ``of_byte`` has those of single bytes."""
+    power, size, out, done = of_byte[data], 1, None, 0
     while True:
         if length & size:
             out = power if out is None else _joined(out[:len(power) - done], power[done:])
@@ -194,11 +194,12 @@ def _each_window(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, content, copies, segment in zip(*(column.to_pylist() for column in batch.columns)):
-                windows = gram_hashes(np.frombuffer(segment, np.uint8), length).view(np.int64)
+                data = np.frombuffer(segment, np.uint8)
+                windows, others = (gram_hashes(data, length, table).view(np.int64) for table in (_BYTES, _OTHER_BYTES))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(windows), x)) for x in (key, content, copies)]
-                    + [pa.array(np.arange(len(windows))), pa.array(windows)],
-                    ["key", "content", "copies", "first", "window"])
+                    + [pa.array(np.arange(len(windows))), pa.array(windows), pa.array(others)],
+                    ["key", "content", "copies", "first", "window", "other"])
     return run
 
 
@@ -224,16 +225,28 @@ def _removed(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def _with_shared_anchors(runs: DataFrame) -> DataFrame:
+    """The runs whose anchor another run has too.
+
+    Anchors of over a thousandth of all runs, of which there are less than a thousand, are sent to all tasks; so
+    no task gets all runs of one of these.
+    """
+    shared = runs.groupBy("key").count().where("count > 1")
+    many = F.col("count") > runs.count() / 1000
+    return runs.join(shared.where(~many).select("key"), "key").union(
+        runs.join(F.broadcast(shared.where(many).select("key")), "key").select("key", *[c for c in runs.columns if c != "key"]))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id", text_col: str = "text",
-                   task_bytes: int = 4 << 20) -> DataFrame:
+                   task_bytes: int = 1 << 20, anchor_bytes: int = 1 << 20) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes that also starts anywhere else.
 
     Texts count as UTF-8 bytes, matches stay within a text, and a string may repeat in the same
     text, overlapping itself. Windows that could be equal share an anchor (:func:`anchored_runs`),
     so only runs of windows whose anchor occurs twice are compared, each different one once, and
-    all with one anchor by one task that merges their suffix orders (:func:`repeated_windows`).
-    Where the runs of one anchor hold more than a quarter of ``task_bytes``, as at the edges of a
-    passage that very many texts share, their windows are counted one by one over all tasks.
+    all with one anchor by one task that merges their suffix orders (:func:`repeated_windows`), about
+    ``task_bytes`` at a time. Where the runs of one anchor hold more than ``anchor_bytes``, as at the edges of a
+    passage that very many texts share, their windows are counted one by one over all tasks, by 128 bits of hashes.
     Returns ``doc_id, n_bytes, kept`` (the remaining bytes, joined)``, removed`` (spans as
     ``start, end``, apart from each other).
 
@@ -245,8 +258,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     runs = stage(texts.mapInArrow(
         _runs(length), "doc_id long, text_key long, start long, windows long, key long, content long"), "runs")
-    shared = runs.groupBy("key").count().where("count > 1").select("key")
-    runs = runs.join(shared, "key")
+    runs = _with_shared_anchors(runs)
     segments = runs.groupBy("key", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_key", "doc_id", "start", "windows")).alias("at"))
     wanted = segments.groupBy(F.col("at.text_key").alias("_key"), F.col("at.doc_id").alias("_id")).agg(F.collect_list(
@@ -256,15 +268,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id"
         lambda batches: _cut(batches, length), "key long, content long, copies long, bytes binary"), "segments")
 
     size = F.sum(F.octet_length("bytes"))
-    hot = segments.groupBy("key").agg(size.alias("size")).where(F.col("size") > task_bytes // 4).select("key")
+    hot = segments.groupBy("key").agg(size.alias("size")).where(F.col("size") > anchor_bytes).select("key")
     total = segments.agg(size).first()[0] or 0
     merged = segments.join(hot, "key", "left_anti").repartition(max(1, math.ceil(total / task_bytes)), "key").mapInArrow(
         _merged(length), "key long, content long, first array<long>, last array<long>").select(
         "key", "content", F.explode(F.arrays_zip("first", "last")).alias("span")).select("key", "content", "span.*")
     windows = segments.join(hot, "key").mapInArrow(
-        _each_window(length), "key long, content long, copies long, first long, window long")
-    again = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    counted = windows.join(again, "window").select("key", "content", "first", (F.col("first") + 1).alias("last"))
+        _each_window(length), "key long, content long, copies long, first long, window long, other long")
+    same_window = ["key", "window", "other"]
+    again = windows.groupBy(*same_window).agg(F.sum("copies").alias("n")).where("n > 1").select(*same_window)
+    counted = windows.join(again, same_window).select("key", "content", "first", (F.col("first") + 1).alias("last"))
     spans = stage(merged.union(counted).groupBy("key", "content").agg(
         F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
 

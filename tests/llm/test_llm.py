@@ -167,11 +167,11 @@ def test_near_copies_match_brute_force(docs):
         assert row.fingerprint % (1 << 64) == int(prints[row.doc_id]) and row.component_id == groups[row.doc_id]
 
 
-@pytest.mark.parametrize("length, task_bytes", [(60, 4 << 20), (60, 3000), (35, 4 << 20)])
-def test_repeats_match_brute_force(docs, length, task_bytes):
+@pytest.mark.parametrize("length, anchor_bytes", [(60, 4 << 20), (60, 750), (35, 4 << 20)])
+def test_repeats_match_brute_force(docs, length, anchor_bytes):
     texts = [(text or "").encode() for text in TEXTS]
     seen = Counter(text[i:i + length] for text in [*texts, texts[6], texts[3]] for i in range(len(text) - length + 1))
-    for row in remove_repeats(docs, length, task_bytes=task_bytes).collect():
+    for row in remove_repeats(docs, length, task_bytes=3000, anchor_bytes=anchor_bytes).collect():
         text = texts[row.doc_id]
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - length + 1):
@@ -261,3 +261,16 @@ def test_pipeline_keeps_different_texts_under_one_id_or_none(spark, root):
     assert sorted(row.text for row in one.collect()) == sorted(text for _, text in texts[:5])
     cut = corpus_pipeline.cut_repeats(spark, docs.dropDuplicates(["text"]), root)
     assert {text for _, text in texts[:4]} < {row.text for row in cut.collect()}
+
+
+def test_a_passage_at_the_edge_of_very_many_texts(spark):
+    texts = [f"{i} {prose(3)} {PASSAGE} {prose(3)} {i}" for i in range(1500)] + [prose(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts = [text.encode() for text in texts]
+    seen = Counter(text[i:i + 100] for text in texts for i in range(len(text) - 99))
+    for row in remove_repeats(docs, 100, anchor_bytes=5000).collect():
+        text, gone = texts[row.doc_id], set()
+        for i in range(len(text) - 99):
+            if seen[text[i:i + 100]] > 1:
+                gone.update(range(i, i + 100))
+        assert bytes(row.kept) == bytes(c for i, c in enumerate(text) if i not in gone)
