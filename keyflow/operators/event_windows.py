@@ -77,6 +77,43 @@ def window_max(windowed: DataFrame, key: str = "id", value: str = "count",
             .agg(F.max(value).alias(out)))
 
 
+def in_panes(rows: DataFrame, size_us: int, slide_us: int, *, watermark: str | None = None, key: str = "id",
+             value: str = "count", event_time: str = "event_time", out: str = "max_count") -> DataFrame:
+    """The largest ``value`` per key, pane and number of windows: ``key, pane, windows, out``.
+
+    A pane is the time between two window starts, given by its start in microseconds. A row joins the window that
+    starts with its pane and those before it, ``windows`` in all: fewer if ``watermark``, as in
+    :func:`joins_window`, leaves it out of those that end first. Rows that join none are gone.
+    """
+    time = F.unix_micros(F.col(event_time))
+    pane = F.floor(time / F.lit(slide_us)).cast("bigint") * F.lit(slide_us)
+    until = lambda end: F.ceil((F.col("pane") + F.lit(size_us) - end) / F.lit(slide_us)).cast("int")
+    windows = until(time)
+    if watermark is not None:
+        windows = F.least(windows, until(F.unix_micros(F.col(watermark)) + F.lit(MILLISECOND_US)))
+    return (rows.withColumn("pane", pane).withColumn("windows", windows).filter("windows > 0")
+            .groupBy(key, "pane", "windows").agg(F.max(value).alias(out)))
+
+
+def merge_panes(panes: DataFrame, size_us: int, slide_us: int, *, key: str = "id", out: str = "max_count",
+                span_us: int = 86_400 * SECOND_US) -> DataFrame:
+    """The largest value per (key, window) from panes of :func:`in_panes`: ``key, window_start, window_end, out``.
+
+    Panes are dealt by key and day, and become windows only where they then are, so what is shuffled
+    doesn't grow with the number of windows that a row is in. A pane whose windows start on two days
+    goes to both.
+    """
+    span = lambda start: F.floor(start / F.lit(span_us))
+    first = F.col("pane") - (F.col("windows") - 1) * F.lit(slide_us)
+    starts = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), lambda k: F.col("pane") - k * F.lit(slide_us))
+    return (panes.withColumn("__span", F.explode(F.sequence(span(first), span(F.col("pane")))))
+            .repartition(key, "__span").withColumn("__start", F.explode(starts))
+            .filter(span(F.col("__start")) == F.col("__span"))
+            .groupBy(key, "__span", "__start").agg(F.max(out).alias(out))
+            .select(key, F.timestamp_micros("__start").alias("window_start"),
+                    F.timestamp_micros(F.col("__start") + F.lit(size_us)).alias("window_end"), out))
+
+
 SESSION_FIELDS = ("session_start", "session_end", "visits", "total_count")
 
 

@@ -9,11 +9,10 @@ on new input until it is stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import render
-from keyflow.operators import event_windows as ew
 from keyflow.operators import lines, ordered, records, tokens
 from keyflow.plans import sensor_jobs, topic_jobs, visit_jobs
 from keyflow.plans.student_jobs import FIELDS, KV_HASH, SEARCH_INDEX
@@ -22,7 +21,7 @@ from keyflow.sinks.batch_log import BatchLog
 from keyflow.sources import topics
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import batch_state, runner, stateful
-from keyflow.streaming.batch_state import VersionedState
+from keyflow.streaming.batch_state import AddedTotals, SlidingMaxima, VersionedState
 from keyflow.streaming.processors import (QUIET_OUTPUT_SCHEMA, RISE_OUTPUT_SCHEMA, QuietSensor,
                                           RiseAlert)
 
@@ -38,7 +37,7 @@ def _run_text_counts(stream: DataFrame, run: str, trigger: dict | None = None,
                      kind: type[BatchLog] = BatchLog) -> BatchLog:
     """Run the streaming word count into a batch log under ``run``; return the log."""
     log = kind(f"{run}/out", "path string, line_no bigint, pos int, word string, n bigint")
-    state = VersionedState(f"{run}/state", "word string, total bigint")
+    state = AddedTotals(f"{run}/state", "word string, total bigint", "word")
     handler = batch_state.running_count_handler(
         log, state, key="word", order=("path", "line_no", "pos"), bucket_of=ordered.line_bucket,
         select=("path", "line_no", "pos", "word", "n"))
@@ -101,12 +100,12 @@ def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
 class _CountLines(BatchLog):
     """A batch log of text files with a line ``(word,n)`` for each count."""
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def save(self, batch: DataFrame, folder: str) -> None:
         line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
-        batch.select(line.alias("line")).write.mode("overwrite").text(f"{self.folder}/batch_id={int(batch_id)}")
+        batch.select(line.alias("line")).write.text(folder)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.text(self.folder).select(F.col("value").alias("line"))
+    def load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.text(folders).select(F.col("value").alias("line"))
 
 
 def word_count_text_sink(spark: SparkSession, root: str, *, run: str | None = None,
@@ -212,52 +211,45 @@ def keyed_timer_process(spark: SparkSession, root: str) -> DataFrame:
     return _timer_job(spark, root, "keyed_timer_process", QuietSensor(), QUIET_OUTPUT_SCHEMA, 7.0)
 
 
+def _visit_windows(run: str, delay_us: int = visit_jobs.BOUNDED_DELAY_US, late: BatchLog | None = None,
+                   marker: Column | None = None) -> SlidingMaxima:
+    return SlidingMaxima(run, size_us=visit_jobs.WINDOW_US, slide_us=visit_jobs.SLIDE_US, delay_us=delay_us, late=late, marker=marker)
+
+
+def _run_visits(spark: SparkSession, root: str, handler, run: str, max_files_per_trigger: int | None,
+                folder: str | None, trigger: dict | None) -> None:
+    visits = lines.visit_rows(stream_table(spark, root, "visit_lines", folder=folder,
+                                           max_files_per_trigger=max_files_per_trigger))
+    runner.finish(runner.to_batches(visits, handler, f"{run}/checkpoint", trigger=trigger))
+
+
 def streaming_sliding_visit_max(spark: SparkSession, root: str, *,
                                 max_files_per_trigger: int | None = None,
                                 folder: str | None = None,
                                 run: str | None = None, trigger: dict | None = None,
                                 flush: bool = True) -> DataFrame:
-    """Sliding visit maximum on the visit stream in append mode, open windows flushed at the end.
+    """Sliding visit maximum on the visit stream, each window emitted when the 1 s watermark passes its end.
 
-    Each window is emitted once, when the 1 s watermark passes its end. At the end of the input
-    end-of-input markers, far in the future, land in a second source folder; the restarted
-    query reads them, the watermark passes every window, and the remaining windows are emitted.
-    Markers have a null id and never reach the output. A job that is to go on with later input
-    runs with ``flush=False``, which leaves its windows open.
+    The windows still open at the end of the input end the result; they stay open for later
+    input, and with ``flush=False`` they are left out.
     """
     prepare(spark)
     run = run or run_folder(spark, "streaming_sliding_visit_max")
-    out, ck, marks = f"{run}/out", f"{run}/checkpoint", f"{run}/end_marks"
-    mark_schema = "id string, count int, event_time timestamp"
-    spark.createDataFrame([], mark_schema).write.mode("append").parquet(marks)
-
-    def build() -> DataFrame:
-        visits = lines.visit_rows(stream_table(spark, root, "visit_lines",
-                                               max_files_per_trigger=max_files_per_trigger,
-                                               folder=folder)).select("id", "count", "event_time")
-        ends = spark.readStream.schema(mark_schema).parquet(marks)
-        both = (visits.withColumn("__end", F.lit(0))
-                .unionByName(ends.withColumn("__end", F.lit(1))))
-        windows = (both.withWatermark("event_time", "1 second")
-                   .groupBy(F.col("id"), F.window("event_time", "15 seconds", "5 seconds"))
-                   .agg(F.max("count").alias("max_count"), F.max("__end").alias("__end")))
-        # Filtering on an aggregate (not a grouping key) keeps the markers from being pruned
-        # before they reach the watermark.
-        return (windows.filter(F.col("__end") == 0)
-                .select("id", F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "max_count"))
-
-    runner.finish(runner.to_files(build(), out, ck, trigger=trigger))
-    if not flush:
-        return spark.read.parquet(out)
-    # End of input: a marker far in the future moves the watermark past every window; the
-    # no-data batch that follows it emits the windows still open.
-    far = ew.SECOND_US * 86_400 * 365 * 1000
-    (spark.createDataFrame([(None, 0)], "id string, count int")
-     .select("id", "count", F.timestamp_micros(F.lit(far)).alias("event_time"))
-     .write.mode("append").parquet(marks))
-    runner.finish(runner.to_files(build(), out, ck))
-    return spark.read.parquet(out)
+    windows = _visit_windows(run)
+    _run_visits(spark, root, windows, run, max_files_per_trigger, folder, trigger)
+    return windows.read(spark, flush)
+
+
+def streaming_marker_visit_max(spark: SparkSession, root: str, *,
+                               max_files_per_trigger: int | None = None,
+                               folder: str | None = None,
+                               run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Sliding visit maximum on the visit stream where only visitor ``1`` advances the watermark, to its time minus 60 s."""
+    prepare(spark)
+    run = run or run_folder(spark, "streaming_marker_visit_max")
+    windows = _visit_windows(run, visit_jobs.PERIODIC_DELAY_US, marker=F.col("id") == visit_jobs.MARKER_ID)
+    _run_visits(spark, root, windows, run, max_files_per_trigger, folder, trigger)
+    return windows.read(spark)
 
 
 def late_visit_side_stream(spark: SparkSession, root: str, *,
@@ -271,21 +263,31 @@ def late_visit_side_stream(spark: SparkSession, root: str, *,
     """
     prepare(spark)
     run = run or run_folder(spark, "late_visit_side_stream")
-    visits = lines.visit_rows(stream_table(spark, root, "visit_lines", folder=folder,
-                                           max_files_per_trigger=max_files_per_trigger))
     late = BatchLog(f"{run}/late", "seq bigint, id string, count int, event_time timestamp, "
                                    "watermark timestamp, window_start timestamp")
-    handler = batch_state.sliding_max_handler(
-        BatchLog(f"{run}/windows"), late, VersionedState(f"{run}/state", "latest bigint"),
-        size_us=visit_jobs.WINDOW_US, slide_us=visit_jobs.SLIDE_US, delay_us=visit_jobs.BOUNDED_DELAY_US)
-    runner.finish(runner.to_batches(visits, handler, f"{run}/checkpoint", trigger=trigger))
+    _run_visits(spark, root, _visit_windows(run, late=late), run, max_files_per_trigger, folder, trigger)
     return late.read(spark).drop("batch_id")
 
 
 def visit_maxima(spark: SparkSession, run: str) -> DataFrame:
     """The window maxima so far of a run of :func:`late_visit_side_stream`."""
-    log = BatchLog(f"{run}/windows", "id string, window_start timestamp, window_end timestamp, max_count int")
-    return ew.window_max(log.read(spark), value="max_count")
+    return _visit_windows(run).read(spark)
+
+
+def streaming_visit_count_windows(spark: SparkSession, root: str, *,
+                                  max_files_per_trigger: int | None = None,
+                                  folder: str | None = None,
+                                  run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The count sum of each full run of four visits per visitor, on the visit stream: ``id, win, count_sum, last_seq``.
+
+    A window is emitted once, when its fourth visit arrives, in whichever batch that is.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "streaming_visit_count_windows")
+    log = BatchLog(f"{run}/out", "id string, win bigint, count_sum bigint, last_seq bigint")
+    state = VersionedState(f"{run}/state", "id string, done bigint, waiting array<struct<seq:bigint,count:int>>")
+    _run_visits(spark, root, batch_state.count_windows_handler(log, state, 4), run, max_files_per_trigger, folder, trigger)
+    return log.read(spark).drop("batch_id")
 
 
 def _student_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None,

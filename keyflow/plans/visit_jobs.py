@@ -45,10 +45,8 @@ def visit_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def _windowed_max(rows: DataFrame, size_us: int, slide_us: int,
                   drop_late: bool = True) -> DataFrame:
-    windowed = ew.assign_windows(rows, size_us, slide_us)
-    if drop_late:
-        windowed = windowed.filter(ew.joins_window())
-    return ew.window_max(windowed).select(*WINDOW_COLUMNS)
+    panes = ew.in_panes(rows, size_us, slide_us, watermark="watermark" if drop_late else None)
+    return ew.merge_panes(panes, size_us, slide_us).select(*WINDOW_COLUMNS)
 
 
 def sliding_visit_max(spark: SparkSession, root: str) -> DataFrame:

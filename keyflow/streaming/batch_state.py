@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, ordered
@@ -22,32 +22,64 @@ LONG_MIN = -(1 << 63)
 
 
 class VersionedState:
-    """State versions ``{folder}/batch_id=<n>``; version ``n`` is the state after batch ``n``."""
+    """State after each batch, a table for each, kept in a :class:`BatchLog`."""
 
     def __init__(self, folder: str, schema: str):
-        self.folder = folder.rstrip("/")
-        self.schema = schema
+        self.log = BatchLog(folder, schema)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The state left by the batch before ``batch_id``; empty before the first.
 
         A missing version is an error: older state would give wrong results.
         """
-        if int(batch_id) == 0:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={int(batch_id) - 1}")
+        return self.log.read(spark, [int(batch_id) - 1] if int(batch_id) else []).drop("batch_id")
 
     def last(self, spark: SparkSession) -> DataFrame:
         """The newest state; empty before the first batch."""
-        versions = BatchLog(self.folder, self.schema).read(spark)
-        newest = versions.agg(F.max("batch_id")).first()[0]
-        return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+        return self.before(spark, max(self.log.batches(spark), default=-1) + 1)
 
     def write(self, state: DataFrame, batch_id: int) -> None:
-        state.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
+        self.log.write(state, batch_id)
 
 
-def running_count_handler(out: BatchLog, state: VersionedState, *, key: str,
+class AddedTotals(VersionedState):
+    """Totals per key, of which each batch writes only what it adds: ``key, total``.
+
+    The table of batch ``n`` also takes in those before it that together are as long as the largest power of
+    two that divides ``n + 1``. So the state before any batch lies in a few tables, one for each binary digit
+    of the batch's number, and a key that never changes is written a logarithmic number of times.
+    """
+
+    def __init__(self, folder: str, schema: str, key: str, total: str = "total"):
+        super().__init__(folder, schema)
+        self.key, self.total = key, total
+
+    @staticmethod
+    def tables(end: int, start: int = 0) -> list[int]:
+        """The batches whose tables hold what all batches from ``start`` up to before ``end`` added."""
+        found = []
+        while end > start:
+            found.append(end - 1)
+            end -= end & -end
+        return found
+
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.sum(self.total).alias(self.total))
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return self._sums(self.log.read(spark, self.tables(int(batch_id))))
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        """Add ``state``, the totals of one batch's own rows."""
+        after = int(batch_id) + 1
+        earlier = self.tables(int(batch_id), after - (after & -after))
+        if earlier:
+            old = self.log.read(state.sparkSession, earlier)
+            state = self._sums(state.select(self.key, self.total).unionByName(old.select(self.key, self.total)))
+        super().write(state, batch_id)
+
+
+def running_count_handler(out: BatchLog, state: AddedTotals, *, key: str,
                           order: Sequence[str], bucket_of: Callable[[], "F.Column"],
                           select: Sequence[str], n: str = "n"
                           ) -> Callable[[DataFrame, int], None]:
@@ -65,11 +97,7 @@ def running_count_handler(out: BatchLog, state: VersionedState, *, key: str,
                        .withColumn(n, F.col("__n") + F.coalesce(F.col("total"), F.lit(0)))
                        .drop("__n", "total"))
             out.write(counted.select(*select), batch_id)
-            grown = batch.groupBy(key).agg(F.count(F.lit(1)).alias("__added"))
-            new_state = (prior.join(grown, key, "full_outer")
-                         .select(key, (F.coalesce(F.col("total"), F.lit(0))
-                                       + F.coalesce(F.col("__added"), F.lit(0))).alias("total")))
-            state.write(new_state, batch_id)
+            state.write(batch.groupBy(key).agg(F.count(F.lit(1)).alias("total")), batch_id)
         finally:
             batch.unpersist()
 
@@ -126,28 +154,97 @@ def rise_alert_handler(out: BatchLog, state: VersionedState, interval: int) -> C
     return handle
 
 
-def sliding_max_handler(out: BatchLog, late: BatchLog, state: VersionedState, *, size_us: int, slide_us: int,
-                        delay_us: int) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler that gives each (row, window) pair to the window's maximum or to ``late``.
+def _is_left(start_us: Column, watermark_us: int | None, size_us: int) -> Column:
+    """Whether the window from ``start_us`` on has not ended by the watermark, so that it is still open."""
+    return F.lit(True) if watermark_us is None else start_us + F.lit(size_us - ew.MILLISECOND_US) > F.lit(watermark_us)
+
 
-    A row's watermark follows from all rows before it; ``state`` holds ``latest``, the largest event
-    time of earlier batches in microseconds. ``out`` gets each batch's maxima: the maximum of a
-    window is the largest of its rows there.
+class SlidingMaxima:
+    """Window maxima of a stream: ``foreachBatch`` handler that emits each window when the watermark passes its end.
+
+    A row's watermark follows from all rows before it, those of its own batch too, so the size of the batches
+    doesn't matter. Between batches only the latest event time and the panes of open windows are
+    kept. With ``late`` each (row, window) pair that comes too late is written there. With ``marker`` only rows
+    where it holds advance the watermark.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before = state.before(batch.sparkSession, batch_id).agg(F.max("latest")).first()[0]
+
+    SCHEMA = "id string, window_start timestamp, window_end timestamp, max_count int"
+
+    def __init__(self, run: str, *, size_us: int, slide_us: int, delay_us: int, late: BatchLog | None = None,
+                 marker: Column | None = None):
+        self.size, self.slide, self.delay, self.late, self.marker = size_us, slide_us, delay_us, late, marker
+        self.out = BatchLog(f"{run}/windows", self.SCHEMA)
+        self.latest = VersionedState(f"{run}/latest", "latest bigint")
+        self.panes = VersionedState(f"{run}/panes", "id string, pane bigint, windows int, max_count int")
+
+    def _watermark(self, latest: DataFrame) -> tuple[int | None, int | None]:
+        seen = latest.agg(F.max("latest")).first()[0]
+        return seen, None if seen is None else seen - self.delay
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen, before = self._watermark(self.latest.before(spark, batch_id))
         batch = batch.persist()
         try:
+            time = F.unix_micros("event_time")
+            advancing = time if self.marker is None else F.when(self.marker, time)
+            self.latest.write(batch.agg(F.greatest(F.max(advancing), F.lit(seen).cast("bigint")).alias("latest")), batch_id)
+            _, after = self._watermark(self.latest.before(spark, int(batch_id) + 1))
             bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(batch, "seq"))
-            rows = ew.with_watermark(batch, bucket, delay_us=delay_us, seen_before_us=before)
-            windowed = ew.assign_windows(rows, size_us, slide_us).persist()
-            out.write(ew.window_max(windowed.filter(ew.joins_window())), batch_id)
-            late.write(windowed.filter(~ew.joins_window())
-                       .select("seq", "id", "count", "event_time", "watermark", "window_start"), batch_id)
-            state.write(batch.agg(F.greatest(F.max(F.unix_micros("event_time")),
-                                             F.lit(before).cast("bigint")).alias("latest")), batch_id)
-            windowed.unpersist()
+            rows = ew.with_watermark(batch, bucket, delay_us=self.delay, marker=self.marker, seen_before_us=seen)
+            if self.late is not None:
+                rows = rows.persist()
+                missed = ew.assign_windows(rows.filter(F.col("event_time") <= F.col("watermark")), self.size, self.slide)
+                self.late.write(missed.filter(~ew.joins_window()).select(
+                    "seq", "id", "count", "event_time", "watermark", "window_start"), batch_id)
+            panes = ew.in_panes(rows, self.size, self.slide, watermark="watermark").unionByName(
+                self.panes.before(spark, batch_id)).persist()
+            windows = ew.merge_panes(panes, self.size, self.slide)
+            start = F.unix_micros("window_start")
+            self.out.write(windows.filter(_is_left(start, before, self.size) & ~_is_left(start, after, self.size)), batch_id)
+            self.panes.write(panes.filter(_is_left(F.col("pane"), after, self.size)), batch_id)
+            panes.unpersist()
+            rows.unpersist()
         finally:
             batch.unpersist()
 
+    def read(self, spark: SparkSession, open_too: bool = True) -> DataFrame:
+        """The windows emitted so far, and those still open as at the end of the input."""
+        emitted = self.out.read(spark).drop("batch_id")
+        if not open_too:
+            return emitted
+        _, watermark = self._watermark(self.latest.last(spark))
+        left = ew.merge_panes(self.panes.last(spark), self.size, self.slide).filter(
+            _is_left(F.unix_micros("window_start"), watermark, self.size))
+        return emitted.unionByName(left)
+
+
+def count_windows_handler(out: BatchLog, state: VersionedState, size: int) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that sums every ``size`` rows of an id, in the order of ``seq``.
+
+    Rows of an unfinished window wait in the ``state``, ``id, done, waiting``, for those of later batches,
+    and lead them there. ``done`` counts an id's full windows. ``out`` gets ``id, win, count_sum, last_seq``.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = state.before(batch.sparkSession, batch_id)
+        rows = batch.select("seq", "id", "count").unionByName(
+            before.select("id", F.explode("waiting").alias("row")).select("row.seq", "id", "row.count")).persist()
+        try:
+            bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(rows, "seq"))
+            placed = ordered.ordinal(rows, ["id"], ["seq"], bucket, out="place")
+            windows = placed.groupBy("id", F.floor((F.col("place") - 1) / size).alias("win")).agg(
+                F.count(F.lit(1)).alias("rows"), F.sum(F.col("count").cast("bigint")).alias("count_sum"),
+                F.max("seq").alias("last_seq"), F.collect_list(F.struct("seq", "count")).alias("waiting")).persist()
+            done = F.coalesce("done", F.lit(0))
+            out.write(windows.filter(F.col("rows") == size).join(before.select("id", "done"), "id", "left").select(
+                "id", (F.col("win") + done).alias("win"), "count_sum", "last_seq"), batch_id)
+            full = F.col("rows") == size
+            new = windows.groupBy("id").agg(F.count_if(full).alias("added"), F.max_by(F.when(~full, F.col("waiting")), "win").alias("left"))
+            none = F.array().cast("array<struct<seq:bigint,count:int>>")
+            state.write(before.join(new, "id", "full_outer").select(
+                "id", (done + F.coalesce("added", F.lit(0))).alias("done"), F.coalesce("left", none).alias("waiting")), batch_id)
+            windows.unpersist()
+        finally:
+            rows.unpersist()
+
     return handle

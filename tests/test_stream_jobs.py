@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keyflow.functions import json as js
 from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
 from keyflow.session import run_folder
+from keyflow.sinks.batch_log import BatchLog
 from keyflow.sources.tables import read_table
-from keyflow.streaming.batch_state import VersionedState
+from keyflow.streaming.batch_state import AddedTotals, VersionedState
 from tests.conftest import rows_of_spark
 
 
@@ -248,3 +249,50 @@ def test_roster_stream_merges_usable_messages_and_sets_others_aside(spark, root)
     quarantine = spark.read.parquet(f"{run}/roster").filter("NOT usable")
     assert {(r.partition, r.offset) for r in quarantine.collect()} == aside
     assert quarantine.filter("value IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_windows_of_a_stream_equal_the_replay_in_any_batches(spark, root, files):
+    folder, run = parts(spark, root, "visit_lines", ["seq"], files), run_folder(spark, "resumed")
+    for _ in range(2):
+        got = stream_jobs.streaming_sliding_visit_max(spark, root, folder=folder, max_files_per_trigger=1, run=run)
+        same(got, visit_jobs.sliding_visit_max(spark, root))
+    closed = stream_jobs.streaming_sliding_visit_max(spark, root, folder=folder, run=run, flush=False)
+    assert got.exceptAll(closed).count() > 0 and closed.exceptAll(got).isEmpty()
+    same(stream_jobs.streaming_marker_visit_max(spark, root, folder=folder, max_files_per_trigger=1),
+         visit_jobs.marker_watermark_visit_max(spark, root))
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_unfinished_count_windows_wait_for_later_batches(spark, root, files):
+    folder, run = parts(spark, root, "visit_lines", ["seq"], files), run_folder(spark, "resumed")
+    for _ in range(2):
+        got = stream_jobs.streaming_visit_count_windows(spark, root, folder=folder, max_files_per_trigger=1, run=run)
+        same(got.drop("last_seq"), visit_jobs.visit_count_windows(spark, root))
+    assert got.select("last_seq").distinct().count() == got.count()
+
+
+def test_a_batch_appears_once_and_whole(spark):
+    log = BatchLog(run_folder(spark, "log"), "n bigint")
+    assert log.read(spark).columns == ["n", "batch_id"] and log.read(spark).isEmpty()
+    fails = spark.range(5).select(F.raise_error(F.lit("lost")).cast("bigint").alias("n"))
+    with pytest.raises(Exception):
+        log.write(fails, 0)
+    assert log.read(spark).isEmpty()
+    log.write(spark.range(5).select(F.col("id").alias("n")), 0)
+    seen = log.read(spark)
+    log.write(spark.range(9).select(F.col("id").alias("n")), 0)  # run again: what readers see stays
+    assert seen.count() == log.read(spark).count() == 5
+    with pytest.raises(FileNotFoundError):
+        log.read(spark, [1])
+
+
+def test_totals_are_written_as_additions(spark):
+    state = AddedTotals(run_folder(spark, "totals"), "word string, total bigint", "word")
+    want = {}
+    for batch in range(11):
+        assert {r.word: r.total for r in state.before(spark, batch).collect()} == want
+        new = {"the": 2, f"w{batch}": 1}
+        state.write(spark.createDataFrame(list(new.items()), "word string, total bigint"), batch)
+        want = {word: want.get(word, 0) + new.get(word, 0) for word in {**want, **new}}
+    assert state.tables(11) == [10, 9, 7] and state.log.read(spark, [10]).count() == 2
