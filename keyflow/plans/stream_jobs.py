@@ -9,15 +9,18 @@ on new input until it is stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import render
 from keyflow.operators import lines, ordered, records, tokens
-from keyflow.plans import sensor_jobs, topic_jobs, visit_jobs
-from keyflow.plans.student_jobs import FIELDS, KV_HASH, SEARCH_INDEX
+from keyflow.plans import sensor_jobs, student_jobs, topic_jobs, visit_jobs
+from keyflow.plans.student_jobs import FIELDS
 from keyflow.session import prepare, run_folder
 from keyflow.sinks.batch_log import BatchLog
+from keyflow.sinks.stores import check_relay_topics
 from keyflow.sources import topics
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import batch_state, runner, stateful
@@ -26,6 +29,13 @@ from keyflow.streaming.processors import (QUIET_OUTPUT_SCHEMA, RISE_OUTPUT_SCHEM
                                           RiseAlert)
 
 TEXT_PRINT_LABEL = "stream"
+Writer = Callable[[DataFrame, int], None]  # takes a batch and its number, as the writers in keyflow.sinks do
+
+
+def _send(log: BatchLog, spark: SparkSession, writer: Writer | None, batch_id: int) -> None:
+    """Hand a batch as it was logged to the caller's writer, also when the batch is run again."""
+    if writer is not None:
+        writer(log.read(spark, [batch_id]).drop("batch_id"), batch_id)
 
 
 def _text_tokens(stream: DataFrame) -> DataFrame:
@@ -305,50 +315,49 @@ def _latest_stream(changes: DataFrame) -> DataFrame:
 
 
 def _upsert_to_log(spark: SparkSession, job: str, updates: DataFrame, shape, run: str | None,
-                   trigger: dict | None) -> BatchLog:
+                   trigger: dict | None, writer: Writer | None = None) -> BatchLog:
     run = run or run_folder(spark, job)
     log = BatchLog(f"{run}/store")
-    runner.finish(runner.to_batches(updates, lambda b, i: log.write(shape(b), i),
-                                    f"{run}/checkpoint", output_mode="update", trigger=trigger))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        log.write(shape(batch), batch_id)
+        _send(log, spark, writer, batch_id)
+
+    runner.finish(runner.to_batches(updates, upsert, f"{run}/checkpoint", output_mode="update", trigger=trigger))
     return log
 
 
 def streaming_kv_upsert(spark: SparkSession, root: str, *,
                         max_files_per_trigger: int | None = None,
                         folder: str | None = None,
-                        run: str | None = None, trigger: dict | None = None) -> DataFrame:
+                        run: str | None = None, trigger: dict | None = None,
+                        writer: Writer | None = None) -> DataFrame:
     """Keeps hash ``student`` current from the change stream; the highest seq per id wins."""
     prepare(spark)
     updates = _latest_stream(_student_stream(spark, root, max_files_per_trigger, folder))
 
-    def shape(b: DataFrame) -> DataFrame:
-        return b.select(F.lit(KV_HASH).alias("hash"), F.col("id").alias("field"),
-                        render.student_text().alias("value"), "seq")
-
-    log = _upsert_to_log(spark, "streaming_kv_upsert", updates, shape, run, trigger)
+    log = _upsert_to_log(spark, "streaming_kv_upsert", updates, lambda b: student_jobs.kv_rows(b, "seq"), run, trigger, writer)
     return log.latest(spark, ["hash", "field"], order="seq").drop("seq")
 
 
 def streaming_index_upsert(spark: SparkSession, root: str, *,
                            max_files_per_trigger: int | None = None,
                            folder: str | None = None,
-                           run: str | None = None, trigger: dict | None = None) -> DataFrame:
+                           run: str | None = None, trigger: dict | None = None,
+                           writer: Writer | None = None) -> DataFrame:
     """Keeps index ``student_test`` current from the change stream; the highest seq per id wins."""
     prepare(spark)
     updates = _latest_stream(_student_stream(spark, root, max_files_per_trigger, folder))
 
-    def shape(b: DataFrame) -> DataFrame:
-        return b.select(F.lit(SEARCH_INDEX).alias("index"), F.col("id").alias("doc_id"),
-                        render.json_object(FIELDS).alias("doc"), "seq")
-
-    log = _upsert_to_log(spark, "streaming_index_upsert", updates, shape, run, trigger)
+    log = _upsert_to_log(spark, "streaming_index_upsert", updates, lambda b: student_jobs.index_rows(b, "seq"), run, trigger, writer)
     return log.latest(spark, ["index", "doc_id"], order="seq").drop("seq")
 
 
 def streaming_student_upsert(spark: SparkSession, root: str, *,
                              max_files_per_trigger: int | None = None,
                              folder: str | None = None,
-                             run: str | None = None, trigger: dict | None = None) -> DataFrame:
+                             run: str | None = None, trigger: dict | None = None,
+                             writer: Writer | None = None) -> DataFrame:
     """Applies the change stream to ``student_table`` with the partial upsert, batch by batch.
 
     Streaming state keeps, per id, the age of its highest-seq change and the name and gender of
@@ -361,8 +370,13 @@ def streaming_student_upsert(spark: SparkSession, root: str, *,
     updates = changes.groupBy("id").agg(
         F.max_by("age", "seq").alias("age"), F.min_by("name", "seq").alias("name"),
         F.min_by("gender", "seq").alias("gender"), F.max("seq").alias("seq"))
-    log = _upsert_to_log(spark, "streaming_student_upsert", updates, lambda b: b, run, trigger)
-    newest = log.latest(spark, ["id"], order="seq").withColumn("__changed", F.lit(True))
+    log = _upsert_to_log(spark, "streaming_student_upsert", updates, lambda b: b, run, trigger, writer)
+    return _students_after(spark, root, log.latest(spark, ["id"], order="seq"))
+
+
+def _students_after(spark: SparkSession, root: str, newest: DataFrame) -> DataFrame:
+    """``student_table`` after changes: those it has take the ``age``, others are inserted with all fields."""
+    newest = newest.withColumn("__changed", F.lit(True))
     target = read_table(spark, root, "student_table").withColumn("__present", F.lit(True))
     j = target.alias("t").join(newest.alias("c"), "id", "full_outer")
     present = F.col("t.__present").isNotNull()
@@ -374,6 +388,45 @@ def streaming_student_upsert(spark: SparkSession, root: str, *,
         F.when(present, F.col("t.gender")).otherwise(F.col("c.gender")).alias("gender"))
 
 
+def student_store_drift(spark: SparkSession, root: str, *,
+                        max_files_per_trigger: int | None = None,
+                        folder: str | None = None,
+                        run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Students on whom a table and a search index disagree that one change stream keeps current.
+
+    Each batch goes to three targets in the run's folder: ``table`` takes new students whole and then only their
+    age, the hash ``hash`` and the index ``index`` take the last change whole. Returned are the students that the index lacks or holds
+    with other values: ``id, in_index`` and the fields in both.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "student_store_drift")
+    changes = _student_stream(spark, root, max_files_per_trigger, folder)
+    order = F.col("seq")
+    updates = changes.groupBy("id").agg(
+        F.max_by(F.struct(*FIELDS[1:]), order).alias("last"), F.max_by("age", order).alias("age"),
+        F.min_by("name", order).alias("name"), F.min_by("gender", order).alias("gender"), F.max("seq").alias("seq"))
+    changed, table, hashes, index = (BatchLog(f"{run}/{name}") for name in ("changed", "table", "hash", "index"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        changed.write(batch, batch_id)  # the streaming state is read once, for all three
+        batch = changed.read(spark, [batch_id]).drop("batch_id")
+        last = batch.select("seq", "id", "last.*")
+        table.write(batch.drop("last"), batch_id)
+        hashes.write(student_jobs.kv_rows(last, "seq"), batch_id)
+        index.write(student_jobs.index_rows(last, "seq"), batch_id)
+
+    runner.finish(runner.to_batches(updates, keep, f"{run}/checkpoint", output_mode="update", trigger=trigger))
+    students = _students_after(spark, root, table.latest(spark, ["id"], order="seq")).alias("t")
+    found = index.latest(spark, ["index", "doc_id"], order="seq").select(
+        F.from_json("doc", student_jobs.STUDENT_JSON_SCHEMA).alias("d")).select("d.*").alias("i")
+    same = F.lit(True)
+    for field in FIELDS:
+        same = same & F.col(f"t.{field}").eqNullSafe(F.col(f"i.{field}"))
+    return students.join(found, F.col("t.id") == F.col("i.id"), "left").filter(~same).select(
+        "t.id", F.col("i.id").isNotNull().alias("in_index"),
+        *[F.col(f"{side}.{field}").alias(f"{name}_{field}") for side, name in (("t", "table"), ("i", "index")) for field in FIELDS[1:]])
+
+
 def roster_topic_upsert(spark: SparkSession, root: str, *,
                         max_files_per_trigger: int | None = None,
                         folder: str | None = None,
@@ -402,44 +455,100 @@ def roster_topic_upsert(spark: SparkSession, root: str, *,
     return spark.read.parquet(f"{run}/student_table")
 
 
-def _topic_stream(spark: SparkSession, root: str, topic: str, folder: str | None) -> DataFrame:
-    msgs = stream_table(spark, root, "topic_messages", folder=folder)
-    msgs = msgs.filter((F.col("topic") == topic) & F.col("value").isNotNull())
-    return msgs.dropDuplicates(list(topics.POSITION))
+def _run_topic(spark: SparkSession, root: str, topic: str | None, run: str, handle: Writer, max_files_per_trigger: int | None,
+               folder: str | None, trigger: dict | None) -> VersionedState:
+    """Give each message of a topic, or of all, to ``handle`` once; returns the ranges of offsets received."""
+    messages = stream_table(spark, root, "topic_messages", folder=folder, max_files_per_trigger=max_files_per_trigger)
+    if topic is not None:
+        messages = messages.filter(F.col("topic") == topic)
+    ranges = VersionedState(f"{run}/received", topics.RANGES)
+    runner.finish(runner.to_batches(messages, batch_state.once_handler(ranges, handle), f"{run}/checkpoint", trigger=trigger))
+    return ranges
 
 
-def topic_append_once(spark: SparkSession, root: str, *, folder: str | None = None,
-                      run: str | None = None, trigger: dict | None = None) -> DataFrame:
+def topic_delivery_audit(spark: SparkSession, root: str, *, max_files_per_trigger: int | None = None,
+                         folder: str | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Unbroken ranges of offsets received per partition: ``topic, partition, first_offset, last_offset, messages, deliveries``.
+
+    Offsets between two ranges never arrived; more deliveries than messages are repeated ones.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "topic_delivery_audit")
+    ranges = _run_topic(spark, root, None, run, lambda batch, batch_id: None, max_files_per_trigger, folder, trigger)
+    return ranges.last(spark).select("topic", "partition", "first_offset", "last_offset",
+                                     (F.col("last_offset") - F.col("first_offset") + 1).alias("messages"), "deliveries")
+
+
+def topic_append_once(spark: SparkSession, root: str, *, max_files_per_trigger: int | None = None, folder: str | None = None,
+                      run: str | None = None, trigger: dict | None = None, writer: Writer | None = None) -> DataFrame:
     """Ledger payloads delivered to a table once each, with an insert time: ``value, insert_time``.
 
-    Replayed deliveries are removed by source position in streaming state; each micro-batch is
-    published as one batch of the target, and a replayed batch replaces its own attempt.
+    Each micro-batch is published as one batch of the target. ``writer`` gets the same rows with their ``partition``
+    and ``offset``: a :class:`~keyflow.sinks.relational.TransactionalAppendWriter` appends them to a
+    database table in one transaction.
     """
     prepare(spark)
     run = run or run_folder(spark, "topic_append_once")
-    msgs = topics.decoded(_topic_stream(spark, root, "ledger_in", folder))
-    rows = msgs.select("partition", "offset", "value",
-                       F.current_timestamp().alias("insert_time"))
-    log = BatchLog(f"{run}/table", "partition int, offset bigint, value string, "
-                                   "insert_time timestamp")
-    runner.finish(runner.to_batches(rows, log, f"{run}/checkpoint", trigger=trigger))
+    log = BatchLog(f"{run}/table", "partition int, offset bigint, value string, insert_time timestamp")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = topics.decoded(batch.filter(F.col("value").isNotNull()))
+        log.write(rows.select("partition", "offset", "value", F.current_timestamp().alias("insert_time")), batch_id)
+        _send(log, spark, writer, batch_id)
+
+    _run_topic(spark, root, topic_jobs.LEDGER, run, append, max_files_per_trigger, folder, trigger)
     return log.read(spark).select("value", "insert_time")
 
 
-def topic_json_relay(spark: SparkSession, root: str, *, folder: str | None = None,
+def topic_json_relay(spark: SparkSession, root: str, *, max_files_per_trigger: int | None = None, folder: str | None = None,
                      target_topic: str = "roster_json_relay", run: str | None = None,
-                     trigger: dict | None = None) -> DataFrame:
+                     trigger: dict | None = None, writer: Writer | None = None) -> DataFrame:
     """Roster messages relayed once each to another topic: ``partition, offset, key, value``.
 
-    The relay keeps the source position with every record; the output topic here is a folder of
-    topic-shaped files written by the exactly-once file sink.
+    The relay keeps the source position with every record; the output topic here is a log of
+    topic-shaped batches, each of which appears once. ``writer`` gets the same records.
     """
-    from keyflow.sinks.stores import check_relay_topics
-    check_relay_topics("roster_json", target_topic)
+    check_relay_topics(topic_jobs.ROSTER, target_topic)
     prepare(spark)
     run = run or run_folder(spark, "topic_json_relay")
-    msgs = topics.decoded(_topic_stream(spark, root, "roster_json", folder), key=True)
-    out = msgs.select("partition", "offset", "key", "value", F.lit(target_topic).alias("topic"))
-    runner.finish(runner.to_files(out, f"{run}/{target_topic}", f"{run}/checkpoint", trigger=trigger))
-    return spark.read.parquet(f"{run}/{target_topic}").select("partition", "offset", "key",
-                                                              "value")
+    log = BatchLog(f"{run}/{target_topic}", "partition int, offset bigint, key string, value string, topic string")
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        rows = topics.decoded(batch.filter(F.col("value").isNotNull()), key=True)
+        log.write(rows.select("partition", "offset", "key", "value", F.lit(target_topic).alias("topic")), batch_id)
+        _send(log, spark, writer, batch_id)
+
+    _run_topic(spark, root, topic_jobs.ROSTER, run, relay, max_files_per_trigger, folder, trigger)
+    return log.read(spark).select("partition", "offset", "key", "value")
+
+
+def topic_token_pairs(spark: SparkSession, root: str, *, max_files_per_trigger: int | None = None, folder: str | None = None,
+                      run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """``(word, 1)`` per token of the chatter stream, as the keep-first rolling reduce emits."""
+    prepare(spark)
+    run = run or run_folder(spark, "topic_token_pairs")
+    log = BatchLog(f"{run}/out", "partition int, offset bigint, pos int, word string, n int")
+
+    def pairs(batch: DataFrame, batch_id: int) -> None:
+        log.write(topic_jobs.token_pairs(batch), batch_id)
+
+    _run_topic(spark, root, topic_jobs.CHATTER, run, pairs, max_files_per_trigger, folder, trigger)
+    return log.read(spark).drop("batch_id")
+
+
+def topic_running_word_count(spark: SparkSession, root: str, *, max_files_per_trigger: int | None = None,
+                             folder: str | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Running count per word of the chatter stream: ``partition, offset, pos, word, n``.
+
+    Counts go on from batch to batch and, within one, by partition, offset and place.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "topic_running_word_count")
+    columns = ("partition", "offset", "pos", "word", "n")
+    log = BatchLog(f"{run}/out", "partition int, offset bigint, pos int, word string, n bigint")
+    counts = batch_state.running_count_handler(
+        log, AddedTotals(f"{run}/state", "word string, total bigint", "word"), key="word", order=columns[:3],
+        bucket_of=topic_jobs.offset_bucket, select=columns)
+    _run_topic(spark, root, topic_jobs.CHATTER, run, lambda batch, batch_id: counts(
+        topic_jobs.chatter_tokens(batch).withColumnRenamed("token", "word"), batch_id), max_files_per_trigger, folder, trigger)
+    return log.read(spark).select(*columns)

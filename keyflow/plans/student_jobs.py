@@ -63,16 +63,16 @@ def latest_students(changes: DataFrame) -> DataFrame:
     return records.latest_per_key(changes.filter(F.col("id").isNotNull()), "id", "seq", FIELDS)
 
 
-def kv_rows(latest: DataFrame) -> DataFrame:
+def kv_rows(latest: DataFrame, *keep: str) -> DataFrame:
     """Key-value rows ``hash, field, value`` with value ``Student(id,name,age,gender)``."""
     return latest.select(F.lit(KV_HASH).alias("hash"), F.col("id").alias("field"),
-                         render.student_text().alias("value"))
+                         render.student_text().alias("value"), *keep)
 
 
-def index_rows(latest: DataFrame) -> DataFrame:
+def index_rows(latest: DataFrame, *keep: str) -> DataFrame:
     """Search documents ``index, doc_id, doc`` with the four fields as JSON (nulls as null)."""
     return latest.select(F.lit(SEARCH_INDEX).alias("index"), F.col("id").alias("doc_id"),
-                         render.json_object(FIELDS).alias("doc"))
+                         render.json_object(FIELDS).alias("doc"), *keep)
 
 
 def student_kv_upsert(spark: SparkSession, root: str) -> DataFrame:

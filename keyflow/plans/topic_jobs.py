@@ -6,7 +6,7 @@ and ``chatter`` (lines of words).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
@@ -42,7 +42,12 @@ def chatter_tokens(messages: DataFrame) -> DataFrame:
 
 def topic_token_pairs(spark: SparkSession, root: str) -> DataFrame:
     """``(word, 1)`` per chatter token, as the keep-first rolling reduce emits."""
-    pairs = tokens.first_value_pairs(chatter_tokens(_messages(spark, root)))
+    return token_pairs(_messages(spark, root))
+
+
+def token_pairs(messages: DataFrame) -> DataFrame:
+    """``partition, offset, pos, word, n`` with ``n`` 1 for each token of the chatter among ``messages``."""
+    pairs = tokens.first_value_pairs(chatter_tokens(messages))
     return pairs.select("partition", "offset", "pos", F.col("token").alias("word"), "n")
 
 
@@ -52,12 +57,16 @@ def topic_prefix_relay(spark: SparkSession, root: str) -> DataFrame:
     return relayed.select("partition", "offset", "pos", "value")
 
 
+def offset_bucket() -> Column:
+    """Bucket for messages ordered by partition and offset: the partition and a run of its offsets."""
+    return F.struct(F.col("partition").alias("p"),
+                    F.floor(F.col("offset") / OFFSETS_PER_BUCKET).cast("bigint").alias("o"))
+
+
 def topic_running_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Running count per chatter word in (partition, offset, pos) order: the real count."""
     toks = chatter_tokens(_messages(spark, root))
-    bucket = F.struct(F.col("partition").alias("p"),
-                      F.floor(F.col("offset") / OFFSETS_PER_BUCKET).cast("bigint").alias("o"))
-    counted = tokens.running_word_count(toks, ("partition", "offset", "pos"), bucket)
+    counted = tokens.running_word_count(toks, ("partition", "offset", "pos"), offset_bucket())
     return counted.select("partition", "offset", "pos", F.col("token").alias("word"), "n")
 
 

@@ -1,15 +1,17 @@
 """Exactly-once delivery of micro-batches into a relational table through DB-API connections.
 
-Executors insert the batch into a staging table, each row with its source position; tasks may be
-retried, so staging can hold a row twice. The driver then runs one transaction that checks a
-ledger of committed ``(query_id, batch_id)`` pairs, copies the batch's staged rows deduplicated on
-source position (never on payload: equal payloads are different messages), records the batch in
-the ledger and commits. A replayed batch finds itself in the ledger and is skipped. Errors
-propagate and roll the transaction back, so a failed batch is replayed whole.
+A ledger holds the committed ``(query_id, batch_id)`` pairs, and a batch found there is skipped. Otherwise
+executors insert its rows into a staging table under the number of this attempt; tasks may be retried, so
+staging can hold a row twice. The driver then runs one transaction that copies the attempt's staged rows
+deduplicated on source position (never on payload: equal payloads are different messages), records the batch
+in the ledger and removes what was staged for it. Rows that a failed attempt left behind, or that a late task of it
+still adds, have another number and are never published. Errors propagate and roll the transaction back, so a failed
+batch is replayed whole.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -23,6 +25,7 @@ class TransactionalAppendWriter:
     driver for the commit. ``position`` names the columns that identify a source message.
     ``placeholder`` is the driver's parameter marker (``?`` or ``%s``). With
     ``insert_time_column`` the commit also stamps each row with the database's current time.
+    The table ``{table}_staging`` has the columns ``query_id, batch_id, attempt``, the position and ``columns``.
     Identifiers are quoted with ``quote`` (a backtick for MySQL).
     """
 
@@ -45,11 +48,12 @@ class TransactionalAppendWriter:
         """A quoted identifier, so column names such as ``offset`` are safe in SQL."""
         return f"{self.quote}{name}{self.quote}"
 
-    def _stage(self, batch: DataFrame, batch_id: int) -> None:
+    def _stage(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
         connect, staging, ph = self.connect, self.staging, self.ph
         cols = self.position + self.columns
-        sql = (f"INSERT INTO {staging} (batch_id, {', '.join(self._q(c) for c in cols)}) "
-               f"VALUES ({', '.join([ph] * (len(cols) + 1))})")
+        known = (self.query_id, batch_id, attempt)
+        sql = (f"INSERT INTO {staging} (query_id, batch_id, attempt, {', '.join(self._q(c) for c in cols)}) "
+               f"VALUES ({', '.join([ph] * (len(cols) + 3))})")
 
         def send(rows: Iterable) -> None:
             conn = connect()
@@ -57,7 +61,7 @@ class TransactionalAppendWriter:
                 cur = conn.cursor()
                 chunk = []
                 for r in rows:
-                    chunk.append((batch_id, *[r[c] for c in cols]))
+                    chunk.append((*known, *[r[c] for c in cols]))
                     if len(chunk) >= 1000:
                         cur.executemany(sql, chunk)
                         chunk = []
@@ -69,33 +73,31 @@ class TransactionalAppendWriter:
 
         batch.select(*cols).foreachPartition(send)
 
-    def _publish(self, batch_id: int) -> bool:
+    def _committed(self, cur: Any, batch_id: int) -> bool:
+        cur.execute(f"SELECT 1 FROM {self.ledger} WHERE query_id = {self.ph} AND batch_id = {self.ph}",
+                    (self.query_id, batch_id))
+        return cur.fetchone() is not None
+
+    def _merge(self, cur: Any, attempt: str) -> None:
+        """Copy the attempt's rows into the target."""
+        pos = ", ".join(self._q(c) for c in self.position)
+        cols = ", ".join(self._q(c) for c in self.columns)
+        target_cols, select_cols = cols, cols
+        if self.insert_time_column:
+            target_cols += f", {self._q(self.insert_time_column)}"
+            select_cols += ", CURRENT_TIMESTAMP"
+        # Retried tasks stage identical copies of a message; DISTINCT over position and
+        # payload removes them, while equal payloads at other positions stay.
+        cur.execute(
+            f"INSERT INTO {self.table} ({target_cols}) SELECT {select_cols} FROM "
+            f"(SELECT DISTINCT {pos}, {cols} FROM {self.staging} WHERE attempt = {self.ph}) s", (attempt,))
+
+    def _in_transaction(self, run: Callable[[Any], Any]) -> Any:
         conn = self.connect()
-        ph = self.ph
         try:
-            cur = conn.cursor()
-            cur.execute(f"SELECT 1 FROM {self.ledger} WHERE query_id = {ph} AND batch_id = {ph}",
-                        (self.query_id, batch_id))
-            if cur.fetchone():
-                conn.rollback()
-                return False
-            pos = ", ".join(self._q(c) for c in self.position)
-            cols = ", ".join(self._q(c) for c in self.columns)
-            target_cols, select_cols = cols, cols
-            if self.insert_time_column:
-                target_cols += f", {self._q(self.insert_time_column)}"
-                select_cols += ", CURRENT_TIMESTAMP"
-            # Retried tasks stage identical copies of a message; DISTINCT over position and
-            # payload removes them, while equal payloads at other positions stay.
-            cur.execute(
-                f"INSERT INTO {self.table} ({target_cols}) SELECT {select_cols} FROM "
-                f"(SELECT DISTINCT {pos}, {cols} FROM {self.staging} WHERE batch_id = {ph}) s",
-                (batch_id,))
-            cur.execute(f"INSERT INTO {self.ledger} (query_id, batch_id) VALUES ({ph}, {ph})",
-                        (self.query_id, batch_id))
-            cur.execute(f"DELETE FROM {self.staging} WHERE batch_id = {ph}", (batch_id,))
+            result = run(conn.cursor())
             conn.commit()
-            return True
+            return result
         except Exception:
             conn.rollback()
             raise
@@ -103,8 +105,18 @@ class TransactionalAppendWriter:
             conn.close()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._stage(batch, batch_id)
-        self._publish(batch_id)
+        if self._in_transaction(lambda cur: self._committed(cur, batch_id)):
+            return
+        attempt = uuid.uuid4().hex
+        self._stage(batch, batch_id, attempt)
+
+        def publish(cur: Any) -> None:
+            if not self._committed(cur, batch_id):
+                self._merge(cur, attempt)
+                cur.execute(f"INSERT INTO {self.ledger} (query_id, batch_id) VALUES ({self.ph}, {self.ph})", (self.query_id, batch_id))
+            cur.execute(f"DELETE FROM {self.staging} WHERE query_id = {self.ph} AND batch_id = {self.ph}", (self.query_id, batch_id))
+
+        self._in_transaction(publish)
 
 
 class TransactionalUpsertWriter(TransactionalAppendWriter):
@@ -122,35 +134,13 @@ class TransactionalUpsertWriter(TransactionalAppendWriter):
         self.key = key
         self.update = list(update)
 
-    def _publish(self, batch_id: int) -> bool:
-        conn = self.connect()
+    def _merge(self, cur: Any, attempt: str) -> None:
         ph, q = self.ph, self._q
         k = q(self.key)
-        try:
-            cur = conn.cursor()
-            cur.execute(f"SELECT 1 FROM {self.ledger} WHERE query_id = {ph} AND batch_id = {ph}",
-                        (self.query_id, batch_id))
-            if cur.fetchone():
-                conn.rollback()
-                return False
-            staged = (f"(SELECT DISTINCT {k}, {', '.join(q(c) for c in self.columns)} "
-                      f"FROM {self.staging} WHERE batch_id = {ph})")
-            sets = ", ".join(f"{q(c)} = (SELECT s.{q(c)} FROM {staged} s WHERE s.{k} = "
-                             f"{self.table}.{k})" for c in self.update)
-            cur.execute(f"UPDATE {self.table} SET {sets} WHERE {k} IN "
-                        f"(SELECT {k} FROM {self.staging} WHERE batch_id = {ph})",
-                        (batch_id,) * len(self.update) + (batch_id,))
-            cols = ", ".join(q(c) for c in [self.key] + self.columns)
-            cur.execute(f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staged} s "
-                        f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.{k} = s.{k})",
-                        (batch_id,))
-            cur.execute(f"INSERT INTO {self.ledger} (query_id, batch_id) VALUES ({ph}, {ph})",
-                        (self.query_id, batch_id))
-            cur.execute(f"DELETE FROM {self.staging} WHERE batch_id = {ph}", (batch_id,))
-            conn.commit()
-            return True
-        except Exception:
-            conn.rollback()
-            raise
-        finally:
-            conn.close()
+        staged = f"(SELECT DISTINCT {k}, {', '.join(q(c) for c in self.columns)} FROM {self.staging} WHERE attempt = {ph})"
+        sets = ", ".join(f"{q(c)} = (SELECT s.{q(c)} FROM {staged} s WHERE s.{k} = {self.table}.{k})" for c in self.update)
+        cur.execute(f"UPDATE {self.table} SET {sets} WHERE {k} IN (SELECT {k} FROM {self.staging} WHERE attempt = {ph})",
+                    (attempt,) * (len(self.update) + 1))
+        cols = ", ".join(q(c) for c in [self.key] + self.columns)
+        cur.execute(f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staged} s "
+                    f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.{k} = s.{k})", (attempt,))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import alerts, ordered
 from keyflow.operators import event_windows as ew
 from keyflow.sinks.batch_log import BatchLog
+from keyflow.sources import topics
 
 LONG_MIN = -(1 << 63)
 
@@ -248,3 +249,21 @@ def count_windows_handler(out: BatchLog, state: VersionedState, size: int) -> Ca
             rows.unpersist()
 
     return handle
+
+
+def once_handler(ranges: VersionedState, handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that gives each topic message to ``handle`` once, however often it is delivered.
+
+    What was received is kept in ``ranges`` as unbroken ranges of offsets, so the state grows with their gaps, not
+    with the messages.
+    """
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        before = ranges.before(batch.sparkSession, batch_id)
+        batch = batch.persist()
+        try:
+            handle(topics.outside_ranges(batch, before), batch_id)
+            ranges.write(topics.offset_ranges(batch, before), batch_id)
+        finally:
+            batch.unpersist()
+
+    return receive

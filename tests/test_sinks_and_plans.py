@@ -71,7 +71,7 @@ def test_relational_append_is_once_per_batch(spark, root):
 
     with connect() as c:
         c.execute("CREATE TABLE ledger_rows (value TEXT, insert_time TEXT)")
-        c.execute('CREATE TABLE ledger_rows_staging (batch_id INTEGER, "partition" INTEGER, '
+        c.execute('CREATE TABLE ledger_rows_staging (query_id TEXT, batch_id INTEGER, attempt TEXT, "partition" INTEGER, '
                   '"offset" INTEGER, value TEXT)')
         c.execute("CREATE TABLE keyflow_batches (query_id TEXT, batch_id INTEGER, "
                   "PRIMARY KEY (query_id, batch_id))")
@@ -144,7 +144,7 @@ def test_relational_upsert_applies_student_changes(spark, root):
         c.execute("CREATE TABLE student (id TEXT PRIMARY KEY, name TEXT, age INTEGER, "
                   "gender TEXT)")
         c.executemany("INSERT INTO student VALUES (?, ?, ?, ?)", [tuple(r) for r in table])
-        c.execute("CREATE TABLE student_staging (batch_id INTEGER, id TEXT, name TEXT, "
+        c.execute("CREATE TABLE student_staging (query_id TEXT, batch_id INTEGER, attempt TEXT, id TEXT, name TEXT, "
                   "age INTEGER, gender TEXT)")
         c.execute("CREATE TABLE keyflow_batches (query_id TEXT, batch_id INTEGER, "
                   "PRIMARY KEY (query_id, batch_id))")
@@ -178,3 +178,26 @@ def test_side_outputs_are_written_in_one_pass(spark, root):
     rejected = spark.read.parquet(f"{folder}/sensors/kind=quarantine")
     assert readings.count() == sensor_jobs.parse_sensor_lines(spark, root).count()
     assert rejected.count() == sensor_jobs.sensor_line_quarantine(spark, root).count()
+
+
+def test_what_a_failed_attempt_staged_is_never_published(spark):
+    db = os.path.join(tempfile.mkdtemp(prefix="kf-db-"), "target.db")
+
+    def connect():
+        return sqlite3.connect(db, timeout=30)
+
+    with connect() as c:
+        c.execute("CREATE TABLE target (value TEXT)")
+        c.execute("CREATE TABLE target_staging (query_id TEXT, batch_id INTEGER, attempt TEXT, place INTEGER, value TEXT)")
+        c.execute("CREATE TABLE keyflow_batches (query_id TEXT, batch_id INTEGER, PRIMARY KEY (query_id, batch_id))")
+    rows = lambda *values: spark.createDataFrame(list(enumerate(values)), "place int, value string").coalesce(1)
+    first, second = (TransactionalAppendWriter(connect, "target", ["value"], ["place"], query_id=name) for name in "ab")
+    with pytest.raises(Exception):
+        first(rows("lost", "lost too", None).withColumn("value", F.coalesce("value", F.raise_error(F.lit("stopped")))), 0)
+    first._stage(rows("left behind"), 0, "an earlier attempt")
+    first(rows("a0"), 0)
+    first(rows("a0"), 0)
+    second(rows("b0"), 0)  # another query's batch of the same number
+    with connect() as c:
+        assert sorted(c.execute("SELECT value FROM target").fetchall()) == [("a0",), ("b0",)]
+        assert c.execute("SELECT count(*) FROM target_staging").fetchone() == (0,)

@@ -1,5 +1,8 @@
 """Streaming jobs against their batch forms, in one micro-batch and in several."""
 
+import json
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -9,6 +12,7 @@ from keyflow.functions import json as js
 from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
 from keyflow.session import run_folder
 from keyflow.sinks.batch_log import BatchLog
+from keyflow.sources import topics
 from keyflow.sources.tables import read_table
 from keyflow.streaming.batch_state import AddedTotals, VersionedState
 from tests.conftest import rows_of_spark
@@ -296,3 +300,58 @@ def test_totals_are_written_as_additions(spark):
         state.write(spark.createDataFrame(list(new.items()), "word string, total bigint"), batch)
         want = {word: want.get(word, 0) + new.get(word, 0) for word in {**want, **new}}
     assert state.tables(11) == [10, 9, 7] and state.log.read(spark, [10]).count() == 2
+
+
+def test_offset_ranges_equal_plain_sets(spark):
+    rng = random.Random(2)
+    received, ranges = [], None
+    for _ in range(3):
+        batch = [("t", p, rng.choice([rng.randrange(40), rng.randrange(200, 1000)])) for p in (0, 1) for _ in range(60)]
+        messages = spark.createDataFrame([(*row, "x") for row in batch], "topic string, partition int, offset bigint, value string")
+        if ranges is not None:
+            new = {(r.partition, r.offset) for r in topics.outside_ranges(messages, ranges, span=16).collect()}
+            assert new == {row[1:] for row in batch} - {row[1:] for row in received}
+        received += batch
+        ranges = topics.offset_ranges(messages, ranges, span=16)
+        got = sorted((r.partition, r.first_offset, r.last_offset, r.deliveries) for r in ranges.collect())
+        want = []
+        for p in (0, 1):
+            for offset in sorted({row[2] for row in received if row[1] == p}):
+                if not want or want[-1][0] != p or want[-1][2] != offset - 1:
+                    want.append([p, offset, offset, 0])
+                want[-1][2] = offset
+                want[-1][3] += sum(row[1:] == (p, offset) for row in received)
+        assert got == [tuple(row) for row in want]
+
+
+def test_topic_streams_take_each_message_once(spark, root):
+    folder, run = run_folder(spark, "messages"), run_folder(spark, "resumed")
+    messages = read_table(spark, root, "topic_messages")
+    for part in (F.col("offset") % 1000 < 600, F.lit(True)):  # the second start delivers the first part again
+        messages.filter(part).write.mode("append").parquet(folder)
+        audit = stream_jobs.topic_delivery_audit(spark, root, folder=folder, run=f"{run}/audit")
+        pairs = stream_jobs.topic_token_pairs(spark, root, folder=folder, run=f"{run}/pairs")
+        counts = stream_jobs.topic_running_word_count(spark, root, folder=folder, run=f"{run}/counts")
+    same(pairs, topic_jobs.topic_token_pairs(spark, root))
+    totals = lambda rows: rows.groupBy("word").agg(F.max("n").alias("n"), F.count_distinct("n").alias("steps"), F.count("*").alias("rows"))
+    same(totals(counts), totals(topic_jobs.topic_running_word_count(spark, root)))
+    assert audit.agg(F.sum("deliveries")).first()[0] == spark.read.parquet(folder).count()
+    assert audit.agg(F.sum("messages")).first()[0] == topic_jobs.topic_replay_dedup(spark, root).count()
+
+
+def test_stores_drift_apart_by_their_rules(spark, root):
+    folder = run_folder(spark, "changes")
+    read_table(spark, root, "student_changes").repartition(3).write.parquet(folder)
+    got = stream_jobs.student_store_drift(spark, root, folder=folder, max_files_per_trigger=1)
+    table = {r.id: (r.name, r.age, r.gender) for r in student_jobs.student_partial_upsert(spark, root).collect()}
+    index = {r.doc_id: tuple(json.loads(r.doc)[f] for f in ("name", "age", "gender"))
+             for r in student_jobs.student_index_upsert(spark, root).collect()}
+    want = {(i, i in index, *row, *index.get(i, (None,) * 3)) for i, row in table.items() if index.get(i) != row}
+    rows = [tuple(r) for r in got.collect()]
+    assert set(rows) == want and len(rows) == len(want) > 0
+
+
+def test_jobs_hand_their_batches_to_a_writer(spark, root):
+    got = []
+    job = stream_jobs.topic_append_once(spark, root, writer=lambda batch, batch_id: got.extend(batch.select("value").collect()))
+    assert sorted(r.value for r in got) == sorted(r.value for r in job.collect())
