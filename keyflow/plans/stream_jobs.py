@@ -22,6 +22,7 @@ from keyflow.session import prepare, run_folder
 from keyflow.sinks.batch_log import BatchLog
 from keyflow.sinks.stores import check_relay_topics
 from keyflow.sources import topics
+from keyflow.sources.growing_files import GrowingLinesSource
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import batch_state, runner, stateful
 from keyflow.streaming.batch_state import AddedTotals, SlidingMaxima, VersionedState
@@ -29,6 +30,7 @@ from keyflow.streaming.processors import (QUIET_OUTPUT_SCHEMA, RISE_OUTPUT_SCHEM
                                           RiseAlert)
 
 TEXT_PRINT_LABEL = "stream"
+BYTES_PER_BUCKET = 64 << 20
 Writer = Callable[[DataFrame, int], None]  # takes a batch and its number, as the writers in keyflow.sinks do
 
 
@@ -89,6 +91,39 @@ def word_totals_stream(spark: SparkSession, root: str, *,
     return log.latest(spark, ["word"])
 
 
+def follow_log_files(spark: SparkSession, folder: str, *, run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Lines of the growing text files below ``folder``, each taken in once: ``path, line_no, start_byte, line``.
+
+    A line is read when its line feed has arrived. :func:`followed_words` has the totals of the words so far.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "follow_log_files")
+    spark.dataSource.register(GrowingLinesSource)
+    stream = spark.readStream.format(GrowingLinesSource.name()).option("path", folder).load()
+    log = BatchLog(f"{run}/lines", "path string, line_no bigint, start_byte bigint, line string")
+    number = batch_state.running_count_handler(
+        log, AddedTotals(f"{run}/line_counts", "path string, total bigint", "path"), key="path", order=("start_byte",),
+        bucket_of=lambda: F.floor(F.col("start_byte") / BYTES_PER_BUCKET), select=("path", "line_no", "start_byte", "line"), n="line_no")
+    words = _followed_totals(run)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        number(batch, batch_id)
+        found = _text_tokens(log.read(spark, [batch_id]))
+        words.write(found.groupBy("word").agg(F.count(F.lit(1)).alias("total")), batch_id)
+
+    runner.finish(runner.to_batches(stream, take_in, f"{run}/checkpoint", trigger=trigger))
+    return log.read(spark).drop("batch_id")
+
+
+def _followed_totals(run: str) -> AddedTotals:
+    return AddedTotals(f"{run}/words", "word string, total bigint", "word")
+
+
+def followed_words(spark: SparkSession, run: str) -> DataFrame:
+    """Word totals of all lines that a run of :func:`follow_log_files` has taken in: ``word, n``."""
+    return _followed_totals(run).last(spark).withColumnRenamed("total", "n")
+
+
 def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
     """The streaming word count stopped after part of its input and resumed from its checkpoint.
 

@@ -10,7 +10,6 @@ releases it in ``close``, also after an error.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -18,6 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.sources.files import open_folder
+
 
 def write_table(df: DataFrame, make_writer: Callable[[], Any]) -> None:
     """Write every partition of a table through a new writer from ``make_writer``."""
@@ -48,35 +49,39 @@ def write_stream(stream: DataFrame, make_writer: Callable[[], Any], checkpoint:
 
 class JsonLinesWriter:
     """A file-backed writer: each (partition, epoch) opens its own JSON-lines file in ``folder``,
-    which must be a file system path every executor can reach (a mounted shared folder).
+    the address of a folder that every executor can reach.
 
     Rows are buffered and flushed every ``flush_every`` rows; the file appears under its final
     name only when closed without error, so a retried task leaves no partial file behind.
     """
 
     def __init__(self, folder: str, flush_every: int = 1000):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder
         self.flush_every = flush_every
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self.final = os.path.join(self.folder, f"part-{epoch_id:05d}-{partition_id:05d}.jsonl")
-        self.temp = os.path.join(self.folder, f".{uuid.uuid4().hex}.tmp")
-        self.handle = open(self.temp, "w", encoding="utf-8")
+        self.files, top = open_folder(self.folder)
+        self.files.create_dir(top, recursive=True)
+        self.final = f"{top}/part-{epoch_id:05d}-{partition_id:05d}.jsonl"
+        self.temp = f"{top}/.{uuid.uuid4().hex}.tmp"
+        self.handle = self.files.open_output_stream(self.temp)
         self.buffer: list[str] = []
         return True
 
     def process(self, row) -> None:
         self.buffer.append(json.dumps(row.asDict(), ensure_ascii=False, default=str))
         if len(self.buffer) >= self.flush_every:
-            self.handle.write("\n".join(self.buffer) + "\n")
-            self.buffer = []
+            self._flush()
+
+    def _flush(self) -> None:
+        self.handle.write("".join(line + "\n" for line in self.buffer).encode())
+        self.buffer = []
 
     def close(self, error) -> None:
-        if self.buffer and error is None:
-            self.handle.write("\n".join(self.buffer) + "\n")
+        if error is None:
+            self._flush()
         self.handle.close()
         if error is None:
-            os.replace(self.temp, self.final)
+            self.files.move(self.temp, self.final)
         else:
-            os.remove(self.temp)
+            self.files.delete_file(self.temp)

@@ -11,14 +11,14 @@ Register once per session with ``spark.dataSource.register(ParquetSlicesSource)`
 
 from __future__ import annotations
 
-import glob
-import os
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
 from pyspark.sql.types import StructType
 
+from keyflow.sources.files import open_folder
+
 
 class Slice(InputPartition):
     def __init__(self, path: str, row_groups: list[int]):
@@ -29,28 +29,35 @@ class Slice(InputPartition):
 
 def _files(path: str) -> list[str]:
     """The files by age: a stream's offsets count slices, so new files have to come last."""
-    if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "*.parquet")), key=lambda f: (os.stat(f).st_mtime_ns, f))
-    return [path]
+    from pyarrow.fs import FileSelector, FileType
+    files, top = open_folder(path)
+    if files.get_file_info(top).type != FileType.Directory:
+        return [top]
+    found = [info for info in files.get_file_info(FileSelector(top)) if info.base_name.endswith(".parquet")]
+    return [info.path for info in sorted(found, key=lambda info: (info.mtime_ns, info.path))]
 
 
-def _plan(path: str, groups_per_slice: int) -> list[Slice]:
+def _open(path: str, file: str):
+    """A file on the file system of the source's ``path``."""
     import pyarrow.parquet as pq
+    return pq.ParquetFile(file, filesystem=open_folder(path)[0])
+
+
+def _plan(path: str, groups_per_slice: int) -> list[Slice]:
     slices = []
     for f in _files(path):
-        n = pq.ParquetFile(f).metadata.num_row_groups
+        n = _open(path, f).metadata.num_row_groups
         for start in range(0, n, groups_per_slice):
             slices.append(Slice(f, list(range(start, min(n, start + groups_per_slice)))))
     return slices
 
 
-def _read(part: Slice, schema: StructType) -> Iterator:
+def _read(path: str, part: Slice, schema: StructType) -> Iterator:
     """The rows of a slice, in the types that the reader promised (files may hold others)."""
     import pyarrow as pa
-    import pyarrow.parquet as pq
     from pyspark.sql.pandas.types import to_arrow_schema
     wanted = to_arrow_schema(schema)
-    for batch in pq.ParquetFile(part.path).iter_batches(row_groups=part.row_groups, columns=schema.fieldNames()):
+    for batch in _open(path, part.path).iter_batches(row_groups=part.row_groups, columns=schema.fieldNames()):
         yield from pa.Table.from_batches([batch]).select(schema.fieldNames()).cast(wanted, safe=False).to_batches()
 
 
@@ -64,7 +71,7 @@ class _BatchReader(DataSourceReader):
         return _plan(self.path, self.groups)
 
     def read(self, partition: Slice):
-        yield from _read(partition, self.schema)
+        yield from _read(self.path, partition, self.schema)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -86,7 +93,7 @@ class _StreamReader(DataSourceStreamReader):
         return _plan(self.path, self.groups)[start["slice"]:end["slice"]]
 
     def read(self, partition: Slice):
-        yield from _read(partition, self.schema)
+        yield from _read(self.path, partition, self.schema)
 
     def commit(self, end: dict) -> None:
         pass
@@ -103,10 +110,9 @@ class ParquetSlicesSource(DataSource):
         return "parquet_slices"
 
     def schema(self):
-        import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import from_arrow_schema
-        first = _files(self.options["path"])[0]
-        return from_arrow_schema(pq.read_schema(first))
+        path = self.options["path"]
+        return from_arrow_schema(_open(path, _files(path)[0]).schema_arrow)
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return _BatchReader(schema, self.options)
