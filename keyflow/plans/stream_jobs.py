@@ -240,7 +240,7 @@ def _timer_job(spark: SparkSession, root: str, job: str, processor, schema: str,
     readings = _sensor_stream(spark, root, None, None)
     alerts_ = stateful.keyed_process(readings, ["id"], ["seq"], processor, schema)
     query = runner.to_files(alerts_, f"{run}/out", f"{run}/checkpoint",
-                            trigger={"processingTime": "1 second"})
+                            trigger={"processingTime": "5 seconds"})
     runner.run_for(query, linger_s)
     return spark.read.schema(schema).parquet(f"{run}/out")
 

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from keyflow.operators.alerts import RISE_MESSAGE_INFIX, RISE_MESSAGE_SUFFIX
 from keyflow.streaming.stateful import Context, KeyedProcessor
 
+
+
+def _time(ms: int) -> datetime:
+    return datetime.fromtimestamp(ms / 1000, timezone.utc)
+
+
 RISE_OUTPUT_SCHEMA = "id string, fired_at timestamp, message string"
 
 
@@ -32,8 +39,7 @@ class RiseAlert(KeyedProcessor):
         return ()
 
     def on_timer(self, key: tuple, deadline_ms: int, ctx: Context) -> Iterable[dict]:
-        import pandas as pd
-        return [{"id": key[0], "fired_at": pd.Timestamp(deadline_ms, unit="ms"),
+        return [{"id": key[0], "fired_at": _time(deadline_ms),
                  "message": f"{key[0]}{RISE_MESSAGE_INFIX}{deadline_ms}{RISE_MESSAGE_SUFFIX}"}]
 
 
@@ -49,10 +55,10 @@ class QuietSensor(KeyedProcessor):
     def process(self, key: tuple, row: dict, ctx: Context) -> Iterable[dict]:
         ctx.state["last_seq"] = int(row["seq"])
         ctx.state["at"] = ctx.now_ms
+        ctx.delete_timer()
         ctx.set_timer(ctx.now_ms + self.quiet_ms)
         return ()
 
     def on_timer(self, key: tuple, deadline_ms: int, ctx: Context) -> Iterable[dict]:
-        import pandas as pd
         return [{"id": key[0], "last_seq": ctx.state.get("last_seq"),
-                 "quiet_since": pd.Timestamp(ctx.state.get("at", deadline_ms), unit="ms")}]
+                 "quiet_since": _time(ctx.state.get("at", deadline_ms))}]

@@ -1,97 +1,150 @@
-"""Keyed state across micro-batches with ``applyInPandasWithState``.
+"""Keyed state and timers across micro-batches with ``transformWithState``.
 
-Each function receives, per key and micro-batch, the key's new rows (possibly in several Arrow
-chunks and in no particular order) and the key's stored state. Rows are concatenated and sorted
-by the order columns before the state is applied, so a batch behaves like the rows arriving one
-by one. State is checkpointed with the stream, so a restart continues from it.
-
-Per-key state lives in one task by design; a micro-batch bounds how many rows of a hot key one
-task sees at a time (``maxFilesPerTrigger`` / ``maxBytesPerTrigger`` on the source).
+A key's new rows reach its processor one by one in the caller's order. Spark's external sorter puts them in that
+order and spills what exceeds its memory, so a hot key's batch is never held whole. State and timers are
+checkpointed with the stream, so a restart continues with them.
 """
 
 from __future__ import annotations
 
+import json
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
+
+SORT_MEMORY_MB = 256
+
+
+class Context:
+    """What a processor sees of its key: ``state``, a dict kept across batches, the time and the pending timers."""
+
+    def __init__(self, state: dict, timers: Iterable[int], now_ms: int):
+        self.state = state
+        self.timers = set(timers)
+        self.now_ms = now_ms
+
+    @property
+    def timer(self) -> int | None:
+        """The next deadline, or None if no timer is pending."""
+        return min(self.timers, default=None)
 
+    def set_timer(self, deadline_ms: int) -> None:
+        """Add a timer; one that is pending for this time already stays."""
+        self.timers.add(int(deadline_ms))
 
-def _sorted(pdfs: Iterable[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
+    def delete_timer(self, deadline_ms: int | None = None) -> None:
+        """Remove the timer for a deadline, or all of the key's timers."""
+        self.timers = set() if deadline_ms is None else self.timers - {int(deadline_ms)}
 
 
 class KeyedProcessor:
-    """A caller's per-key processing with one value state and at most one timer per key.
+    """A caller's per-key processing with state and any number of timers per key.
 
-    ``process`` sees each row in order; ``on_timer`` runs when the key's timer expires. Both
-    return output rows as dicts. ``ctx.state`` is a dict persisted across batches,
-    ``ctx.set_timer(ms)`` / ``ctx.delete_timer()`` manage the timer, ``ctx.now_ms`` is the batch's
-    processing time in epoch milliseconds.
+    ``process`` sees each row in order; ``on_timer`` runs for each timer that expires. Both return output rows
+    as dicts. A timer that is due when new rows arrive fires before them.
     """
 
-    def process(self, key: tuple, row: dict, ctx: "Context") -> Iterable[dict]:
+    def process(self, key: tuple, row: dict, ctx: Context) -> Iterable[dict]:
         raise NotImplementedError
 
-    def on_timer(self, key: tuple, deadline_ms: int, ctx: "Context") -> Iterable[dict]:
+    def on_timer(self, key: tuple, deadline_ms: int, ctx: Context) -> Iterable[dict]:
         return ()
 
 
-class Context:
-    def __init__(self, state: dict, timer: int | None, now_ms: int):
-        self.state = state
-        self.timer = timer
-        self.now_ms = now_ms
+class _StateMap(KeyedProcessor):
+    """A function ``(row, state) -> (rows, new state)`` as a processor."""
 
-    def set_timer(self, deadline_ms: int) -> None:
-        self.timer = int(deadline_ms)
+    def __init__(self, fn: Callable[[dict, Any], tuple[Iterable[dict], Any]]):
+        self.fn = fn
 
-    def delete_timer(self) -> None:
-        self.timer = None
+    def process(self, key: tuple, row: dict, ctx: Context) -> Iterable[dict]:
+        rows, ctx.state["value"] = self.fn(row, ctx.state.get("value"))
+        return rows
 
 
-def keyed_process(stream: DataFrame, key: Sequence[str], order: Sequence[str],
-                  processor: KeyedProcessor, output_schema: str) -> DataFrame:
-    """Run ``processor`` per key with state and a processing-time timer across micro-batches.
+class _Stateful(StatefulProcessor):
+    """Runs a processor on Spark's state and timers. State is kept as JSON text, beside the pending deadlines."""
 
-    State is kept as a JSON text plus the pending deadline. An expired timer is delivered in the
-    first micro-batch that runs after its deadline, before any new rows of the key.
+    def __init__(self, processor: KeyedProcessor, order: Sequence[str], columns: Sequence[str], ttl_ms: int | None):
+        self.processor, self.order, self.columns, self.ttl_ms = processor, list(order), list(columns), ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.stored = handle.getValueState("state", "text string, timers array<bigint>", self.ttl_ms)
+
+    def _open(self, now_ms: int) -> Context:
+        text, timers = self.stored.get() if self.stored.exists() else ("{}", [])
+        self.before = set(timers)
+        return Context(json.loads(text), timers, now_ms)
+
+    def _close(self, ctx: Context) -> None:
+        for deadline in self.before - ctx.timers:
+            self.handle.deleteTimer(deadline)
+        for deadline in ctx.timers - self.before:
+            self.handle.registerTimer(deadline)
+        self.stored.update((json.dumps(ctx.state), sorted(ctx.timers)))
+
+    def _rows(self, found: Iterable[dict]) -> Iterator[Row]:
+        for row in found:
+            yield Row(*self.columns)(*[row.get(column) for column in self.columns])
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        from pyspark.serializers import CPickleSerializer
+        from pyspark.shuffle import ExternalSorter
+        ctx = self._open(timerValues.getCurrentProcessingTimeInMs())
+        for deadline in sorted(due for due in ctx.timers if due <= ctx.now_ms):
+            ctx.delete_timer(deadline)
+            yield from self._rows(self.processor.on_timer(key, deadline, ctx))
+        in_order = ExternalSorter(SORT_MEMORY_MB, CPickleSerializer()).sorted(
+            (row.asDict() for row in rows), key=lambda row: tuple(row[column] for column in self.order))
+        for row in in_order:
+            yield from self._rows(self.processor.process(key, row, ctx))
+        self._close(ctx)
+
+    def handleExpiredTimer(self, key: tuple, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+        ctx, deadline = self._open(timerValues.getCurrentProcessingTimeInMs()), expiredTimerInfo.getExpiryTimeInMs()
+        if deadline in ctx.timers:
+            ctx.delete_timer(deadline)
+            self.before.discard(deadline)  # Spark removes a timer that has expired
+            yield from self._rows(self.processor.on_timer(key, deadline, ctx))
+            self._close(ctx)
+
+
+@contextmanager
+def _sent_whole(*modules: str | None) -> Iterator[None]:
+    """Send classes and functions of these modules by value.
+
+    Spark also loads a processor in a Python process beside its driver, which does not get the files
+    that ``addPyFile`` ships.
+    """
+    found = {name: sys.modules[name] for name in modules if name in sys.modules and name != "__main__"}
+    for module in found.values():
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        yield
+    finally:
+        for module in found.values():
+            cloudpickle.unregister_pickle_by_value(module)
+
+
+def keyed_process(stream: DataFrame, key: Sequence[str], order: Sequence[str], processor: KeyedProcessor,
+                  output_schema: str, ttl_ms: int | None = None, timers: bool = True) -> DataFrame:
+    """Run ``processor`` per key with state and processing-time timers across micro-batches.
+
+    An expired timer is delivered in the first micro-batch that runs after its deadline. With ``ttl_ms`` the
+    state of a key that had no rows or timers for that long is dropped. A query with timers runs until it is
+    stopped, whatever its trigger; without ``timers`` it may end with its input.
     """
-    import json
-
-    out_cols = [f.split()[0] for f in output_schema.split(",")]
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], gs: GroupState) -> Iterator[pd.DataFrame]:
-        stored, timer = ({}, None)
-        if gs.exists:
-            text, deadline = gs.get
-            stored = json.loads(text) if text else {}
-            timer = None if deadline is None or deadline < 0 else int(deadline)
-        now = int(gs.getCurrentProcessingTimeMs())
-        ctx = Context(stored, timer, now)
-        rows: list[dict] = []
-        if ctx.timer is not None and (gs.hasTimedOut or ctx.timer <= now):
-            due, ctx.timer = ctx.timer, None
-            rows.extend(processor.on_timer(k, due, ctx))
-        if not gs.hasTimedOut:
-            pdf = _sorted(pdfs, order)
-            for rec in pdf.to_dict("records"):
-                rows.extend(processor.process(k, rec, ctx))
-        gs.update((json.dumps(ctx.state), -1 if ctx.timer is None else ctx.timer))
-        if ctx.timer is not None:
-            gs.setTimeoutDuration(max(ctx.timer - now, 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=out_cols)
-
-    return stream.groupBy(*key).applyInPandasWithState(
-        step, output_schema, "state string, deadline bigint", "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+    columns = StructType.fromDDL(output_schema).fieldNames()
+    with _sent_whole(__name__, type(processor).__module__, getattr(getattr(processor, "fn", None), "__module__", None)):
+        return stream.groupBy(*key).transformWithState(
+            _Stateful(processor, order, columns, ttl_ms), output_schema, "Append", "ProcessingTime" if timers else "None")
 
 
 def keyed_state_map(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -102,28 +155,8 @@ def keyed_state_map(df: DataFrame, key: Sequence[str], order: Sequence[str],
     ``fn(row, state) -> (rows, new_state)``; state starts as None and must be JSON-serialisable.
     Works on streams (state checkpointed across micro-batches) and on tables (one pass per key).
     """
-    import json
-
-    out_cols = [f.split()[0] for f in output_schema.split(",")]
-
-    def fold(pdf: pd.DataFrame, state: Any) -> tuple[list[dict], Any]:
-        rows: list[dict] = []
-        for rec in pdf.to_dict("records"):
-            emitted, state = fn(rec, state)
-            rows.extend(emitted)
-        return rows, state
-
     if df.isStreaming:
-        def step(k: tuple, pdfs: Iterator[pd.DataFrame], gs: GroupState) -> Iterator[pd.DataFrame]:
-            pdf = _sorted(pdfs, order)
-            state = json.loads(gs.get[0]) if gs.exists else None
-            rows, state = fold(pdf, state)
-            gs.update((json.dumps(state),))
-            if rows:
-                yield pd.DataFrame(rows, columns=out_cols)
-
-        return df.groupBy(*key).applyInPandasWithState(
-            step, output_schema, "state string", "append", GroupStateTimeout.NoTimeout)
+        return keyed_process(df, key, order, _StateMap(fn), output_schema, timers=False)
 
     # Tables: cluster each key's rows together in order and stream through them with the state
     # carried across Arrow batches, so no key is ever held in memory as a whole.

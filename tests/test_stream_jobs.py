@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
-from keyflow.session import run_folder
+from keyflow.session import prepare, run_folder
 from keyflow.sinks.batch_log import BatchLog
 from keyflow.sources import topics
 from keyflow.sources.tables import read_table
+from keyflow.streaming import runner
 from keyflow.streaming.batch_state import AddedTotals, VersionedState
+from keyflow.streaming.stateful import KeyedProcessor, keyed_process
 from tests.conftest import rows_of_spark
 
 
@@ -355,3 +357,33 @@ def test_jobs_hand_their_batches_to_a_writer(spark, root):
     got = []
     job = stream_jobs.topic_append_once(spark, root, writer=lambda batch, batch_id: got.extend(batch.select("value").collect()))
     assert sorted(r.value for r in got) == sorted(r.value for r in job.collect())
+
+
+class Reminders(KeyedProcessor):
+    """Sets a timer for each number in a row, and reports those that expire with the rows seen so far."""
+
+    def process(self, key, row, ctx):
+        ctx.state["seen"] = [*ctx.state.get("seen", []), row["seq"]]
+        for wait in row["waits"]:
+            ctx.set_timer(ctx.now_ms + wait)
+        return ()
+
+    def on_timer(self, key, deadline_ms, ctx):
+        return [{"id": key[0], "seen": ctx.state["seen"], "left": len(ctx.timers)}]
+
+
+def test_several_timers_of_a_key_survive_a_restart(spark):
+    prepare(spark)
+    folder, run = run_folder(spark, "rows"), run_folder(spark, "reminders")
+    schema = "seq bigint, id string, waits array<int>"
+
+    def start():
+        stream = keyed_process(spark.readStream.schema(schema).parquet(folder), ["id"], ["seq"], Reminders(), "id string, seen array<bigint>, left int")
+        return runner.to_files(stream, f"{run}/out", f"{run}/checkpoint", trigger={"processingTime": "5 seconds"})
+
+    rows = [(2, "a", [1, 9000]), (1, "a", [9000, 9500]), (3, "b", [])]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(folder)
+    runner.run_for(start(), 0)
+    runner.run_for(start(), 10)  # nothing new arrives; the timers fire
+    got = spark.read.parquet(f"{run}/out").collect()
+    assert sorted((r.id, r.seen, r.left) for r in got) == [("a", [1, 2], left) for left in range(3)]
