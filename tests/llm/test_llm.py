@@ -1,6 +1,9 @@
 """Operators on documents and vectors against brute force, on small rows made up for the tests."""
 
+import math
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -192,6 +195,37 @@ def test_class_model_beats_counts_on_held_out_texts(spark):
     assert held.score.sum() > 0.8 * held.base_score.sum() and (got.score < 0).all()
 
 
+def test_class_model_counts_equal_brute_force(spark, docs):
+    got = class_scores(docs, vocabulary=5, classes=3, block_bytes=2000).toPandas()
+    rows = [(i, re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())) for i, text in enumerate(TEXTS)]
+    rows += [rows[6], rows[3]]
+    held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows}
+    seen = Counter(word for i, found in rows if not held[i] for word in [*found, None])  # None: the end of a text
+    n = sum(seen.values())
+    want = sorted((i, held[i], len(found) + 1, sum(seen[word] > 0 for word in [*found, None]), n, sum(
+        math.log10((seen[word] + 1) / (n + len(seen) + 1)) for word in [*found, None])) for i, found in rows)
+    got = got.sort_values("doc_id")
+    assert [tuple(row) for row in got[["doc_id", "held_out", "n_tokens", "n_known", "train_tokens"]].values] == [row[:5] for row in want]
+    assert np.allclose(got.base_score, [row[5] for row in want])
+    all_known = got.n_known == got.n_tokens
+    assert (got.spelled_score[all_known] == got.score[all_known]).all() and (got.spelled_score < got.score)[~all_known].all()
+    empty = class_scores(docs.limit(0))
+    assert empty.count() == 0 and "spelled_score" in empty.columns
+
+
+def test_class_model_probabilities_sum_to_one(spark):
+    # Made-up texts; one word each to score after the start, so that their ends can be left out of the sum.
+    learn = [(i, " ".join(RANDOM.choice("abcdefgh") for _ in range(9)) + (f" only{i}" if i % 3 == 0 else "")) for i in range(60)]
+    held = [i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learn = [row for row in learn if zlib.crc32(str(row[0]).encode()) % 7 != 2]
+    known = sorted({word for _, text in learn for word in text.split()})
+    # P(word) P(end | word) over all words, the unseen one and no word at all is at most 1, as longer texts have the rest.
+    rows = learn + list(zip(held, [*known, "unseen", ""]))
+    got = class_scores(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary=4, classes=2, block_bytes=300).toPandas()
+    short = 10 ** got.score[got.doc_id >= 1000]
+    assert len(short) == len(known) + 2 and 0 < short.sum() < 1
+
+
 def test_words_outside_the_vocabulary_get_classes_by_their_neighbours(spark):
     # Made-up grammar: colours and animals alternate; 30 of each are too rare for the vocabulary of four words.
     colours, animals = (["red", "blue"] * 20 + [f"c{i}" for i in range(30)], ["fox", "owl"] * 20 + [f"a{i}" for i in range(30)])
