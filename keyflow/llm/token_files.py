@@ -14,57 +14,64 @@ from keyflow.llm.staging import stage
 from keyflow.llm.token_ids import shared_encoder
 from keyflow.session import ship_package
 
-# Bytes taken by each of the four numbers that a control byte describes, two bits each.
-_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+# For each control byte, which of the 4 x 4 bytes of the four numbers that it describes are written:
+# two bits for each number give one less than its length.
+_WRITTEN = ((np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[:, None] & 3) >= np.arange(4)).reshape(256, 16)
 
 
 def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers; small numbers take one byte."""
-    numbers = numbers.astype("<u4")
-    codes = np.sum(numbers[:, None] >= np.array([1 << 8, 1 << 16, 1 << 24]), axis=1, dtype=np.uint8)
-    data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= codes[:, None]]
-    four = np.zeros(-(-len(codes) // 4) * 4, np.uint8)
-    four[:len(codes)] = codes
-    control = np.bitwise_or.reduce(four.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
-    return control.astype(np.uint8).tobytes(), data.tobytes()
+    four = np.zeros(-(-len(numbers) // 4) * 4, "<u4")
+    four[:len(numbers)] = numbers
+    codes = ((four >= 1 << 8).view(np.uint8) + (four >= 1 << 16) + (four >= 1 << 24)).reshape(-1, 4)
+    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
+    size = 4 * len(numbers)
+    return control.tobytes(), four.view(np.uint8)[:size][_WRITTEN[control].reshape(-1)[:size]].tobytes()
 
 
 def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` numbers behind control and data bytes, their lengths looked up in a table."""
-    lengths = _LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+    out = np.zeros(4 * count, np.uint8)
+    out[_WRITTEN[np.frombuffer(control, np.uint8)].reshape(-1)[:4 * count]] = np.frombuffer(data, np.uint8)
+    return out.view("<u4")
+
+
+_ENCODED = "part int, place long, start long, doc_id long, ids binary, counts binary"
 
 
 def _encoded(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The ids of each text, and at the end of a part one row with its number of ids and how often it has each."""
+    names = [field.split()[0] for field in _ENCODED.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = shared_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        part, place, start = TaskContext.get().partitionId(), 0, 0
+        part, place, start, counts = TaskContext.get().partitionId(), 0, 0, np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
                 ids = [found + end for found in encoder.encode(x.as_py() for x in rows.column(1))]
+                found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = start + np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, np.int32)), pa.array(np.arange(place, place + len(ids))),
-                     pa.array(starts), rows.column(0), pa.array(ids, pa.binary())],
-                    ["part", "place", "start", "doc_id", "ids"])
+                     pa.array(starts), rows.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
                 place, start = place + len(ids), start + int(lengths.sum())
+        if place:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.nulls(1, pa.int64()), pa.array([start]), pa.nulls(1, pa.int64()),
+                 pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names)
     return run
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(found) > len(counts):
-                counts = np.pad(counts, (0, len(found) - len(counts)))
-            counts[:len(found)] += found
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+        for part in batch.column(0):
+            counts = np.frombuffer(part.as_buffer(), np.int64)
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
 
 _BLOCK = "part int, place long, start long, doc_ids array<long>, lengths array<int>, control binary, data binary"
@@ -110,18 +117,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
     ship_package(spark)
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = stage(ordered.mapInArrow(_encoded(tokenizer, end_id),
-                                      "part int, place long, start long, doc_id long, ids binary"), "token-ids")
-    vocabulary = tokens.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    encoded = stage(ordered.mapInArrow(_encoded(tokenizer, end_id), _ENCODED), "token-ids")
+    parts = encoded.where("counts is not null")
+    vocabulary = parts.select("counts").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row for each id of the tokenizer and one for each task that wrote ids.
     ids = sorted(vocabulary.collect(), key=lambda row: (-row.n, row.id))
     rank = np.zeros(max((row.id for row in ids), default=0) + 1, np.uint32)
     rank[[row.id for row in ids]] = np.arange(len(ids))
-    sizes = tokens.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n")).orderBy("part").collect()
-    part_starts = dict(zip((row.part for row in sizes), np.cumsum([0, *(row.n for row in sizes)]).tolist()))
+    sizes = parts.select("part", "start").orderBy("part").collect()
+    part_starts = dict(zip((row.part for row in sizes), np.cumsum([0, *(row.start for row in sizes)]).tolist()))
     spark.createDataFrame([(at, row.id, row.n) for at, row in enumerate(ids)], "rank long, id long, n long") \
         .coalesce(1).write.parquet(f"{path}/vocabulary")
-    tokens.mapInArrow(_blocks(part_starts, rank, block_tokens), _BLOCK).write.option(
+    encoded.where("ids is not null").drop("counts").mapInArrow(_blocks(part_starts, rank, block_tokens), _BLOCK).write.option(
         "compression", "zstd").partitionBy("part").parquet(f"{path}/blocks")
     if not ids:
         spark.createDataFrame([], _BLOCK).write.mode("append").parquet(f"{path}/blocks")

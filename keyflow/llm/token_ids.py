@@ -10,11 +10,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # A run of white space with the run of other characters after it. Characters 1C to 1F are no white
-# space to the tokenizer, though Python counts them as such.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_PIECES = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
-# The tokenizer parts letters from marks after them (but for apostrophes) before it merges anything.
-_WORD = re.compile(r"( ?[A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+# space to the tokenizer, though Python counts them as such; texts without them take a faster pattern.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_PIECES = re.compile(r"\s*\S+|\s+")
+_PIECES_WITH_SEPARATORS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# The tokenizer parts runs of letters, digits and marks (but for apostrophes) before it merges anything,
+# and joins one space, but no line end, to the run after it.
+_RUNS = re.compile(r"^\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -22,67 +24,54 @@ def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
 
     A byte-level tokenizer never joins a character with white space after it, so a text's ids
-    are those of its pieces (white space with the word after it) in turn. Words repeat, so the
-    ids of the first ``kept_pieces`` different pieces are kept: the same ids, several times
-    faster. Strings that look like special tokens are ordinary text.
+    are those of its pieces (white space with the word after it) in turn. Words repeat, so this
+    dictionary keeps the ids of the first ``kept_pieces`` different pieces: the same ids, several
+    times faster. Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str, kept_pieces: int = 500_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._tokenize = self._tokenizer.model.tokenize
-        vocabulary = self._tokenizer.get_vocab()
-        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each id's token
-        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._raw = [np.array([at], "<u4").tobytes() for at in range(len(self._bytes))]
-        self._ids: dict[str, bytes] = {}
+        self._raw = [np.array([at], "<u4").tobytes() for at in range(max(self._tokenizer.get_vocab().values()) + 1)]
+        whole = ByteLevel(add_prefix_space=False, use_regex=False)
+        # The letter that stands for each byte of a character in the tokenizer's vocabulary.
+        self._letters = {at: whole.pre_tokenize_str(chr(at))[0][0] for at in range(1, 0x250)}
         self._kept = kept_pieces
 
-    def _encode(self, text: str) -> np.ndarray:
-        found, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def _merge(self, word: str) -> bytes:
-        """The ids of a word or a run of marks that the tokenizer doesn't split before its merges."""
-        known = self._ids.get(word)
-        return known or b"".join([self._raw[token.id] for token in self._tokenize(word.replace(" ", "Ġ"))])
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encodes pieces that begin with white space as one text, and cuts it at their ends."""
-        ids = self._encode("".join(pieces))
-        ends = np.cumsum([len(piece.encode()) for piece in pieces])
-        cuts = [0, *(np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1).tolist()]
-        raw = ids.tobytes()
-        for piece, start, end in zip(pieces, cuts, cuts[1:]):
-            self._ids[piece] = raw[4 * start:4 * end]
+    def __missing__(self, piece: str) -> bytes:
+        runs = _RUNS.findall(piece)
+        if len(runs) == 1 and runs[0] == piece:
+            ids = self._merge(piece)
+        elif "".join(runs) == piece:
+            ids = b"".join([self.get(run) or self._merge(run) for run in runs])
+        else:
+            found, = self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+        if len(self) < self._kept:
+            self[piece] = ids
+        return ids
+
+    def _merge(self, run: str) -> bytes:
+        """The ids of a run that the tokenizer doesn't split before its merges."""
+        letters = run.replace(" ", "Ġ") if run.isascii() and run != "\n" else run.translate(self._letters)
+        return b"".join([self._raw[token.id] for token in self._tokenize(letters)])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
         for text in texts:
-            pieces = _PIECES.findall(text or "")
-            new = set(pieces).difference(self._ids)
-            joined = []
-            for piece in new:
-                if plain := _WORD.fullmatch(piece):
-                    word, marks = plain.groups()
-                    self._ids[piece] = self._merge(word) + self._merge(marks) if marks else self._merge(word)
-                elif piece[0].isspace() and not piece[-1].isspace():
-                    joined.append(piece)
-                else:
-                    self._ids[piece] = self._encode(piece).tobytes()
-            if joined:
-                self._learn(joined)
-            yield b"".join(map(self._ids.__getitem__, pieces))
-            if len(self._ids) > self._kept:
-                for piece in new:
-                    del self._ids[piece]
+            text = text or ""
+            pieces = _PIECES_WITH_SEPARATORS if any(mark in text for mark in _SEPARATORS) else _PIECES
+            yield b"".join(map(self.__getitem__, pieces.findall(text)))
 
 
 @functools.cache
