@@ -6,7 +6,7 @@ readings by ``seq``. Seq buckets are sized from the table once per job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, lines, ordered
@@ -14,6 +14,7 @@ from keyflow.session import prepare
 from keyflow.sources.tables import read_table
 
 RISE_INTERVAL_MS = 5_000
+SILENCE_US = 3_600_000_000
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -100,6 +101,55 @@ def sensor_rise_alert_event_clock(spark: SparkSession, root: str) -> DataFrame:
     return rise_rows(alerts.rise_alerts(on_event_clock(readings), bucket, F.col("clock"), RISE_INTERVAL_MS))
 
 
+def on_arrival_clock(raw: DataFrame, bucket: Column, start: int | None = None) -> DataFrame:
+    """Readings ``id, seq, clock``: the latest arrival, in microseconds, of any line up to the reading's own.
+
+    Lines that don't parse move the clock too. ``start`` is the clock that earlier lines have left.
+    """
+    timed = ordered.running(raw, [], ["seq"], bucket, how="max", value=F.unix_micros("received_at"), out="__clock")
+    clock = F.greatest("__clock", F.lit(start).cast("bigint"))
+    readings = lines.sensor_readings(timed.select("seq", F.timestamp_micros(clock).alias("received_at"), "line"))
+    return readings.select("id", "seq", F.unix_micros("received_at").alias("clock"))
+
+
+def silence_rows(found: DataFrame) -> DataFrame:
+    """Alert rows ``id, last_seq, silent_since, alert_at`` of silences."""
+    return found.select("id", F.col("seq").alias("last_seq"), F.timestamp_micros("clock").alias("silent_since"),
+                        F.timestamp_micros(F.col("clock") + SILENCE_US).alias("alert_at"))
+
+
+def sensor_silences(spark: SparkSession, root: str) -> DataFrame:
+    """Silences of more than an hour between a sensor's readings or after its last one."""
+    raw = _raw(spark, root)
+    bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
+    now = raw.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    readings = on_arrival_clock(raw, bucket).withColumn("told", F.lit(False))
+    return silence_rows(alerts.silences(readings, bucket, now, SILENCE_US)[0])
+
+
+def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's days (UTC) with its readings, their range and mean, and its alerts.
+
+    Readings and jumps count on the day of arrival, rise alerts when they fire and silences when they
+    reach an hour. Temperatures that aren't finite count as readings only.
+    """
+    readings, bucket = _readings(spark, root)
+
+    def events(df: DataFrame, time: str, kind: str) -> DataFrame:
+        temperature = F.col("temperature") if kind == "reading" else F.lit(None).cast("double")
+        return df.select("id", F.to_date(time).alias("day"), temperature.alias("temperature"), F.lit(kind).alias("kind"))
+
+    rows = events(readings, "received_at", "reading").unionByName(
+        events(alerts.jump_alerts(readings, bucket), "received_at", "jump")).unionByName(
+        events(sensor_rise_alert(spark, root), "fired_at", "rise")).unionByName(
+        events(sensor_silences(spark, root), "alert_at", "silence"))
+    finite = F.when(F.abs("temperature") < float("inf"), F.col("temperature"))  # NaN is above infinity
+    return rows.groupBy("id", "day").agg(
+        F.count_if(F.col("kind") == "reading").alias("readings"), F.min(finite).alias("lowest"),
+        F.max(finite).alias("highest"), F.avg(finite).alias("mean"),
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_alerts") for kind in ("jump", "rise", "silence")])
+
+
 # DuckDB statements over the same tables that state the results above.
 _SPLIT_SPACE = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
                 "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -198,3 +248,25 @@ def write_parsed_sensor_lines(spark: SparkSession, root: str, path: str) -> None
     parsed = lines.parse_sensor(_raw(spark, root))
     kind = F.when(F.col("valid"), F.lit("readings")).otherwise(F.lit("quarantine"))
     parsed.withColumn("kind", kind).drop("valid").write.partitionBy("kind").parquet(path)
+
+SENSOR_SILENCE_ALERT_SQL = _PARSED + """,
+clocks AS (SELECT seq, max(received_at) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS clock FROM sensor_lines),
+heard AS (SELECT id, seq, clock, coalesce(lead(clock) OVER (PARTITION BY id ORDER BY seq),
+                                          (SELECT max(received_at) FROM sensor_lines)) AS until
+          FROM readings JOIN clocks USING (seq))
+SELECT id, seq AS last_seq, clock AS silent_since, clock + INTERVAL 1 HOUR AS alert_at
+FROM heard WHERE until > clock + INTERVAL 1 HOUR
+"""
+
+SENSOR_DAILY_REPORT_SQL = f"""
+WITH happened AS (
+    SELECT id, received_at AS happened_at, temperature, 'reading' AS kind FROM ({PARSE_SENSOR_LINES_SQL})
+    UNION ALL SELECT j.id, l.received_at, NULL, 'jump' FROM ({SENSOR_JUMP_ALERT_SQL}) j JOIN sensor_lines l USING (seq)
+    UNION ALL SELECT id, fired_at, NULL, 'rise' FROM ({SENSOR_RISE_ALERT_SQL})
+    UNION ALL SELECT id, alert_at, NULL, 'silence' FROM ({SENSOR_SILENCE_ALERT_SQL}))
+SELECT id, happened_at::DATE AS day, count(*) FILTER (kind = 'reading') AS readings,
+       min(temperature) FILTER (isfinite(temperature)) AS lowest, max(temperature) FILTER (isfinite(temperature)) AS highest,
+       avg(temperature) FILTER (isfinite(temperature)) AS mean, count(*) FILTER (kind = 'jump') AS jump_alerts,
+       count(*) FILTER (kind = 'rise') AS rise_alerts, count(*) FILTER (kind = 'silence') AS silence_alerts
+FROM happened GROUP BY ALL
+"""

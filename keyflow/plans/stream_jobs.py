@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import render
-from keyflow.operators import lines, ordered, records, tokens
+from keyflow.operators import alerts, lines, ordered, records, tokens
 from keyflow.plans import sensor_jobs, student_jobs, topic_jobs, visit_jobs
 from keyflow.plans.student_jobs import FIELDS
 from keyflow.session import prepare, run_folder
@@ -212,6 +212,50 @@ def streaming_jump_alert_zero(spark: SparkSession, root: str, *,
                          folder, run, trigger)
 
 
+def _silence_handler(out: BatchLog, state: VersionedState) -> Writer:
+    """``foreachBatch`` handler for silences over sensor lines ``seq, received_at, line``.
+
+    ``state`` holds ``id, seq, clock, told``: each sensor's last reading and whether the silence after it was
+    found, and the clock of all lines in a row without an id.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prior = state.before(batch.sparkSession, batch_id)
+        batch = batch.persist()
+        try:
+            start = prior.where("id IS NULL").agg(F.max("clock")).first()[0]
+            latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            now = max((x for x in (start, latest) if x is not None), default=0)
+            bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(batch, "seq"))
+            readings = sensor_jobs.on_arrival_clock(batch, bucket, start).withColumn("told", F.lit(False))
+            found, last = alerts.silences(readings.unionByName(prior.where("id IS NOT NULL")), bucket, now, sensor_jobs.SILENCE_US)
+            out.write(sensor_jobs.silence_rows(found), batch_id)
+            clock = batch.sparkSession.range(1).select(
+                F.lit(None).cast("string").alias("id"), F.lit(0).cast("bigint").alias("seq"),
+                F.lit(now).cast("bigint").alias("clock"), F.lit(True).alias("told"))
+            state.write(last.unionByName(clock), batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
+def sensor_silence_alert(spark: SparkSession, root: str, *,
+                         max_files_per_trigger: int | None = None,
+                         folder: str | None = None,
+                         run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Sensors without a valid reading for over an hour, on the sensor stream: ``id, last_seq, silent_since, alert_at``.
+
+    A silence is reported once, by the first batch whose lines arrive late enough, though the sensor is still silent.
+    """
+    prepare(spark)
+    run = run or run_folder(spark, "sensor_silence_alert")
+    log = BatchLog(f"{run}/out", "id string, last_seq bigint, silent_since timestamp, alert_at timestamp")
+    state = VersionedState(f"{run}/state", "id string, seq bigint, clock bigint, told boolean")
+    stream = stream_table(spark, root, "sensor_lines", max_files_per_trigger=max_files_per_trigger, folder=folder)
+    runner.finish(runner.to_batches(stream, _silence_handler(log, state), f"{run}/checkpoint", trigger=trigger))
+    return log.read(spark).drop("batch_id")
+
+
 def sensor_rise_alert_replay_stream(spark: SparkSession, root: str, *,
                                     max_files_per_trigger: int | None = None,
                                     folder: str | None = None,

@@ -58,6 +58,24 @@ def student_partial_upsert(spark: SparkSession, root: str) -> DataFrame:
                                   update=["age"], insert_only=["name", "gender"])
 
 
+def student_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each student's record: ``id, version, name, age, gender, from_seq, to_seq``.
+
+    A version lasts over successive changes with the same values; the current one has no ``to_seq``.
+    """
+    changes = records.dedup_by(_changes(spark, root).where("id IS NOT NULL"), ["seq"]).withColumn(
+        "record", F.struct("name", "age", "gender"))
+    width = ordered.seq_bucket_width(changes, "seq")
+    bucket = ordered.seq_bucket("seq", width)
+    seen = ordered.previous(changes, ["id"], ["seq"], bucket, value="record", out="before", has_out="known")
+    opened = seen.where(~F.col("known") | ~F.col("before").eqNullSafe(F.col("record"))).select(
+        *FIELDS, "seq", (-F.col("seq")).alias("back")).checkpoint()
+    numbered = ordered.ordinal(opened, ["id"], ["seq"], bucket, out="version")
+    # Read backwards, the version before is the next one.
+    until = ordered.previous(numbered, ["id"], ["back"], ordered.seq_bucket("back", width), value="seq", out="to_seq")
+    return until.select("id", "version", "name", "age", "gender", F.col("seq").alias("from_seq"), "to_seq")
+
+
 def latest_students(changes: DataFrame) -> DataFrame:
     """The highest-seq change per non-null id."""
     return records.latest_per_key(changes.filter(F.col("id").isNotNull()), "id", "seq", FIELDS)
@@ -166,3 +184,12 @@ SELECT 'student_test' AS index, id AS doc_id, {_JSON} AS doc FROM l
 STUDENT_JSON_PUBLISH_SQL = f"SELECT seq, {_JSON} AS value FROM ({_DEDUP})"
 
 STUDENT_JSON_ROUND_TRIP_SQL = f"SELECT seq, {_JSON} AS json, id, name, age, gender FROM ({_DEDUP})"
+
+STUDENT_HISTORY_SQL = """
+WITH changes AS (SELECT DISTINCT seq, id, name, age, gender FROM student_changes WHERE id IS NOT NULL),
+opened AS (SELECT * FROM changes WINDOW w AS (PARTITION BY id ORDER BY seq)
+           QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+                OR age IS DISTINCT FROM lag(age) OVER w OR gender IS DISTINCT FROM lag(gender) OVER w)
+SELECT id, row_number() OVER w AS version, name, age, gender, seq AS from_seq, lead(seq) OVER w AS to_seq
+FROM opened WINDOW w AS (PARTITION BY id ORDER BY seq)
+"""

@@ -5,7 +5,7 @@ Windows are 15 s long and slide by 5 s unless stated; watermarks are replayed in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators import event_windows as ew
@@ -117,6 +117,18 @@ def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ew.sessions(lines.visit_rows(_raw(spark, root)), SESSION_IDLE_US)
 
 
+def hourly_top_visitors(spark: SparkSession, root: str, places: int = 10) -> DataFrame:
+    """The visitors with the highest total counts in each hour (UTC): ``hour_start, id, total_count, place``.
+
+    Equal totals share a place, so an hour may have more than ``places`` rows. Spark keeps only the
+    first places of each task before it brings an hour together.
+    """
+    totals = lines.visit_rows(_raw(spark, root)).groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "id").agg(
+        F.sum(F.col("count").cast("bigint")).alias("total_count"))
+    place = F.rank().over(Window.partitionBy("hour_start").orderBy(F.desc("total_count")))
+    return totals.withColumn("place", place).where(F.col("place") <= places)
+
+
 # DuckDB statements over the same tables that state the results above.
 _SPLIT_SPACE = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
                 "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -202,6 +214,13 @@ FROM numbered GROUP BY id, n
 """
 
 
+HOURLY_TOP_VISITORS_SQL = _PARSED + """
+SELECT date_trunc('hour', event_time) AS hour_start, id, sum(count)::BIGINT AS total_count,
+       rank() OVER (PARTITION BY date_trunc('hour', event_time) ORDER BY sum(count) DESC) AS place
+FROM rows GROUP BY 1, 2 QUALIFY place <= 10
+"""
+
+
 def write_sliding_visit_max(spark: SparkSession, root: str, result_path: str,
                             late_path: str) -> None:
     """Run the sliding job with its side output: windows to ``result_path`` and the late

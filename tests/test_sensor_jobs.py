@@ -12,6 +12,8 @@ CASES = [
     ("sensor_jump_alert", sensor_jobs.SENSOR_JUMP_ALERT_SQL),
     ("sensor_rise_alert", sensor_jobs.SENSOR_RISE_ALERT_SQL),
     ("sensor_rise_alert_event_clock", sensor_jobs.SENSOR_RISE_ALERT_EVENT_CLOCK_SQL),
+    ("sensor_silences", sensor_jobs.SENSOR_SILENCE_ALERT_SQL),
+    ("sensor_daily_report", sensor_jobs.SENSOR_DAILY_REPORT_SQL),
 ]
 
 

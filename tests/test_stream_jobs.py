@@ -165,7 +165,8 @@ def test_trailing_text_is_no_json_object(spark):
 
 @pytest.mark.parametrize("table, order, job, batch", [
     ("text_lines", ["path", "line_no"], stream_jobs.streaming_word_count, text_jobs.running_word_count),
-    ("sensor_lines", ["seq"], stream_jobs.streaming_jump_alert, sensor_jobs.sensor_jump_alert)])
+    ("sensor_lines", ["seq"], stream_jobs.streaming_jump_alert, sensor_jobs.sensor_jump_alert),
+    ("sensor_lines", ["seq"], stream_jobs.sensor_silence_alert, sensor_jobs.sensor_silences)])
 def test_failed_job_resumes_without_loss_or_repeats(spark, root, monkeypatch, table, order, job, batch):
     folder, run = parts(spark, root, table, order), run_folder(spark, "resumed")
     write = VersionedState.write

@@ -4,7 +4,7 @@ from keyflow.plans import student_jobs
 from tests.conftest import assert_same, duck
 
 NAMES = ["student_change_dedup", "drop_null_records", "gender_route", "gender_running_age",
-         "student_partial_upsert", "student_kv_upsert", "student_index_upsert",
+         "student_partial_upsert", "student_history", "student_kv_upsert", "student_index_upsert",
          "student_json_publish", "student_json_round_trip", "student_list_print"]
 
 

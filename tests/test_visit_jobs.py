@@ -5,7 +5,8 @@ from tests.conftest import assert_same, duck
 
 NAMES = ["parse_visit_lines", "visit_line_quarantine", "sliding_visit_max", "sliding_visit_max_all",
          "tumbling_visit_max", "periodic_watermark_visit_max", "marker_watermark_visit_max",
-         "late_visit_rows", "visit_watermark_trace", "visit_count_windows", "visit_sessions"]
+         "late_visit_rows", "visit_watermark_trace", "visit_count_windows", "visit_sessions",
+         "hourly_top_visitors"]
 
 
 @pytest.mark.parametrize("name", NAMES)
