@@ -67,11 +67,16 @@ def _encoded(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the parts that a task reads have each id."""
+    total = np.zeros(0, np.int64)
     for batch in batches:
         for part in batch.column(0):
             counts = np.frombuffer(part.as_buffer(), np.int64)
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+            if len(counts) > len(total):
+                total = np.pad(total, (0, len(counts) - len(total)))
+            total[:len(counts)] += counts
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
 
 _BLOCK = "part int, place long, start long, doc_ids array<long>, lengths array<int>, control binary, data binary"
