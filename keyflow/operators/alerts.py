@@ -8,8 +8,12 @@ each comparison here is guarded explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,45 +72,151 @@ def jump_alerts(readings: DataFrame, bucket: Column, *, key: str = "id",
             .drop("__prev", "__has"))
 
 
-def _chain_deadlines(key: str, interval: int):
-    """Fold each (key, segment) run of rise clocks into the deadlines it arms, in one pass.
+_DEADLINES = "__seg bigint, __due bigint, __last boolean"
+_TURNS = _DEADLINES + ", __block bigint, __clocks array<bigint>, __until array<bigint>, __exits array<bigint>"
 
-    Input is sorted by key, segment and order within each partition; a run may span Arrow
-    batches, so the pending deadline is carried across them. A row marked as armed holds a deadline
-    left by earlier readings. A rise arms ``clock + interval``
-    when nothing is pending; a rise at or after the pending deadline first fires it. The last
-    deadline of a run is flagged, since a later fall may cancel it.
+
+def _arm(clocks: Iterable[int], interval: int, due: int | None) -> tuple[list[int], int | None]:
+    """Deadlines that fire while rises at ``clocks`` arrive, and the one still pending after them.
+
+    A rise arms ``clock + interval`` if nothing is pending; one at or after the deadline fires it first.
+    """
+    fired = []
+    for c in clocks:
+        if due is None:
+            due = c + interval
+        elif c >= due:
+            fired.append(due)
+            due = c + interval
+    return fired, due
+
+
+def _exits(clocks: list[int], interval: int) -> tuple[list[int], list[int]]:
+    """For each deadline that can be pending before ``clocks``, the deadline pending after them.
+
+    A deadline up to ``until[i]``, and after ``until[i-1]``, leads to ``exits[i]``. Each rise points to the
+    first rise after the deadline it would arm; doubling the pointers finds where every chain ends.
+    """
+    c = np.unique(np.asarray(clocks, dtype=np.int64))
+    after = np.searchsorted(c, c + interval)
+    ends = np.where(after < len(c), after, np.arange(len(c)))
+    while not np.array_equal(ends[ends], ends):
+        ends = ends[ends]
+    # A pending deadline was armed no later than the first clock, so it is due within one interval of it.
+    reached = min(len(c), int(np.searchsorted(c, c[0] + interval)) + 1)
+    exits = c[ends[:reached]] + interval
+    kept = np.append(exits[1:] != exits[:-1], True)
+    return c[:reached][kept].tolist(), exits[kept].tolist()
+
+
+def _frames(rows: Iterable[tuple], columns: list[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
+    """Rows as frames of at most ``size`` rows, with nulls kept as such."""
+    rows = iter(rows)
+    while part := list(islice(rows, size)):
+        yield pd.DataFrame(part, columns=columns, dtype=object)
+
+
+def _tuples(batches: Iterable[pd.DataFrame], columns: list[str]) -> Iterator[tuple]:
+    for pdf in batches:
+        yield from zip(*(pdf[c].tolist() for c in columns))
+
+
+def _block_deadlines(key: str, interval: int, size: int):
+    """The deadlines that each block of a key's rises arms, as far as the block alone tells.
+
+    Input is sorted by key, block and order. Rises that may continue a segment of the block before come
+    back as their clocks, with the deadlines they lead to; so does, with its block, the deadline pending at
+    the end of a full block, as the next may continue it. A row marked as armed holds a deadline left by earlier readings.
     """
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        due = None
-        for pdf in batches:
-            ks, ss, cs = pdf[key].tolist(), pdf["__seg"].tolist(), pdf["__clock"].tolist()
-            armed = pdf["__armed"].tolist()
-            out_k, out_s, out_d, out_last = [], [], [], []
-            for k, s, c, a in zip(ks, ss, cs, armed):
-                if cur is None or cur[0] != k or cur[1] != s:
-                    if due is not None:
-                        out_k.append(cur[0]); out_s.append(cur[1])
-                        out_d.append(due); out_last.append(True)
-                    cur, due = (k, s), None
-                if due is None:
-                    due = c if a else c + interval
-                elif c >= due:
-                    out_k.append(k); out_s.append(s); out_d.append(due); out_last.append(False)
-                    due = c + interval
-            if out_k:
-                yield pd.DataFrame({key: out_k, "__seg": out_s, "__due": out_d,
-                                    "__last": out_last})
-        if due is not None:
-            yield pd.DataFrame({key: [cur[0]], "__seg": [cur[1]], "__due": [due],
-                                "__last": [True]})
+        def rows() -> Iterator[tuple]:
+            before = None
+            read = _tuples(batches, [key, "__block", "__seg", "__clock", "__armed", "__nth"])
+            for (k, block, seg), run in groupby(read, key=itemgetter(0, 1, 2)):
+                continues = block > 0 and before != (k, block)
+                before = (k, block)
+                clocks, due = [], None
+                for *_, clock, armed, nth in run:
+                    if armed:
+                        due = clock
+                    else:
+                        clocks.append(clock)
+                if continues:
+                    yield k, seg, None, False, block, clocks, *_exits(clocks, interval)
+                    continue
+                fired, due = _arm(clocks, interval, due)
+                for d in fired:
+                    yield k, seg, d, False, None, None, None, None
+                yield k, seg, due, True, block if nth == (block + 1) * size else None, None, None, None
+        return _frames(rows(), [key, "__seg", "__due", "__last", "__block", "__clocks", "__until", "__exits"])
     return fold
 
 
+def _carry_deadlines(key: str):
+    """Pass pending deadlines from block to block: what each continued block starts with, and each segment's last.
+
+    Input has a row or two for each full block, sorted by key, block and segment. A result with a block is the
+    deadline (or null) pending before it; one without is the last deadline of its segment.
+    """
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows() -> Iterator[tuple]:
+            pending = None
+            for k, block, seg, due, until, exits in _tuples(
+                    batches, [key, "__block", "__seg", "__due", "__until", "__exits"]):
+                if pending and (until is None or pending[:2] != (k, seg)):
+                    yield *pending, None
+                    pending = None
+                if until is not None:
+                    entry = pending[2] if pending else None
+                    yield k, seg, entry, block
+                    step = 0 if entry is None else bisect_left(until, entry)
+                    due = exits[step] if step < len(exits) else entry
+                pending = (k, seg, int(due))
+            if pending:
+                yield *pending, None
+        return _frames(rows(), [key, "__seg", "__due", "__block"])
+    return fold
+
+
+def _continued_deadlines(key: str, interval: int):
+    """The deadlines that fire within continued blocks, given what was pending before each."""
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = _tuples(batches, [key, "__seg", "__clocks", "__entry"])
+        return _frames(((k, seg, due, False) for k, seg, clocks, entry in read
+                        for due in _arm(clocks.tolist(), interval, next(iter(entry.tolist()), None))[0]),
+                       [key, "__seg", "__due", "__last"])
+    return fold
+
+
+def _deadlines(rises: DataFrame, key: str, order: Sequence[str], interval: int, size: int) -> DataFrame:
+    """The deadlines that rises arm, per key and segment: ``key, __seg, __due, __last``.
+
+    Rises are folded in blocks of ``size``, so that a long segment is spread over tasks. Only a row or two
+    for each full block pass through one task per key.
+    """
+    name = f"{key} {rises.schema[key].dataType.simpleString()}, "
+    blocks = (rises.withColumn("__block", F.greatest(F.floor((F.col("__nth") - 1) / size), F.lit(0)).cast("bigint"))
+              .repartition(key, "__block").sortWithinPartitions(key, "__block", *order))
+    found = blocks.mapInPandas(_block_deadlines(key, interval, size), name + _TURNS).checkpoint(eager=True)
+    turns = found.where("__block IS NOT NULL")
+    # Nulls would turn pandas integers into floats, so an absent deadline is 0 here and an empty array below.
+    carried = (turns.drop("__clocks", "__last").fillna(0, "__due").repartition(key).sortWithinPartitions(key, "__block", "__seg")
+               .mapInPandas(_carry_deadlines(key), name + "__seg bigint, __due bigint, __block bigint"))
+    entries = carried.where("__block IS NOT NULL").select(
+        F.col(key).alias("__k"), F.col("__block").alias("__b"), F.array_compact(F.array("__due")).alias("__entry"))
+    continued = (turns.where("__clocks IS NOT NULL")
+                 .join(entries, F.col(key).eqNullSafe(F.col("__k")) & (F.col("__block") == F.col("__b")))
+                 .select(key, "__seg", "__clocks", "__entry")
+                 .mapInPandas(_continued_deadlines(key, interval), name + _DEADLINES))
+    columns = [key, "__seg", "__due", "__last"]
+    return (found.where("__block IS NULL").select(*columns).unionByName(continued)
+            .unionByName(carried.where("__block IS NULL").withColumn("__last", F.lit(True)).select(*columns)))
+
+
 def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: int, *,
                 key: str = "id", value: str = "temperature",
-                order: Sequence[str] = ("seq",), armed: Column | None = None) -> DataFrame:
+                order: Sequence[str] = ("seq",), armed: Column | None = None,
+                rises_per_block: int = 1 << 16) -> DataFrame:
     """Deadlines fired by the rise timer, per key: ``key, fired, at_end`` in the units of ``clock``.
 
     Per key the clock is the running maximum of ``clock``. A rise (higher than the previous
@@ -117,9 +227,9 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
 
     Plan: one bucketed scan gives the clock and previous reading; its result is checkpointed,
     and a second scan on the same partitioning numbers the segments that falls start. Only the
-    rises are then folded, per (key, segment), so hot keys spread over many tasks. A segment's
-    last deadline survives only if it is due no later than the clock of the next segment's
-    first reading.
+    rises are then folded, in blocks of ``rises_per_block``, so keys that are hot or rise for
+    long spread over many tasks. A segment's last deadline survives only if it is due no later
+    than the clock of the next segment's first reading.
     """
     p = ordered.prepare(readings.withColumns(
         {"__c": clock, "__due": F.lit(None).cast("bigint") if armed is None else armed}), [key], bucket)
@@ -132,17 +242,13 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     # checkpoint in the shared folder computes it once and keeps its (key, bucket) partitioning.
     ensure_checkpoint_dir(p.sparkSession)
     p = p.checkpoint(eager=True)
-    p = ordered.scan(p, order, [Spec("sum", "__seg", F.col("__fall").cast("bigint"))])
+    p = ordered.scan(p, order, [Spec("sum", "__seg", F.col("__fall").cast("bigint")),
+                                Spec("sum", "__nth", F.col("__rise").cast("bigint"))])
     p = ordered.finish(p)
-    key_type = readings.schema[key].dataType.simpleString()
     rises = (p.filter("__rise OR __due IS NOT NULL")
-             .select(key, "__seg", *order, F.coalesce("__due", "__clock").alias("__clock"),
-                     F.col("__due").isNotNull().alias("__armed"))
-             .repartition(key, "__seg")
-             .sortWithinPartitions(key, "__seg", *order))
-    deadlines = rises.mapInPandas(
-        _chain_deadlines(key, interval),
-        f"{key} {key_type}, __seg bigint, __due bigint, __last boolean")
+             .select(key, "__seg", "__nth", *order, F.coalesce("__due", "__clock").alias("__clock"),
+                     F.col("__due").isNotNull().alias("__armed")))
+    deadlines = _deadlines(rises, key, order, interval, rises_per_block)
     starts = (p.filter("__fall")
               .select(key, (F.col("__seg") - 1).alias("__seg"), F.col("__clock").alias("__next")))
     kept = (deadlines.join(starts, [key, "__seg"], "left")

@@ -213,17 +213,20 @@ def _rise_model(rows, interval):
     return sorted(fired)
 
 
-def test_rise_alert_matches_model_on_random_rows(spark):
+@pytest.mark.parametrize("block,falls", [(1 << 16, True), (1, True), (3, True), (4, False), (25, False)])
+def test_rise_alert_matches_model_on_random_rows(spark, block, falls):
+    """Also where a block ends within a rise, and for sensors that hardly ever fall."""
     import random
     rnd = random.Random(7)
     rows, clock = [], {}
     for _ in range(600):
         k = rnd.choice("aab")
         clock[k] = clock.get(k, 0) + rnd.choice([0, 1, 2, 3, 6]) * (1 if rnd.random() > .1 else -1)
-        rows.append((k, rnd.choice([1.0, 2.0, 2.0, 3.0, float("nan")]), clock[k]))
+        level = 0.0 if falls or rnd.random() < .01 else len(rows) * 10.0
+        rows.append((k, level + rnd.choice([1.0, 2.0, 2.0, 3.0, float("nan")]), clock[k]))
     df = spark.createDataFrame([(i + 1, k, t, c) for i, (k, t, c) in enumerate(rows)],
                                "seq bigint, id string, temperature double, c bigint")
-    fired = alerts.rise_alerts(df, ordered.seq_bucket("seq", 50), F.col("c"), 5)
+    fired = alerts.rise_alerts(df, ordered.seq_bucket("seq", 50), F.col("c"), 5, rises_per_block=block)
     got = sorted((r.id, r.fired) for r in fired.collect())
     assert got == _rise_model(rows, 5)
 
