@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators import ordered, user_functions
-from keyflow.plans import sensor_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
+from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
 from keyflow.sinks.relational import TransactionalAppendWriter
-from keyflow.sinks.stores import KeyValueWriter, SearchIndexWriter
+from keyflow.sinks.stores import KeyValueWriter, SearchIndexWriter, VersionedHashes, VersionedIndex
 
 
 class FileHashClient:
@@ -201,3 +201,75 @@ def test_what_a_failed_attempt_staged_is_never_published(spark):
     with connect() as c:
         assert sorted(c.execute("SELECT value FROM target").fetchall()) == [("a0",), ("b0",)]
         assert c.execute("SELECT count(*) FROM target_staging").fetchone() == (0,)
+
+
+class VersionedStore:
+    """A stand-in for both stores: a SQLite file that compares versions as their servers do."""
+
+    def __init__(self, path):
+        self.con = sqlite3.connect(path, timeout=60)
+        self.con.execute("CREATE TABLE IF NOT EXISTS kept (target, key, value, version, PRIMARY KEY (target, key))")
+
+    def _put(self, target, key, value, version):
+        return self.con.execute(
+            "INSERT INTO kept VALUES (?, ?, ?, ?) ON CONFLICT DO UPDATE SET value = excluded.value, "
+            "version = excluded.version WHERE excluded.version >= version", (target, key, value, version)).rowcount
+
+    def eval(self, script, n_keys, name, versions, *args):
+        assert (script, n_keys, versions) == (VersionedHashes.SET_NEWER, 2, f"{name}:version")
+        for i in range(0, len(args), 3):
+            self._put(name, *args[i:i + 3])
+
+    def bulk(self, operations):
+        items = []
+        for action, doc in zip(operations[::2], operations[1::2]):
+            to = action["index"]
+            assert to["version_type"] == "external_gte"
+            if doc.get("broken"):
+                items.append({"index": {"status": 400, "error": "broken"}})
+            else:
+                put = self._put(to["_index"], to["_id"], json.dumps(doc), to["version"])
+                items.append({"index": {"status": 200 if put else 409}})
+        return {"items": items}
+
+    def close(self):
+        self.con.commit()
+        self.con.close()
+
+
+def _kept(path):
+    con = sqlite3.connect(path)
+    rows = {(t, k): (value, version) for t, k, value, version in con.execute("SELECT * FROM kept")}
+    con.close()
+    return rows
+
+
+def test_late_retries_bring_no_old_record_back(spark, tmp_path):
+    path = str(tmp_path / "store.db")
+    hashes = KeyValueWriter(lambda: VersionedHashes(VersionedStore(path)), batch_size=2, version="seq")
+    index = SearchIndexWriter(lambda: VersionedIndex(VersionedStore(path)), batch_size=2, version="seq")
+    batches = [[("a", 1, 1), ("b", 2, 2), ("a", 3, 3)], [("a", 5, 5), ("c", 4, 4)]]
+
+    def write(batch_id):
+        rows = spark.createDataFrame(batches[batch_id], "id string, n int, seq bigint")
+        hashes(rows.selectExpr("'h' hash", "id field", "string(n) value", "seq"), batch_id)
+        index(rows.selectExpr("'i' index", "id doc_id", "to_json(struct(n)) doc", "seq"), batch_id)
+
+    for batch_id in (0, 1, 0, 0):  # the first batch is retried after the second
+        write(batch_id)
+    newest = {"a": 5, "b": 2, "c": 4}
+    assert _kept(path) == {("h", k): (str(n), n) for k, n in newest.items()} | {
+        ("i", k): (json.dumps({"n": n}), n) for k, n in newest.items()}
+
+
+def test_documents_that_an_index_refuses_raise(tmp_path):
+    client = VersionedIndex(VersionedStore(str(tmp_path / "store.db")))
+    with pytest.raises(RuntimeError, match="1 documents"):
+        client.bulk_index_newer("i", [("a", "{}", 1), ("b", '{"broken": true}', 2)])
+
+
+def test_student_stream_writes_with_versions(spark, root, tmp_path):
+    path = str(tmp_path / "store.db")
+    writer = KeyValueWriter(lambda: VersionedHashes(VersionedStore(path)), version="seq")
+    want = stream_jobs.streaming_kv_upsert(spark, root, writer=writer).collect()
+    assert {k: value for k, (value, _) in _kept(path).items()} == {(r.hash, r.field): r.value for r in want}
