@@ -14,6 +14,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+RUNNING = ("Processing new data", "No new data but cleaning up state")  # Spark's words while a batch runs
+
 
 def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -51,6 +53,9 @@ def run_for(query: StreamingQuery, seconds: float) -> None:
     Used for jobs whose output is produced by processing-time timers, at most ``seconds`` after
     the input ends. Such a query keeps running batches, so it is done when a batch that began that
     long after the last input has ended. A query that fails or stops earlier is an error.
+
+    The query is stopped within the next batch, which the next start runs again, with the same result. After
+    a stop between batches, Spark would run none before new input arrives, and timers would wait for it.
     """
     def alive() -> None:
         if query.exception() is not None:
@@ -64,11 +69,6 @@ def run_for(query: StreamingQuery, seconds: float) -> None:
     due = datetime.now(timezone.utc) + timedelta(seconds=seconds)
     while datetime.fromisoformat(query.lastProgress["timestamp"]) < due:
         alive()
-    # Stop between triggers: a batch that the stop interrupts is not committed, and would be run
-    # again by the next start.
-    while query.status["isTriggerActive"]:
+    while query.status["message"] not in RUNNING:
         alive()
-    query.stop()
-    failure = query.exception()
-    if failure is not None and "InterruptedException" not in str(failure) and "CANNOT_COMMIT" not in str(failure):
-        raise failure
+    query.stop()  # what the interrupted batch raises is of no account: nothing of it is kept

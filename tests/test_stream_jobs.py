@@ -2,6 +2,7 @@
 
 import json
 import random
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -388,3 +389,19 @@ def test_several_timers_of_a_key_survive_a_restart(spark):
     runner.run_for(start(), 10)  # nothing new arrives; the timers fire
     got = spark.read.parquet(f"{run}/out").collect()
     assert sorted((r.id, r.seen, r.left) for r in got) == [("a", [1, 2], left) for left in range(3)]
+
+
+def test_query_ends_when_its_batches_follow_each_other_without_a_break(spark):
+    prepare(spark)
+    folder, run = run_folder(spark, "rows"), run_folder(spark, "busy")
+    schema = "seq bigint, id string, waits array<int>"
+    spark.createDataFrame([(n, "a", [1] if n == 599 else []) for n in range(600)], schema).repartition(3).write.parquet(folder)
+    stream = keyed_process(spark.readStream.schema(schema).parquet(folder), ["id"], ["seq"], Reminders(), "id string, seen array<bigint>, left int")
+    query = runner.to_files(stream, f"{run}/out", f"{run}/checkpoint", trigger={"processingTime": "0 seconds"})
+    waiting = threading.Thread(target=runner.run_for, args=(query, 0), daemon=True)
+    waiting.start()
+    waiting.join(60)
+    ended = not waiting.is_alive()
+    query.stop()
+    assert ended
+    assert [r.seen for r in spark.read.parquet(f"{run}/out").collect()] == [list(range(600))]
