@@ -281,7 +281,7 @@ def _timer_job(spark: SparkSession, root: str, job: str, processor, schema: str,
                linger_s: float) -> DataFrame:
     prepare(spark)
     run = run_folder(spark, job)
-    readings = _sensor_stream(spark, root, None, None)
+    readings = _sensor_stream(spark, root, None, None).select("id", "seq", "temperature")
     alerts_ = stateful.keyed_process(readings, ["id"], ["seq"], processor, schema)
     query = runner.to_files(alerts_, f"{run}/out", f"{run}/checkpoint",
                             trigger={"processingTime": "5 seconds"})

@@ -1,24 +1,29 @@
 """Keyed state and timers across micro-batches with ``transformWithState``.
 
 A key's new rows reach its processor one by one in the caller's order. Spark's external sorter puts them in that
-order and spills what exceeds its memory, so a hot key's batch is never held whole. State and timers are
+order and spills what exceeds its memory, so a hot key's batch is never held whole. Rows are turned into Python
+values before they are shuffled, where a hot key's are still spread over tasks. State and timers are
 checkpointed with the stream, so a restart continues with them.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from operator import itemgetter
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 SORT_MEMORY_MB = 256
+ROWS_PER_PACK = 256
 
 
 class Context:
@@ -68,11 +73,28 @@ class _StateMap(KeyedProcessor):
         return rows
 
 
+def _packs(keys: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack rows, whose first ``keys`` columns are their key, by key: the key and some of its rows as pickled tuples."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(zip(*(column.to_pylist() for column in batch.columns)))
+            places: dict[str, list[int]] = {}
+            for place, row in enumerate(rows):
+                places.setdefault(repr(row[:keys]), []).append(place)
+            parts = [found[i:i + ROWS_PER_PACK] for found in places.values() for i in range(0, len(found), ROWS_PER_PACK)]
+            first = batch.take(pa.array([part[0] for part in parts], pa.int64()))
+            packed = pa.array([pickle.dumps([rows[place] for place in part], -1) for part in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*first.columns[:keys], packed], names=[*batch.schema.names[:keys], "rows"])
+    return pack
+
+
 class _Stateful(StatefulProcessor):
     """Runs a processor on Spark's state and timers. State is kept as JSON text, beside the pending deadlines."""
 
-    def __init__(self, processor: KeyedProcessor, order: Sequence[str], columns: Sequence[str], ttl_ms: int | None):
-        self.processor, self.order, self.columns, self.ttl_ms = processor, list(order), list(columns), ttl_ms
+    def __init__(self, processor: KeyedProcessor, fields: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                 ttl_ms: int | None):
+        self.processor, self.fields, self.columns, self.ttl_ms = processor, list(fields), list(columns), ttl_ms
+        self.order = [self.fields.index(column) for column in order]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -102,9 +124,9 @@ class _Stateful(StatefulProcessor):
             ctx.delete_timer(deadline)
             yield from self._rows(self.processor.on_timer(key, deadline, ctx))
         in_order = ExternalSorter(SORT_MEMORY_MB, CPickleSerializer()).sorted(
-            (row.asDict() for row in rows), key=lambda row: tuple(row[column] for column in self.order))
+            (row for pack in rows for row in pickle.loads(pack[-1])), key=itemgetter(*self.order))
         for row in in_order:
-            yield from self._rows(self.processor.process(key, row, ctx))
+            yield from self._rows(self.processor.process(key, dict(zip(self.fields, row)), ctx))
         self._close(ctx)
 
     def handleExpiredTimer(self, key: tuple, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
@@ -142,9 +164,11 @@ def keyed_process(stream: DataFrame, key: Sequence[str], order: Sequence[str], p
     stopped, whatever its trigger; without ``timers`` it may end with its input.
     """
     columns = StructType.fromDDL(output_schema).fieldNames()
+    fields = [*key, *(name for name in stream.columns if name not in key)]
+    packed = StructType([stream.schema[name] for name in key]).add("rows", BinaryType())
     with _sent_whole(__name__, type(processor).__module__, getattr(getattr(processor, "fn", None), "__module__", None)):
-        return stream.groupBy(*key).transformWithState(
-            _Stateful(processor, order, columns, ttl_ms), output_schema, "Append", "ProcessingTime" if timers else "None")
+        return stream.select(*fields).mapInArrow(_packs(len(key)), packed).groupBy(*key).transformWithState(
+            _Stateful(processor, fields, order, columns, ttl_ms), output_schema, "Append", "ProcessingTime" if timers else "None")
 
 
 def keyed_state_map(df: DataFrame, key: Sequence[str], order: Sequence[str],
