@@ -99,19 +99,27 @@ def merge_panes(panes: DataFrame, size_us: int, slide_us: int, *, key: str = "id
                 span_us: int = 86_400 * SECOND_US) -> DataFrame:
     """The largest value per (key, window) from panes of :func:`in_panes`: ``key, window_start, window_end, out``.
 
-    Panes are dealt by key and day, and become windows only where they then are, so what is shuffled
-    doesn't grow with the number of windows that a row is in. A pane whose windows start on two days
-    goes to both.
+    Panes are dealt by key and day and sorted there. Each makes the windows that start after the pane before it,
+    from itself and the panes that follow within a window's length. So a task sorts panes, which Spark spills, and never
+    holds the windows. A pane whose windows start on two days goes to both.
     """
     span = lambda start: F.floor(start / F.lit(span_us))
-    first = F.col("pane") - (F.col("windows") - 1) * F.lit(slide_us)
-    starts = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), lambda k: F.col("pane") - k * F.lit(slide_us))
-    return (panes.withColumn("__span", F.explode(F.sequence(span(first), span(F.col("pane")))))
-            .repartition(key, "__span").withColumn("__start", F.explode(starts))
-            .filter(span(F.col("__start")) == F.col("__span"))
-            .groupBy(key, "__span", "__start").agg(F.max(out).alias(out))
-            .select(key, F.timestamp_micros("__start").alias("window_start"),
-                    F.timestamp_micros(F.col("__start") + F.lit(size_us)).alias("window_end"), out))
+    pane, slide = F.col("pane"), F.lit(slide_us)
+    first = pane - (F.col("windows") - 1) * slide
+    days = (panes.withColumn("__span", F.explode(F.sequence(span(first), span(pane))))
+            .repartition(key, "__span"))
+    in_order = Window.partitionBy(key, "__span").orderBy("pane")
+    near = F.collect_list(F.struct("pane", "windows", F.col(out).alias("value"))).over(in_order.rangeBetween(0, size_us - 1))
+    before = F.lag("pane").over(in_order)
+    starts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(-(-size_us // slide_us) - 1)), lambda k: pane - k * slide),
+                      lambda start: (F.col("__before").isNull() | (start > F.col("__before"))) & (span(start) == F.col("__span")))
+    joined = lambda start: F.filter("__near", lambda p: p["pane"] - start < p["windows"] * slide)
+    largest = lambda start: F.array_max(F.transform(joined(start), lambda p: p["value"]))
+    made = F.transform(starts, lambda start: F.struct(start.alias("start"), F.size(joined(start)).alias("panes"), largest(start).alias("value")))
+    return (days.select(key, "__span", "pane", before.alias("__before"), near.alias("__near"))
+            .select(key, F.inline(made)).filter("panes > 0")
+            .select(key, F.timestamp_micros("start").alias("window_start"),
+                    F.timestamp_micros(F.col("start") + F.lit(size_us)).alias("window_end"), F.col("value").alias(out)))
 
 
 SESSION_FIELDS = ("session_start", "session_end", "visits", "total_count")

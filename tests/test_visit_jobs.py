@@ -1,5 +1,8 @@
+import random
+
 import pytest
 
+from keyflow.operators import event_windows as ew
 from keyflow.plans import visit_jobs
 from tests.conftest import assert_same, duck
 
@@ -19,3 +22,18 @@ def test_visit_job_matches_sql(spark, root, name):
 def test_visit_job_on_odd_rows(spark, odd_root, name):
     assert_same(getattr(visit_jobs, name)(spark, odd_root), duck(odd_root),
                 getattr(visit_jobs, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("size, slide", [(15, 5), (15, 4), (15, 15), (3, 7)])
+def test_windows_are_made_from_sorted_panes(spark, size, slide):
+    rng = random.Random(size * slide)
+    panes = [(rng.choice("ab"), rng.randrange(-20, 60) * slide, rng.randint(1, -(-size // slide)), rng.randrange(99)) for _ in range(120)]
+    want = {}
+    for key, pane, windows, value in panes:
+        for start in range(pane, pane - windows * slide, -slide):
+            want[key, start] = max(value, want.get((key, start), 0))
+    rows = spark.createDataFrame(panes, "id string, pane bigint, windows int, max_count int")
+    got = ew.merge_panes(rows, size, slide, span_us=40)
+    found = got.selectExpr("id", "unix_micros(window_start)", "unix_micros(window_end)", "max_count").collect()
+    assert sorted(map(tuple, found)) == sorted((key, start, start + size, value) for (key, start), value in want.items())
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
