@@ -11,6 +11,7 @@ Register once per session with ``spark.dataSource.register(GrowingLinesSource)``
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -18,15 +19,26 @@ from pyspark.sql.types import StructType
 
 from keyflow.sources.files import open_folder
 
+TASKS = 64  # for a batch of small files
 _SCHEMA = pa.schema([("path", pa.string()), ("start_byte", pa.int64()), ("line", pa.string())])
 
 
-class Block(InputPartition):
+class Block(NamedTuple):
     """The lines of a file that start from byte ``first`` on and before ``last``; ``end`` is the end of a line."""
 
-    def __init__(self, path: str, first: int, last: int, end: int, after_line: bool):
-        super().__init__((path, first, last, end, after_line))
-        self.path, self.first, self.last, self.end, self.after_line = path, first, last, end, after_line
+    path: str
+    first: int
+    last: int
+    end: int
+    after_line: bool
+
+
+class Blocks(InputPartition):
+    """Blocks that a task reads one after the other."""
+
+    def __init__(self, blocks: list[Block]):
+        super().__init__(blocks)
+        self.blocks = blocks
 
 
 class _Reader(DataSourceStreamReader):
@@ -61,12 +73,26 @@ class _Reader(DataSourceStreamReader):
                 size = start
         return end
 
-    def partitions(self, start: dict, end: dict) -> list[Block]:
-        return [Block(path, at, min(at + self.block, last), last, at == start.get(path, 0))
-                for path, last in end.items() for at in range(start.get(path, 0), last, self.block)]
-
-    def read(self, block: Block) -> Iterator[pa.RecordBatch]:
+    def partitions(self, start: dict, end: dict) -> list[Blocks]:
+        """Small files share tasks, as each task has a cost of its own, on Spark's driver too."""
+        blocks = [Block(path, at, min(at + self.block, last), last, at == start.get(path, 0))
+                  for path, last in end.items() for at in range(start.get(path, 0), last, self.block)]
+        share = min(self.block, sum(block.last - block.first for block in blocks) // TASKS + 1)
+        parts, room = [], 0
+        for block in blocks:
+            if room <= 0:
+                parts.append([])
+                room = share
+            parts[-1].append(block)
+            room -= block.last - block.first
+        return [Blocks(part) for part in parts]
+
+    def read(self, partition: Blocks) -> Iterator[pa.RecordBatch]:
         files, top = open_folder(self.folder)
+        for block in partition.blocks:
+            yield from self._lines(files, top, block)
+
+    def _lines(self, files, top: str, block: Block) -> Iterator[pa.RecordBatch]:
         with files.open_input_file(f"{top}/{block.path}") as file:
             at, rest = block.first, b""
             if not block.after_line:  # the block before reads on to the end of its last line

@@ -48,3 +48,13 @@ def test_blocks_share_out_the_lines_of_a_file(tmp_path):
             lines = [row for part in reader.partitions(start, end) for batch in reader.read(part) for row in batch.to_pylist()]
             assert b"".join(row["line"].encode() + b"\n" for row in lines) == data[start.get("one.log", 0):]
             assert all(data[row["start_byte"]:].startswith(row["line"].encode() + b"\n") for row in lines)
+
+
+def test_small_files_share_tasks(tmp_path):
+    for n in range(500):
+        (tmp_path / f"{n}.log").write_text(f"line of {n}\n" * (n % 5 + 1))
+    reader = _Reader({"path": str(tmp_path)})
+    parts = reader.partitions({}, reader.latestOffset())
+    assert 30 < len(parts) <= 65
+    lines = [row["line"] for part in parts for batch in reader.read(part) for row in batch.to_pylist()]
+    assert sorted(lines) == sorted(f"line of {n}" for n in range(500) for _ in range(n % 5 + 1))
