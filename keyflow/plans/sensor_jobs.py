@@ -74,7 +74,10 @@ def sensor_jump_alert(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_rise_alert(spark: SparkSession, root: str) -> DataFrame:
     """Rise alerts on the arrival clock (``received_at``) with a 5 s timer: ``id, fired_at, message``."""
-    readings, bucket = _readings(spark, root)
+    return _arrival_rises(*_readings(spark, root))
+
+
+def _arrival_rises(readings: DataFrame, bucket: Column) -> DataFrame:
     fired = alerts.rise_alerts(readings, bucket, F.unix_micros("received_at"),
                                RISE_INTERVAL_MS * 1000)
     fired_ms = F.floor(F.col("fired") / 1000).cast("bigint")
@@ -123,7 +126,7 @@ def sensor_silences(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
     now = raw.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-    readings = on_arrival_clock(raw, bucket).withColumn("told", F.lit(False))
+    readings = on_arrival_clock(raw, bucket).withColumn("told", F.lit(False)).checkpoint()  # it is read three times
     return silence_rows(alerts.silences(readings, bucket, now, SILENCE_US)[0])
 
 
@@ -131,9 +134,11 @@ def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's days (UTC) with its readings, their range and mean, and its alerts.
 
     Readings and jumps count on the day of arrival, rise alerts when they fire and silences when they
-    reach an hour. Temperatures that aren't finite count as readings only.
+    reach an hour. Temperatures that aren't finite count as readings only. Lines are parsed once for all
+    but the silences, whose clock also follows lines that don't parse.
     """
     readings, bucket = _readings(spark, root)
+    readings = readings.drop("seconds").checkpoint()
 
     def events(df: DataFrame, time: str, kind: str) -> DataFrame:
         temperature = F.col("temperature") if kind == "reading" else F.lit(None).cast("double")
@@ -141,7 +146,7 @@ def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
     rows = events(readings, "received_at", "reading").unionByName(
         events(alerts.jump_alerts(readings, bucket), "received_at", "jump")).unionByName(
-        events(sensor_rise_alert(spark, root), "fired_at", "rise")).unionByName(
+        events(_arrival_rises(readings, bucket), "fired_at", "rise")).unionByName(
         events(sensor_silences(spark, root), "alert_at", "silence"))
     finite = F.when(F.abs("temperature") < float("inf"), F.col("temperature"))  # NaN is above infinity
     return rows.groupBy("id", "day").agg(

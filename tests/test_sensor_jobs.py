@@ -25,3 +25,8 @@ def test_sensor_job_matches_sql(spark, root, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_sensor_job_on_odd_rows(spark, odd_root, name, sql):
     assert_same(getattr(sensor_jobs, name)(spark, odd_root), duck(odd_root), sql)
+
+
+def test_previous_readings_are_found_without_sorting_twice(spark, root):
+    plan = sensor_jobs.sensor_jump_alert(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
