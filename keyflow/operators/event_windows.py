@@ -22,24 +22,27 @@ from keyflow.operators.ordered import Spec
 
 SECOND_US = 1_000_000
 MILLISECOND_US = 1_000
+ROWS_PER_BUCKET = 1 << 14  # several for each task, so that tasks get about the same number of rows
 
 
 def with_watermark(rows: DataFrame, bucket: Column, *, delay_us: int,
                    event_time: str = "event_time", order: Sequence[str] = ("seq",),
                    marker: Column | None = None, start_at_zero: bool = False,
-                   seen_before_us: int | None = None, out: str = "watermark") -> DataFrame:
+                   seen_before_us: int | None = None, out: str = "watermark", tasks: int | None = None) -> DataFrame:
     """Add ``out``: the watermark in force when each row arrives, as a timestamp.
 
     The watermark is the largest event time among earlier rows minus ``delay_us``; it is null
     for the first row (nothing is late then). With ``marker`` only rows where it holds advance
     it. With ``start_at_zero`` the tracked maximum starts at the epoch, so the first row sees
     ``epoch - delay``, as a periodic assigner whose maximum starts at 0 does. ``seen_before_us`` is
-    the largest event time of rows that came before all of ``rows``.
+    the largest event time of rows that came before all of ``rows``. With ``tasks`` the rows are sorted by that many
+    tasks, each of which gets whole buckets, and keep their bucket in the column ``ordered.BUCKET``.
     """
     et = F.unix_micros(F.col(event_time))
     advancing = et if marker is None else F.when(marker, et)
     d = ordered.prepare(rows, [], bucket)
-    d = ordered.finish(ordered.scan(d, order, [Spec("max", "__wm_max", advancing, exclusive=True)]))
+    d = ordered.scan(d, order, [Spec("max", "__wm_max", advancing, exclusive=True)], tasks)
+    d = ordered.finish(d) if tasks is None else d.drop(ordered.KEY)
     seen = F.greatest(F.col("__wm_max"), F.lit(seen_before_us).cast("bigint"))
     if start_at_zero:
         seen = F.greatest(F.coalesce(seen, F.lit(0)), F.lit(0))
@@ -78,12 +81,16 @@ def window_max(windowed: DataFrame, key: str = "id", value: str = "count",
 
 
 def in_panes(rows: DataFrame, size_us: int, slide_us: int, *, watermark: str | None = None, key: str = "id",
-             value: str = "count", event_time: str = "event_time", out: str = "max_count") -> DataFrame:
+             value: str = "count", event_time: str = "event_time", out: str = "max_count",
+             tasks: int | None = None) -> DataFrame:
     """The largest ``value`` per key, pane and number of windows: ``key, pane, windows, out``.
 
     A pane is the time between two window starts, given by its start in microseconds. A row joins the window that
     starts with its pane and those before it, ``windows`` in all: fewer if ``watermark``, as in
     :func:`joins_window`, leaves it out of those that end first. Rows that join none are gone.
+
+    ``tasks`` is the number of tasks, for rows that :func:`with_watermark` has dealt to as many: they are combined within
+    their buckets first, which takes no shuffle. Without it Spark's settings say how many there are.
     """
     time = F.unix_micros(F.col(event_time))
     pane = F.floor(time / F.lit(slide_us)).cast("bigint") * F.lit(slide_us)
@@ -91,23 +98,27 @@ def in_panes(rows: DataFrame, size_us: int, slide_us: int, *, watermark: str | N
     windows = until(time)
     if watermark is not None:
         windows = F.least(windows, until(F.unix_micros(F.col(watermark)) + F.lit(MILLISECOND_US)))
-    return (rows.withColumn("pane", pane).withColumn("windows", windows).filter("windows > 0")
-            .groupBy(key, "pane", "windows").agg(F.max(value).alias(out)))
+    rows = rows.withColumn("pane", pane).withColumn("windows", windows).filter("windows > 0")
+    if tasks is not None:
+        rows = (rows.groupBy(ordered.BUCKET, key, "pane", "windows").agg(F.max(value).alias(value)).drop(ordered.BUCKET)
+                .repartition(tasks, key, "pane"))
+    return rows.groupBy(key, "pane", "windows").agg(F.max(value).alias(out))
 
 
 def merge_panes(panes: DataFrame, size_us: int, slide_us: int, *, key: str = "id", out: str = "max_count",
-                span_us: int = 86_400 * SECOND_US) -> DataFrame:
+                span_us: int = 86_400 * SECOND_US, tasks: int | None = None) -> DataFrame:
     """The largest value per (key, window) from panes of :func:`in_panes`: ``key, window_start, window_end, out``.
 
     Panes are dealt by key and day and sorted there. Each makes the windows that start after the pane before it,
     from itself and the panes that follow within a window's length. So a task sorts panes, which Spark spills, and never
-    holds the windows. A pane whose windows start on two days goes to both.
+    holds the windows. A pane whose windows start on two days goes to both. ``tasks`` is the number of tasks; without it
+    Spark's settings say how many there are.
     """
     span = lambda start: F.floor(start / F.lit(span_us))
     pane, slide = F.col("pane"), F.lit(slide_us)
     first = pane - (F.col("windows") - 1) * slide
     days = (panes.withColumn("__span", F.explode(F.sequence(span(first), span(pane))))
-            .repartition(key, "__span"))
+            .repartition(*([] if tasks is None else [tasks]), key, "__span"))
     in_order = Window.partitionBy(key, "__span").orderBy("pane")
     near = F.collect_list(F.struct("pane", "windows", F.col(out).alias("value"))).over(in_order.rangeBetween(0, size_us - 1))
     before = F.lag("pane").over(in_order)

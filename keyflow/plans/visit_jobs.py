@@ -33,6 +33,14 @@ def _rows(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
     return lines.visit_rows(raw), bucket
 
 
+def _watermarked(spark: SparkSession, root: str, delay_us: int, **how) -> tuple[DataFrame, int]:
+    """The valid visits with their watermark, and the number of tasks that they are dealt to."""
+    raw = _raw(spark, root)
+    bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq", ew.ROWS_PER_BUCKET))
+    tasks = ordered.tasks_for(raw.count())
+    return ew.with_watermark(lines.visit_rows(raw), bucket, delay_us=delay_us, tasks=tasks, **how), tasks
+
+
 def parse_visit_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed visits ``seq, received_at, id, count, event_time`` of the lines that parse."""
     return lines.visit_rows(_raw(spark, root))
@@ -43,10 +51,9 @@ def visit_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return lines.visit_quarantine(_raw(spark, root))
 
 
-def _windowed_max(rows: DataFrame, size_us: int, slide_us: int,
-                  drop_late: bool = True) -> DataFrame:
-    panes = ew.in_panes(rows, size_us, slide_us, watermark="watermark" if drop_late else None)
-    return ew.merge_panes(panes, size_us, slide_us).select(*WINDOW_COLUMNS)
+def _windowed_max(rows: DataFrame, tasks: int, size_us: int, slide_us: int) -> DataFrame:
+    panes = ew.in_panes(rows, size_us, slide_us, watermark="watermark", tasks=tasks)
+    return ew.merge_panes(panes, size_us, slide_us, tasks=tasks).select(*WINDOW_COLUMNS)
 
 
 def sliding_visit_max(spark: SparkSession, root: str) -> DataFrame:
@@ -55,43 +62,35 @@ def sliding_visit_max(spark: SparkSession, root: str) -> DataFrame:
     The watermark is the largest earlier event time minus 1 s; a row counts in a window only if
     the window's last millisecond is after it.
     """
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=BOUNDED_DELAY_US)
-    return _windowed_max(rows, WINDOW_US, SLIDE_US)
+    return _windowed_max(*_watermarked(spark, root, BOUNDED_DELAY_US), WINDOW_US, SLIDE_US)
 
 
 def sliding_visit_max_all(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor, the largest count in 15 s windows sliding by 5 s, counting every row."""
-    rows = lines.visit_rows(_raw(spark, root))
-    return _windowed_max(rows, WINDOW_US, SLIDE_US, drop_late=False)
+    raw = _raw(spark, root)
+    panes = ew.in_panes(lines.visit_rows(raw), WINDOW_US, SLIDE_US)
+    return ew.merge_panes(panes, WINDOW_US, SLIDE_US, tasks=ordered.tasks_for(raw.count())).select(*WINDOW_COLUMNS)
 
 
 def tumbling_visit_max(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor, the largest count in consecutive 15 s windows, late rows dropped (1 s delay)."""
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=BOUNDED_DELAY_US)
-    return _windowed_max(rows, WINDOW_US, WINDOW_US)
+    return _windowed_max(*_watermarked(spark, root, BOUNDED_DELAY_US), WINDOW_US, WINDOW_US)
 
 
 def periodic_watermark_visit_max(spark: SparkSession, root: str) -> DataFrame:
     """Sliding maximum under a 60 s watermark whose tracked maximum starts at the epoch."""
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=PERIODIC_DELAY_US, start_at_zero=True)
-    return _windowed_max(rows, WINDOW_US, SLIDE_US)
+    return _windowed_max(*_watermarked(spark, root, PERIODIC_DELAY_US, start_at_zero=True), WINDOW_US, SLIDE_US)
 
 
 def marker_watermark_visit_max(spark: SparkSession, root: str) -> DataFrame:
     """Sliding maximum where only visitor ``1`` advances the watermark, to its time minus 60 s."""
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=PERIODIC_DELAY_US,
-                             marker=F.col("id") == MARKER_ID)
-    return _windowed_max(rows, WINDOW_US, SLIDE_US)
+    marker = F.col("id") == MARKER_ID
+    return _windowed_max(*_watermarked(spark, root, PERIODIC_DELAY_US, marker=marker), WINDOW_US, SLIDE_US)
 
 
 def late_visit_rows(spark: SparkSession, root: str) -> DataFrame:
     """The (row, window) pairs the 1 s watermark excludes from the sliding job: its late data."""
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=BOUNDED_DELAY_US)
+    rows, _ = _watermarked(spark, root, BOUNDED_DELAY_US)
     windowed = ew.assign_windows(rows, WINDOW_US, SLIDE_US)
     return (windowed.filter(~ew.joins_window())
             .select("seq", "id", "count", "event_time", "watermark", "window_start"))
@@ -99,8 +98,7 @@ def late_visit_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_watermark_trace(spark: SparkSession, root: str) -> DataFrame:
     """Each row with the watermark in force when it arrives and whether it is behind it."""
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=BOUNDED_DELAY_US)
+    rows, _ = _watermarked(spark, root, BOUNDED_DELAY_US)
     behind = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
     return rows.select("seq", "id", "event_time", "watermark", behind.alias("behind"))
 
@@ -152,7 +150,7 @@ PARSE_VISIT_LINES_SQL = _PARSED + "SELECT * FROM rows"
 VISIT_LINE_QUARANTINE_SQL = _PARSED + "SELECT seq, received_at, line FROM v WHERE NOT valid"
 
 
-def _watermarked(advance: str, delay_us: int, zero: bool = False) -> str:
+def _watermarked_sql(advance: str, delay_us: int, zero: bool = False) -> str:
     seen = f"max({advance}) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     if zero:
         seen = f"greatest(coalesce({seen}, 0), 0)"
@@ -177,24 +175,24 @@ SELECT id, window_start, window_end, max(count) AS max_count FROM joined
 GROUP BY id, window_start, window_end
 """
 
-SLIDING_VISIT_MAX_SQL = (_PARSED + _watermarked("epoch_us(event_time)", BOUNDED_DELAY_US)
+SLIDING_VISIT_MAX_SQL = (_PARSED + _watermarked_sql("epoch_us(event_time)", BOUNDED_DELAY_US)
                          + _windows(WINDOW_US, SLIDE_US) + _MAX)
 SLIDING_VISIT_MAX_ALL_SQL = (_PARSED + ", wm AS (SELECT *, NULL::TIMESTAMP AS watermark FROM rows)"
                              + _windows(WINDOW_US, SLIDE_US) + _MAX)
-TUMBLING_VISIT_MAX_SQL = (_PARSED + _watermarked("epoch_us(event_time)", BOUNDED_DELAY_US)
+TUMBLING_VISIT_MAX_SQL = (_PARSED + _watermarked_sql("epoch_us(event_time)", BOUNDED_DELAY_US)
                           + _windows(WINDOW_US, WINDOW_US) + _MAX)
 PERIODIC_WATERMARK_VISIT_MAX_SQL = (
-    _PARSED + _watermarked("epoch_us(event_time)", PERIODIC_DELAY_US, zero=True)
+    _PARSED + _watermarked_sql("epoch_us(event_time)", PERIODIC_DELAY_US, zero=True)
     + _windows(WINDOW_US, SLIDE_US) + _MAX)
 MARKER_WATERMARK_VISIT_MAX_SQL = (
-    _PARSED + _watermarked("CASE WHEN id = '1' THEN epoch_us(event_time) END", PERIODIC_DELAY_US)
+    _PARSED + _watermarked_sql("CASE WHEN id = '1' THEN epoch_us(event_time) END", PERIODIC_DELAY_US)
     + _windows(WINDOW_US, SLIDE_US) + _MAX)
-LATE_VISIT_ROWS_SQL = (_PARSED + _watermarked("epoch_us(event_time)", BOUNDED_DELAY_US)
+LATE_VISIT_ROWS_SQL = (_PARSED + _watermarked_sql("epoch_us(event_time)", BOUNDED_DELAY_US)
                        + _windows(WINDOW_US, SLIDE_US) + """
 SELECT seq, id, count, event_time, watermark, window_start FROM win
 WHERE NOT (watermark IS NULL OR epoch_us(window_end) - 1000 > epoch_us(watermark))
 """)
-VISIT_WATERMARK_TRACE_SQL = (_PARSED + _watermarked("epoch_us(event_time)", BOUNDED_DELAY_US) + """
+VISIT_WATERMARK_TRACE_SQL = (_PARSED + _watermarked_sql("epoch_us(event_time)", BOUNDED_DELAY_US) + """
 SELECT seq, id, event_time, watermark, coalesce(event_time <= watermark, false) AS behind FROM wm
 """)
 VISIT_COUNT_WINDOWS_SQL = _PARSED + """,
@@ -226,8 +224,7 @@ def write_sliding_visit_max(spark: SparkSession, root: str, result_path: str,
     """Run the sliding job with its side output: windows to ``result_path`` and the late
     (row, window) pairs to ``late_path``. The windowed rows are checkpointed so both outputs
     come from one computation."""
-    rows, bucket = _rows(spark, root)
-    rows = ew.with_watermark(rows, bucket, delay_us=BOUNDED_DELAY_US)
+    rows, _ = _watermarked(spark, root, BOUNDED_DELAY_US)
     windowed = (ew.assign_windows(rows, WINDOW_US, SLIDE_US)
                 .withColumn("joined", ew.joins_window()).checkpoint(eager=True))
     ew.window_max(windowed.filter("joined")).select(*WINDOW_COLUMNS).write.parquet(result_path)

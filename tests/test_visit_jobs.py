@@ -1,9 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.operators import event_windows as ew
+from keyflow.operators import ordered
 from keyflow.plans import visit_jobs
+from keyflow.session import run_folder
 from tests.conftest import assert_same, duck
 
 NAMES = ["parse_visit_lines", "visit_line_quarantine", "sliding_visit_max", "sliding_visit_max_all",
@@ -37,3 +40,13 @@ def test_windows_are_made_from_sorted_panes(spark, size, slide):
     found = got.selectExpr("id", "unix_micros(window_start)", "unix_micros(window_end)", "max_count").collect()
     assert sorted(map(tuple, found)) == sorted((key, start, start + size, value) for (key, start), value in want.items())
     assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_windows_take_more_tasks_for_more_visits(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "tasks_for", lambda rows: -(-rows // 1000))
+    folder = run_folder(spark, "visits")
+    line = F.format_string("%d %d %d", F.col("seq") % 7, F.col("seq") % 11, F.lit(1_772_409_600) + F.col("seq"))  # made up for this test
+    spark.range(5000).select(F.col("id").alias("seq"), F.timestamp_seconds("id").alias("received_at")).withColumn(
+        "line", line).write.parquet(f"{folder}/visit_lines.parquet")
+    got = visit_jobs.marker_watermark_visit_max(spark, folder)
+    assert got.rdd.getNumPartitions() == 5
