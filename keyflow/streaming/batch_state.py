@@ -182,6 +182,9 @@ class SlidingMaxima:
         seen = latest.agg(F.max("latest")).first()[0]
         return seen, None if seen is None else seen - self.delay
 
+    def _windows(self, panes: DataFrame) -> DataFrame:
+        return ew.merge_panes(panes, self.size, self.slide, tasks=ordered.tasks_for(panes.count()))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen, before = self._watermark(self.latest.before(spark, batch_id))
@@ -191,16 +194,17 @@ class SlidingMaxima:
             advancing = time if self.marker is None else F.when(self.marker, time)
             self.latest.write(batch.agg(F.greatest(F.max(advancing), F.lit(seen).cast("bigint")).alias("latest")), batch_id)
             _, after = self._watermark(self.latest.before(spark, int(batch_id) + 1))
-            bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(batch, "seq"))
-            rows = ew.with_watermark(batch, bucket, delay_us=self.delay, marker=self.marker, seen_before_us=seen)
+            bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(batch, "seq", ew.ROWS_PER_BUCKET))
+            tasks = ordered.tasks_for(batch.count())
+            rows = ew.with_watermark(batch, bucket, delay_us=self.delay, marker=self.marker, seen_before_us=seen, tasks=tasks)
             if self.late is not None:
                 rows = rows.persist()
                 missed = ew.assign_windows(rows.filter(F.col("event_time") <= F.col("watermark")), self.size, self.slide)
                 self.late.write(missed.filter(~ew.joins_window()).select(
                     "seq", "id", "count", "event_time", "watermark", "window_start"), batch_id)
-            panes = ew.in_panes(rows, self.size, self.slide, watermark="watermark").unionByName(
+            panes = ew.in_panes(rows, self.size, self.slide, watermark="watermark", tasks=tasks).unionByName(
                 self.panes.before(spark, batch_id)).persist()
-            windows = ew.merge_panes(panes, self.size, self.slide)
+            windows = self._windows(panes)
             start = F.unix_micros("window_start")
             self.out.write(windows.filter(_is_left(start, before, self.size) & ~_is_left(start, after, self.size)), batch_id)
             self.panes.write(panes.filter(_is_left(F.col("pane"), after, self.size)), batch_id)
@@ -215,7 +219,7 @@ class SlidingMaxima:
         if not open_too:
             return emitted
         _, watermark = self._watermark(self.latest.last(spark))
-        left = ew.merge_panes(self.panes.last(spark), self.size, self.slide).filter(
+        left = self._windows(self.panes.last(spark)).filter(
             _is_left(F.unix_micros("window_start"), watermark, self.size))
         return emitted.unionByName(left)
 

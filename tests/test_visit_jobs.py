@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import event_windows as ew
 from keyflow.operators import ordered
-from keyflow.plans import visit_jobs
+from keyflow.plans import stream_jobs, visit_jobs
 from keyflow.session import run_folder
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, rows_of_spark
 
 NAMES = ["parse_visit_lines", "visit_line_quarantine", "sliding_visit_max", "sliding_visit_max_all",
          "tumbling_visit_max", "periodic_watermark_visit_max", "marker_watermark_visit_max",
@@ -44,9 +44,12 @@ def test_windows_are_made_from_sorted_panes(spark, size, slide):
 
 def test_windows_take_more_tasks_for_more_visits(spark, monkeypatch):
     monkeypatch.setattr(ordered, "tasks_for", lambda rows: -(-rows // 1000))
-    folder = run_folder(spark, "visits")
+    folder, run = run_folder(spark, "visits"), run_folder(spark, "marked")
     line = F.format_string("%d %d %d", F.col("seq") % 7, F.col("seq") % 11, F.lit(1_772_409_600) + F.col("seq"))  # made up for this test
     spark.range(5000).select(F.col("id").alias("seq"), F.timestamp_seconds("id").alias("received_at")).withColumn(
         "line", line).write.parquet(f"{folder}/visit_lines.parquet")
     got = visit_jobs.marker_watermark_visit_max(spark, folder)
     assert got.rdd.getNumPartitions() == 5
+    streamed = stream_jobs.streaming_marker_visit_max(spark, folder, run=run)
+    assert len(spark.read.parquet(f"{run}/windows").inputFiles()) > 1
+    assert rows_of_spark(streamed, got.columns) == rows_of_spark(got, got.columns)
