@@ -4,6 +4,7 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keyflow.operators import ordered
 from keyflow.operators.ordered import Spec
@@ -51,3 +52,10 @@ def test_scan_matches_model(spark, rows, width):
         assert _same(r.s, total) or (math.isnan(total) and math.isnan(r.s))
         assert _same(r.m, best)
         assert _same(r.prev, last) and r.has == seen
+
+
+def test_running_counts_of_rare_words_are_not_broadcast(spark):
+    rows = spark.range(1000).select("id", F.concat(F.lit("w"), F.col("id") % 500).alias("word"))
+    got = ordered.running(rows, ["word"], ["id"], ordered.seq_bucket("id", 100), how="count", out="n")
+    assert {(r.id, r.n) for r in got.collect()} == {(i, i // 500 + 1) for i in range(1000)}
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
