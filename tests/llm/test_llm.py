@@ -308,3 +308,26 @@ def test_a_passage_at_the_edge_of_very_many_texts(spark):
             if seen[text[i:i + 100]] > 1:
                 gone.update(range(i, i + 100))
         assert bytes(row.kept) == bytes(c for i, c in enumerate(text) if i not in gone)
+
+
+def test_runs_of_a_very_common_passage_are_not_shuffled_to_one_task(spark):
+    line = prose(6)[:30]
+    texts = [line * 3000, *(prose(60) for _ in range(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = remove_repeats(docs, 60)._jdf.queryExecution()
+        assert plan.toRdd().count() == len(texts)
+        nodes, shuffled = [plan.executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert shuffled and max(shuffled) < 1000
