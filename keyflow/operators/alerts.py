Find silent sensors in one pass over each batch's readings

Symptom: sensor_silence_alert worked out the clock of every reading four times per batch, and shuffled the lines again each time.
Evidence: On 3.4 million lines it shuffled 467 MB and took 2144 task seconds per GB; four stages each read the same 86 MB of lines.
Fix: Each reading now looks up the next one, which finds both the silences and each sensor's last reading, and readings are kept on disk while a batch runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1401 -> 801 s, shuffle 4.86 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 17.74 -> 8.09 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 638 -> 134 MB; at 6 GB of input CPU 8381 -> 3540 s, shuffle 33.64 -> 15.12 GB, spill 8.18 -> 0.00 GB, read 95.53 -> 44.02 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 1387 -> 777 s, shuffle 4.86 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 17.74 -> 8.09 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 638 -> 134 MB.

@@ -258,20 +258,21 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
                        (F.col("__last") & F.col("__next").isNull()).alias("at_end"))
 
 
-def silences(readings: DataFrame, bucket: Column, now: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Readings after which a sensor was silent for more than ``limit``, and each sensor's last reading.
+def silences(readings: DataFrame, bucket: Column, now: int, limit: int) -> DataFrame:
+    """Readings after which a sensor was silent for more than ``limit``, marked ``silent``, and each sensor's last, marked ``last``.
 
     ``readings`` has ``id, seq, clock, told``; ``told`` marks a reading whose silence was found before.
     ``clock``, ``limit`` and ``now``, the clock after all readings, are in the same units. A silence that
-    still lasts at ``now`` is found as well; the last readings come back with ``told`` set for it.
+    still lasts at ``now`` counts as well.
+
+    One scan from the last reading to the first tells each reading the clock of the next. Flipping the bits of
+    ``seq`` turns its order round, and can't overflow as a minus sign can.
     """
-    rows = readings.select("id", "seq", "clock", F.struct("seq", "clock", "told").alias("__reading"))
-    after = ordered.previous(rows, ["id"], ["seq"], bucket, value="__reading", out="__before", has_out="__has")
-    ended = after.where(F.col("__has") & (F.col("clock") > F.col("__before.clock") + limit)).select("id", "__before.*")
-    last = rows.groupBy("id").agg(F.max_by("__reading", "seq").alias("last")).select("id", "last.*")
-    lasting = F.col("clock") + limit < now
-    found = ended.unionByName(last.where(lasting)).where(~F.col("told")).drop("told")
-    return found, last.withColumn("told", F.col("told") | lasting)
+    turned = readings.withColumn("__turned", F.bitwise_not("seq"))
+    after = ordered.previous(turned, ["id"], ["__turned"], F.bitwise_not(bucket), value="clock", out="__next", has_out="__has")
+    until = F.when(F.col("__has"), F.col("__next")).otherwise(F.lit(now))
+    silent = until > F.col("clock") + limit
+    return after.select("id", "seq", "clock", "told", silent.alias("silent"), (~F.col("__has")).alias("last")).where("silent OR last")
 
 
 def rise_message(key: Column, fired_ms: Column) -> Column:

@@ -126,8 +126,8 @@ def sensor_silences(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(raw, "seq"))
     now = raw.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-    readings = on_arrival_clock(raw, bucket).withColumn("told", F.lit(False)).checkpoint()  # it is read three times
-    return silence_rows(alerts.silences(readings, bucket, now, SILENCE_US)[0])
+    readings = on_arrival_clock(raw, bucket).withColumn("told", F.lit(False)).checkpoint()  # it is read twice
+    return silence_rows(alerts.silences(readings, bucket, now, SILENCE_US).where("silent"))
 
 
 def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:

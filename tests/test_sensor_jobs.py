@@ -1,5 +1,6 @@
 import pytest
 
+from keyflow.operators import alerts, ordered
 from keyflow.plans import sensor_jobs
 from tests.conftest import assert_same, duck
 
@@ -30,3 +31,22 @@ def test_sensor_job_on_odd_rows(spark, odd_root, name, sql):
 def test_previous_readings_are_found_without_sorting_twice(spark, root):
     plan = sensor_jobs.sensor_jump_alert(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_silences_are_found_in_one_scan(spark, root):
+    plan = sensor_jobs.sensor_silences(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 2, "rows and bucket totals"
+    assert "SortAggregate" not in plan
+
+
+def test_silences_of_odd_readings(spark):
+    """Ids that are null or empty, a clock not known yet, the lowest seq, a silence told before and a reading that comes twice."""
+    lowest = -(1 << 63)
+    rows = [(None, 1, 0, False), (None, 5, 20, False), ("", 2, 0, False), ("", 3, 5, False), ("a", 4, None, False), ("a", 6, 95, False),
+            ("b", lowest, 0, True), ("b", 7, 50, False), ("c", 8, 10, False), ("c", 8, 10, False)]
+    readings = spark.createDataFrame(rows, "id string, seq bigint, clock bigint, told boolean")
+    found = alerts.silences(readings, ordered.seq_bucket("seq", 2), 100, 10).collect()
+    silent = {(r.id, r.seq) for r in found if r.silent}
+    assert silent == {(None, 1), (None, 5), ("", 3), ("b", lowest), ("b", 7), ("c", 8)}
+    assert {(r.id, r.seq) for r in found if r.last} == {(None, 5), ("", 3), ("a", 6), ("b", 7), ("c", 8)}
+    assert len(found) == 7

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
+from keyflow.operators import alerts
 from keyflow.plans import sensor_jobs, stream_jobs, student_jobs, text_jobs, topic_jobs, visit_jobs
 from keyflow.session import prepare, run_folder
 from keyflow.sinks.batch_log import BatchLog
@@ -186,6 +187,18 @@ def test_failed_job_resumes_without_loss_or_repeats(spark, root, monkeypatch, ta
     same(job(spark, root, folder=folder, max_files_per_trigger=1, run=run), want)
 
 
+def test_silence_stream_computes_readings_once(spark, root, monkeypatch):
+    kept, find = [], alerts.silences
+
+    def silences(readings, *args):
+        kept.append(readings.storageLevel.useDisk)
+        return find(readings, *args)
+
+    monkeypatch.setattr(alerts, "silences", silences)
+    same(stream_jobs.sensor_silence_alert(spark, root), sensor_jobs.sensor_silences(spark, root))
+    assert kept[0], "the scan reads readings twice, which would find their clocks again"
+
+
 def test_upserts_go_on_with_later_changes(spark, root):
     folder, run = run_folder(spark, "changes"), run_folder(spark, "resumed")
     changes = read_table(spark, root, "student_changes")
