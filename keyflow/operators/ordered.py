Shuffle readings by sensor once for the daily report

Symptom: sensor_daily_report shuffled the same readings by sensor again for each kind of alert.
Evidence: On 3.4 million lines it shuffled 643 MB; jump alerts and rise alerts each sent all readings through a shuffle of their own.
Fix: Readings are shuffled once, kept on disk with that partitioning while the report is made, and scanned in place for both kinds of alert.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 1684 s, shuffle 7.06 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 7.24 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 545 -> 512 MB; at 6 GB of input CPU 12805 -> 9524 s, shuffle 61.57 -> 36.39 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 47.28 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 2062 -> 1661 s, shuffle 7.06 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 7.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 545 -> 512 MB.

@@ -12,20 +12,23 @@ line_no div width)``) that is non-decreasing along it.
 
 The totals are aggregated from the input with map-side combining, so the input itself is
 shuffled once, for the window. A scan reads its input twice (rows and totals), so a scan chained
-on another scan's result should follow a checkpoint of that result; the checkpoint keeps the
-``(key, bucket)`` partitioning, and the chained scan needs no new shuffle. Null keys form their
-own group: keys are packed into a struct, which compares nulls as equal in the join.
+on another scan's result should have that result :func:`kept`; kept rows keep their ``(key, bucket)``
+partitioning, and the chained scan needs no new shuffle. Several scans of the same rows share one
+shuffle if these are :func:`dealt` first. Null keys form their own group: keys are packed into a
+struct, which compares nulls as equal in the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from pyspark.sql.window import Window
+from pyspark.storagelevel import StorageLevel
 
 KEY = "__key"
 BUCKET = "__bucket"
@@ -86,14 +89,37 @@ def prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
 
     Both are non-nullable (a struct, and a bucket with nulls mapped to a sentinel), so the join
     of per-bucket carries infers no extra filter on one side only, and the two reads of the
-    input stay identical for Spark to share any exchange below them.
+    input stay identical for Spark to share any exchange below them. Rows that :func:`dealt` has
+    prepared for the same keys stay as they are, so that no scan shuffles them again.
     """
+    if KEY in df.columns and df.schema[KEY].dataType.fieldNames() == list(keys):
+        return df
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
     if not isinstance(df.select(bucket.alias("b")).schema["b"].dataType, StructType):
         bucket = F.coalesce(bucket, F.lit(-(1 << 62)))
     return df.withColumn(KEY, key).withColumn(BUCKET, bucket)
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows computed once and kept on disk, which leaves the memory to sorts, for as long as the context lasts.
+
+    What is made of them must be computed before the context ends. Unlike a checkpoint under adaptive execution, kept rows
+    don't lose their partitioning.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()  # the two halves of a scan read the rows at once, and one would wait for the other to compute them
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def dealt(df: DataFrame, keys: Sequence[str], bucket: Column) -> AbstractContextManager[DataFrame]:
+    """Rows shuffled once for several scans by the same ``keys`` and ``bucket``, and kept as by :func:`kept`."""
+    return kept(prepare(df, keys, bucket).repartition(KEY, BUCKET))
+
+
 def finish(df: DataFrame) -> DataFrame:
     """Drop the helper columns added by :func:`prepare`."""
     return df.drop(KEY, BUCKET)

@@ -134,25 +134,25 @@ def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's days (UTC) with its readings, their range and mean, and its alerts.
 
     Readings and jumps count on the day of arrival, rise alerts when they fire and silences when they
-    reach an hour. Temperatures that aren't finite count as readings only. Lines are parsed once for all
-    but the silences, whose clock also follows lines that don't parse.
+    reach an hour. Temperatures that aren't finite count as readings only. Lines are parsed and shuffled by
+    sensor once for all but the silences, whose clock also follows lines that don't parse.
     """
     readings, bucket = _readings(spark, root)
-    readings = readings.drop("seconds").checkpoint()
 
     def events(df: DataFrame, time: str, kind: str) -> DataFrame:
         temperature = F.col("temperature") if kind == "reading" else F.lit(None).cast("double")
         return df.select("id", F.to_date(time).alias("day"), temperature.alias("temperature"), F.lit(kind).alias("kind"))
 
-    rows = events(readings, "received_at", "reading").unionByName(
-        events(alerts.jump_alerts(readings, bucket), "received_at", "jump")).unionByName(
-        events(_arrival_rises(readings, bucket), "fired_at", "rise")).unionByName(
-        events(sensor_silences(spark, root), "alert_at", "silence"))
     finite = F.when(F.abs("temperature") < float("inf"), F.col("temperature"))  # NaN is above infinity
-    return rows.groupBy("id", "day").agg(
-        F.count_if(F.col("kind") == "reading").alias("readings"), F.min(finite).alias("lowest"),
-        F.max(finite).alias("highest"), F.avg(finite).alias("mean"),
-        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_alerts") for kind in ("jump", "rise", "silence")])
+    with ordered.dealt(readings.drop("seconds"), ["id"], bucket) as readings:
+        rows = events(readings, "received_at", "reading").unionByName(
+            events(alerts.jump_alerts(readings, bucket), "received_at", "jump")).unionByName(
+            events(_arrival_rises(readings, bucket), "fired_at", "rise")).unionByName(
+            events(sensor_silences(spark, root), "alert_at", "silence"))
+        return rows.groupBy("id", "day").agg(
+            F.count_if(F.col("kind") == "reading").alias("readings"), F.min(finite).alias("lowest"),
+            F.max(finite).alias("highest"), F.avg(finite).alias("mean"),
+            *[F.count_if(F.col("kind") == kind).alias(f"{kind}_alerts") for kind in ("jump", "rise", "silence")]).checkpoint()
 
 
 # DuckDB statements over the same tables that state the results above.

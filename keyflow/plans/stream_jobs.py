@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from keyflow.functions import render
 from keyflow.operators import alerts, lines, ordered, records, tokens
@@ -228,19 +227,15 @@ def _silence_handler(out: BatchLog, state: VersionedState) -> Writer:
             now = max((x for x in (start, latest) if x is not None), default=0)
             bucket = ordered.seq_bucket("seq", ordered.seq_bucket_width(batch, "seq"))
             readings = sensor_jobs.on_arrival_clock(batch, bucket, start).withColumn("told", F.lit(False))
-            # Kept on disk, which leaves the memory to sorts, and counted before the scan, whose two halves read them at once:
-            # one would wait for the other to compute them.
-            readings = readings.unionByName(prior.where("id IS NOT NULL")).persist(StorageLevel.DISK_ONLY)
-            readings.count()
-            found = alerts.silences(readings, bucket, now, sensor_jobs.SILENCE_US).persist()
-            out.write(sensor_jobs.silence_rows(found.where("silent AND NOT told")), batch_id)
-            last = found.where("last").select("id", "seq", "clock", (F.col("told") | F.col("silent")).alias("told"))
-            clock = batch.sparkSession.range(1).select(
-                F.lit(None).cast("string").alias("id"), F.lit(0).cast("bigint").alias("seq"),
-                F.lit(now).cast("bigint").alias("clock"), F.lit(True).alias("told"))
-            state.write(last.unionByName(clock), batch_id)
-            found.unpersist()
-            readings.unpersist()
+            with ordered.kept(readings.unionByName(prior.where("id IS NOT NULL"))) as readings:
+                found = alerts.silences(readings, bucket, now, sensor_jobs.SILENCE_US).persist()
+                out.write(sensor_jobs.silence_rows(found.where("silent AND NOT told")), batch_id)
+                last = found.where("last").select("id", "seq", "clock", (F.col("told") | F.col("silent")).alias("told"))
+                clock = batch.sparkSession.range(1).select(
+                    F.lit(None).cast("string").alias("id"), F.lit(0).cast("bigint").alias("seq"),
+                    F.lit(now).cast("bigint").alias("clock"), F.lit(True).alias("told"))
+                state.write(last.unionByName(clock), batch_id)
+                found.unpersist()
         finally:
             batch.unpersist()
 

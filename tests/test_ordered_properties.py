@@ -59,3 +59,29 @@ def test_running_counts_of_rare_words_are_not_broadcast(spark):
     got = ordered.running(rows, ["word"], ["id"], ordered.seq_bucket("id", 100), how="count", out="n")
     assert {(r.id, r.n) for r in got.collect()} == {(i, i // 500 + 1) for i in range(1000)}
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def _shuffles(df):
+    """Shuffles in a plan, without those that made the kept rows it reads."""
+    found, below = 0, None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if below is None or depth <= below:
+            below = depth if "InMemoryRelation" in line else None
+            found += "Exchange" in line
+    return found
+
+
+def test_scans_of_dealt_rows_shuffle_only_carries(spark):
+    """Keys may be null, and a row may come twice."""
+    rows = [(i, [None, "", "a"][i % 3], i * 7 % 11) for i in range(100)]
+    df, bucket = spark.createDataFrame([*rows, rows[-1]], "seq bigint, k string, v bigint"), ordered.seq_bucket("seq", 10)
+    want = ordered.running(df, ["k"], ["seq"], bucket, how="max", value="v", out="m")
+    with ordered.dealt(df, ["k"], bucket) as dealt:
+        got = ordered.running(dealt, ["k"], ["seq"], bucket, how="max", value="v", out="m")
+        assert got.columns == want.columns
+        assert _shuffles(want) == 4 and _shuffles(got) == 2, "one by key and one back to the rows"
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+        other = ordered.running(dealt, ["v"], ["seq"], bucket, how="count", out="n").agg(F.max("n")).first()[0]
+    assert other == df.groupBy("v").count().agg(F.max("count")).first()[0], "other keys get their own shuffle"
+    assert not dealt.storageLevel.useDisk

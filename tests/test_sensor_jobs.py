@@ -50,3 +50,15 @@ def test_silences_of_odd_readings(spark):
     assert silent == {(None, 1), (None, 5), ("", 3), ("b", lowest), ("b", 7), ("c", 8)}
     assert {(r.id, r.seq) for r in found if r.last} == {(None, 5), ("", 3), ("a", 6), ("b", 7), ("c", 8)}
     assert len(found) == 7
+
+
+def test_daily_report_shuffles_readings_by_sensor_once(spark, root, monkeypatch):
+    """Jumps and rises both scan the rows that were dealt for them."""
+    dealt = []
+    for name in ("jump_alerts", "rise_alerts"):
+        def found(readings, *args, find=getattr(alerts, name), **more):
+            dealt.append(ordered.KEY in readings.columns and readings.storageLevel.useDisk)
+            return find(readings, *args, **more)
+        monkeypatch.setattr(alerts, name, found)
+    sensor_jobs.sensor_daily_report(spark, root)
+    assert dealt == [True, True]
