@@ -225,11 +225,12 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
     pending at the end fire, marked ``at_end``. To go on from earlier readings, put a row with each
     key's last value and clock first, with the deadline then pending (or null) in ``armed``.
 
-    Plan: one bucketed scan gives the clock and previous reading; its result is checkpointed,
-    and a second scan on the same partitioning numbers the segments that falls start. Only the
-    rises are then folded, in blocks of ``rises_per_block``, so keys that are hot or rise for
-    long spread over many tasks. A segment's last deadline survives only if it is due no later
-    than the clock of the next segment's first reading.
+    Plan: one bucketed scan gives the clock and previous reading; its result is kept, and a second
+    scan on the same partitioning numbers the segments that falls start. The rises and falls it finds
+    are checkpointed, as both are read again. Only the rises are then folded, in blocks of
+    ``rises_per_block``, so keys that are hot or rise for long spread over many tasks. A segment's
+    last deadline survives only if it is due no later than the clock of the next segment's first
+    reading.
     """
     p = ordered.prepare(readings.withColumns(
         {"__c": clock, "__due": F.lit(None).cast("bigint") if armed is None else armed}), [key], bucket)
@@ -237,19 +238,19 @@ def rise_alerts(readings: DataFrame, bucket: Column, clock: Column, interval: in
                                 Spec("previous", "__prev", value, has_out="__has")])
     rise = F.col("__has") & greater(F.col(value), F.col("__prev"))
     fall = ~F.col("__has") | less(F.col(value), F.col("__prev"))
-    p = p.withColumn("__rise", rise).withColumn("__fall", fall)
-    # The second scan reads the first one's result twice (rows and bucket totals); a reliable
-    # checkpoint in the shared folder computes it once and keeps its (key, bucket) partitioning.
+    # Only columns that are used later, so that no others are shuffled and kept. The key is in the scan's own.
+    p = p.select(ordered.KEY, ordered.BUCKET, *order, "__clock", "__due", rise.alias("__rise"), fall.alias("__fall"))
     ensure_checkpoint_dir(p.sparkSession)
-    p = p.checkpoint(eager=True)
-    p = ordered.scan(p, order, [Spec("sum", "__seg", F.col("__fall").cast("bigint")),
-                                Spec("sum", "__nth", F.col("__rise").cast("bigint"))])
-    p = ordered.finish(p)
-    rises = (p.filter("__rise OR __due IS NOT NULL")
+    with ordered.kept(p) as p:
+        turns = ordered.scan(p, order, [Spec("sum", "__seg", F.col("__fall").cast("bigint")),
+                                        Spec("sum", "__nth", F.col("__rise").cast("bigint"))])
+        turns = (turns.filter("__rise OR __fall OR __due IS NOT NULL")
+                 .select(f"{ordered.KEY}.{key}", "__seg", "__nth", *order, "__clock", "__due", "__rise", "__fall").checkpoint(eager=True))
+    rises = (turns.filter("__rise OR __due IS NOT NULL")
              .select(key, "__seg", "__nth", *order, F.coalesce("__due", "__clock").alias("__clock"),
                      F.col("__due").isNotNull().alias("__armed")))
     deadlines = _deadlines(rises, key, order, interval, rises_per_block)
-    starts = (p.filter("__fall")
+    starts = (turns.filter("__fall")
               .select(key, (F.col("__seg") - 1).alias("__seg"), F.col("__clock").alias("__next")))
     kept = (deadlines.join(starts, [key, "__seg"], "left")
             .filter(~F.col("__last") | F.col("__next").isNull()

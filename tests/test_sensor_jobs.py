@@ -62,3 +62,24 @@ def test_daily_report_shuffles_readings_by_sensor_once(spark, root, monkeypatch)
         monkeypatch.setattr(alerts, name, found)
     sensor_jobs.sensor_daily_report(spark, root)
     assert dealt == [True, True]
+
+
+def test_rise_alerts_shuffle_readings_by_sensor_once(spark, root, monkeypatch):
+    scanned, scan = [], ordered.scan
+
+    def seen(prepared, *args):
+        scanned.append(prepared.storageLevel.useDisk)
+        return scan(prepared, *args)
+
+    monkeypatch.setattr(ordered, "scan", seen)
+    sensor_jobs.sensor_rise_alert_event_clock(spark, root)
+    assert scanned == [False, True], "the second scan reads what the first one left in place"
+
+
+def test_rise_alerts_of_odd_readings(spark):
+    """Ids that are null or empty, a reading that comes twice, and one that isn't a number."""
+    rows = [(None, 1, 1.0, 0), (None, 4, 2.0, 1), ("", 2, 1.0, 0), ("", 2, 1.0, 0), ("", 5, 2.0, 3),
+            ("n", 3, float("nan"), 0), ("n", 6, 1.0, 0), ("n", 7, 2.0, 10)]
+    readings = spark.createDataFrame(rows, "id string, seq bigint, temperature double, clock bigint")
+    found = alerts.rise_alerts(readings, ordered.seq_bucket("seq", 2), readings["clock"], 5).collect()
+    assert {(r.id, r.fired) for r in found} == {(None, 6), ("", 8), ("n", 15)} and len(found) == 3
